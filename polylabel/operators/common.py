@@ -85,3 +85,22 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def global_positions(df: DataFrame, order: str, name: str = "position") -> DataFrame:
+    """Number rows 1..n in ``order`` (a unique key) without a single-task window.
+
+    The rows are range-partitioned by a sort; each partition's row count goes
+    into a small table whose running sum gives the partition's offset.
+    """
+    from pyspark.sql import Window
+
+    ranked = df.orderBy(order).select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+    ).persist()
+    sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    return ranked.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint").alias(name)
+    )

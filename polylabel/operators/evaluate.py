@@ -41,12 +41,31 @@ def vote_grid(
     )
 
 
+def vote_grid_for(grid: DataFrame, entity_margins: DataFrame, label_ids: list[int]) -> DataFrame:
+    """Votes over an explicit grid: ``grid`` lists ``[keys,] entity_id, view``
+    (every test entity with every model it must be scored by); margins are
+    joined on all grid keys that ``entity_margins`` has.  Missing margins
+    are 0, and a vote is 1 only for a margin strictly above 0."""
+    keys = [c for c in grid.columns if c in entity_margins.columns]
+    j = grid.join(entity_margins, keys, "left")
+    rest = [c for c in grid.columns if c not in ("entity_id", "view")]
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(lid).cast("bigint").alias("label_idx"),
+                           F.coalesce(F.col(f"m_{i}"), F.lit(0.0)).alias("margin"))
+                  for i, lid in enumerate(label_ids)])
+    )
+    return j.select(*rest, "entity_id", "view", cells.alias("c")).select(
+        *rest, "entity_id", "view", "c.label_idx", "c.margin", (F.col("c.margin") > 0).cast("int").alias("vote")
+    )
+
+
 def average_votes(votes: DataFrame, test_labels: DataFrame, by: list[str] | None = None) -> DataFrame:
     """``[by,] entity_id, label_idx, expected, score``: the mean hard vote over
     the selected views, unrounded.  ``test_labels``: ``entity_id, labels``."""
     by = by or []
     s = votes.groupBy(*by, "entity_id", "label_idx").agg(F.avg("vote").alias("score"))
-    return s.join(test_labels.select("entity_id", "labels"), "entity_id").select(
+    keys = [c for c in by if c in test_labels.columns] + ["entity_id"]
+    return s.join(test_labels.select(*keys, "labels"), keys).select(
         *by,
         "entity_id",
         "label_idx",
@@ -147,6 +166,8 @@ def summarize(
         *_metric_cells(F.col("_fp"), F.col("_fn"), F.col("_n"), legacy_right),
         F.lit(None).cast("bigint").alias("n_exact"),
         F.lit(None).cast("double").alias("exact_rate"),
+        F.col("_n").alias("denominator"),
+        F.col("_n").alias("n_test"),
     )
     totals = g.groupBy(*keys).agg(
         F.sum("_fp").alias("_fp"), F.sum("_fn").alias("_fn"), F.max("_n").alias("_n"), F.max("_exact").alias("_exact")
@@ -158,11 +179,13 @@ def summarize(
         *_metric_cells(F.col("_fp"), F.col("_fn"), F.col("_n") * F.lit(L), False),
         F.col("_exact").cast("bigint").alias("n_exact"),
         safe_rate(F.col("_exact"), F.col("_n")).alias("exact_rate"),
+        (F.col("_n") * F.lit(L)).alias("denominator"),
+        F.col("_n").alias("n_test"),
     )
     out = label_rows.unionByName(total_rows)
     if not by:
         out = out.drop("_g")
-    return out if with_position else out.drop("position")
+    return out if with_position else out.drop("position", "denominator", "n_test")
 
 
 def entity_diff(scores: DataFrame, labels: list[tuple[int, str]], by: list[str] | None = None) -> DataFrame:

@@ -100,7 +100,7 @@ class GenreData:
     # -- parsed ---------------------------------------------------------
     @cached_property
     def plot_records(self) -> DataFrame:
-        return parsers.assemble_plot_records(self.plot_data, self.block_lines)
+        return self.persist(parsers.assemble_plot_records(self.plot_data, self.block_lines))
 
     @cached_property
     def plot_lines_normalised(self) -> DataFrame:
@@ -108,8 +108,9 @@ class GenreData:
 
     @cached_property
     def plot_texts(self) -> DataFrame:
-        """Plot records as read back from the normalised listing."""
-        return self.persist(parsers.parse_plot_text_lines(self.plot_lines_normalised))
+        """Plot records as read back from the normalised listing (a text
+        holding ':::' is cut there)."""
+        return parsers.parse_plot_text_lines(self.plot_lines_normalised)
 
     @cached_property
     def cast_pairs(self) -> DataFrame:
@@ -134,11 +135,11 @@ class GenreData:
     # -- features -------------------------------------------------------
     @cached_property
     def plot_tf(self) -> DataFrame:
-        return features.hash_plot_terms(self.plot_texts, self.num_buckets)
+        return self.persist(features.hash_plot_terms(self.plot_records, self.num_buckets))
 
     @cached_property
     def plot_entity_count(self) -> int:
-        return self.plot_texts.select("entity_id").distinct().count()
+        return self.plot_records.select("entity_id").distinct().count()
 
     @cached_property
     def plot_idf(self) -> DataFrame:
@@ -185,7 +186,7 @@ class GenreData:
     @cached_property
     def entities(self) -> DataFrame:
         return dataset.view_entities(
-            {"plot": self.plot_texts, "keywords": self.keyword_pairs, "actors": self.cast_pairs}
+            {"plot": self.plot_records, "keywords": self.keyword_pairs, "actors": self.cast_pairs}
         )
 
     @cached_property
@@ -219,64 +220,124 @@ class GenreData:
 
 
 @dataclass
-class Run:
-    """Output of one training and scoring run."""
+class Spec:
+    """One experiment of a training run: a name, its views (and their feature
+    encodings) and its labelled examples ``entity_id, labels``."""
 
+    name: str
     views: list[str]
+    examples: DataFrame
+    encodings: dict[str, str] | None = None
+
+    def model_key(self, view: str) -> str:
+        return f"{self.name}|{view}"
+
+
+@dataclass
+class Run:
+    """Output of one training and scoring run over one or more specs.
+
+    ``votes`` and ``scores`` carry the keys in ``by``: ``iterations`` when
+    checkpoints were requested, ``run`` (the spec name) when there are
+    several specs.
+    """
+
     labels: list[tuple[int, str]]
-    split: DataFrame          # entity_id, labels, split
-    weights: DataFrame        # iterations, view, bucket, w_* (wide)
-    votes: DataFrame          # [iterations,] entity_id, view, label_idx, margin, vote
-    scores: DataFrame         # [iterations,] entity_id, label_idx, expected, score
+    split: DataFrame          # run, entity_id, labels, split
+    weights: DataFrame        # iterations, view (model key), bucket, w_* (wide)
+    votes: DataFrame          # [by,] entity_id, view, label_idx, margin, vote
+    scores: DataFrame         # [by,] entity_id, label_idx, expected, score
     by: list[str]
+    groups: DataFrame | None = None
 
     def flags(self, scoring: str = "majority") -> DataFrame:
         return evaluate.error_flags(self.scores, scoring)
 
-    def summary(self, scoring: str = "majority", groups: DataFrame | None = None, legacy_right: bool = False,
-                with_position: bool = False) -> DataFrame:
-        return evaluate.summarize(self.flags(scoring), self.labels, groups, self.by, legacy_right, with_position)
+    def summary(self, scoring: str = "majority", legacy_right: bool = False, with_position: bool = False) -> DataFrame:
+        return evaluate.summarize(self.flags(scoring), self.labels, self.groups, self.by, legacy_right, with_position)
 
 
-def run_classification(
+def train_and_score(
     data: GenreData,
-    views=dataset.ALL_VIEWS,
+    specs: list[Spec],
     iterations: int = DEFAULT_ITERATIONS,
     fraction: float = DEFAULT_FRACTION,
     seed: int = DEFAULT_SPLIT_SEED,
     checkpoints: list[int] | None = None,
-    encodings: dict[str, str] | None = None,
-    subset: DataFrame | None = None,
-    examples: DataFrame | None = None,
     reg: float = svm.DEFAULT_REG,
 ) -> Run:
-    """Train one model per (view, label) and score the test entities.
+    """Split every spec's examples, train one model per (spec, view, label) in
+    a single loop, and score each spec's test entities by its views' votes.
 
-    With ``checkpoints``, weights are kept at each of those iteration counts
-    (training once, up to the largest) and every output carries an
-    ``iterations`` column; otherwise results are for ``iterations`` alone.
+    With ``checkpoints`` the weights are kept at each of those iteration
+    counts (training once, up to the largest) and outputs carry
+    ``iterations``.
     """
-    chosen = dataset.check_views(views)
     dataset.check_fraction(fraction)
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
+    names = [s.name for s in specs]
+    if len(set(names)) != len(names) or not specs:
+        raise ValueError("spec names must be unique and non-empty")
     keep = sorted(set(checkpoints)) if checkpoints is not None else [iterations]
-    top = max(keep) if keep else iterations
-    ex = examples if examples is not None else data.examples(chosen, subset)
-    split = data.persist(data.split(ex, fraction, seed).select("entity_id", "labels", "split"))
-    train = split.filter(F.col("split") == "train").select("entity_id", "labels")
-    test = split.filter(F.col("split") == "test").select("entity_id", "labels")
-    feats = data.persist(data.stacked_features(chosen, encodings))
+    top = max(keep)
+    spark = data.spark
+    split = data.persist(union_all([
+        data.split(s.examples.select("entity_id", "labels"), fraction, seed).select(
+            F.lit(s.name).alias("run"), "entity_id", "labels", "split")
+        for s in specs
+    ]))
+    per_model = union_all([
+        split.filter(F.col("run") == s.name).select(
+            "run", "entity_id", "labels", "split",
+            F.explode(F.array(*[F.lit(s.model_key(v)) for v in s.views])).alias("view"))
+        for s in specs
+    ])
+    feats = union_all([
+        data.view_features(v, (s.encodings or {}).get(v)).select(
+            F.lit(s.model_key(v)).alias("view"), "entity_id", "bucket", "value")
+        for s in specs for v in s.views
+    ])
+    train = per_model.filter(F.col("split") == "train").select("view", "entity_id", "labels")
     wide = svm.train_linear_svms(feats, train, data.label_ids, top, reg, keep)
     weight_rows = wide.count()
-    test_feats = feats.join(test.select("entity_id"), "entity_id", "left_semi")
+    test_models = per_model.filter(F.col("split") == "test")
+    test_feats = feats.join(test_models.select("view", "entity_id"), ["view", "entity_id"], "left_semi")
     m = svm.margins(test_feats, wide, data.label_ids, weight_rows=weight_rows)
-    test_grid = test.select("entity_id", F.explode(F.array(*[F.lit(k) for k in keep])).alias("iterations"))
-    votes = evaluate.vote_grid(test_grid, chosen, m, data.label_ids, by=["iterations"])
-    scores = evaluate.average_votes(votes, test, by=["iterations"])
-    by = ["iterations"]
+    grid = test_models.select(
+        "run", "entity_id", "view", F.explode(F.array(*[F.lit(k) for k in keep])).alias("iterations"))
+    votes = evaluate.vote_grid_for(grid, m, data.label_ids)
+    test_labels = split.filter(F.col("split") == "test").select("run", "entity_id", "labels")
+    scores = evaluate.average_votes(votes, test_labels, by=["iterations", "run"])
+    by = ["iterations", "run"]
+    groups = spark.createDataFrame([(k, s.name) for k in keep for s in specs], "iterations int, run string")
+    drop = []
     if checkpoints is None:
-        votes = votes.drop("iterations")
-        scores = scores.drop("iterations")
-        by = []
-    return Run(chosen, data.labels, split, wide, votes, scores, by)
+        drop.append("iterations")
+    if len(specs) == 1:
+        drop.append("run")
+    if drop:
+        votes = votes.drop(*drop)
+        scores = scores.drop(*drop)
+        by = [b for b in by if b not in drop]
+        groups = groups.drop(*drop).distinct() if by else None
+    votes = votes.withColumn("view", F.substring_index("view", "|", -1))
+    return Run(data.labels, split, wide, votes, scores, by, groups)
+
+
+def run_classification(
+    data: GenreData,
+    views=dataset.ALL_VIEWS,
+    iterations: int = DEFAULT_ITERATIONS,
+    fraction: float = DEFAULT_FRACTION,
+    seed: int = DEFAULT_SPLIT_SEED,
+    checkpoints: list[int] | None = None,
+    encodings: dict[str, str] | None = None,
+    subset: DataFrame | None = None,
+    reg: float = svm.DEFAULT_REG,
+) -> Run:
+    """The classification job for one view set: labelled entities having every
+    selected view, split, trained and scored."""
+    chosen = dataset.check_views(views)
+    spec = Spec("main", chosen, data.examples(chosen, subset).select("entity_id", "labels"), encodings)
+    return train_and_score(data, [spec], iterations, fraction, seed, checkpoints, reg)
