@@ -30,7 +30,9 @@ at most one step.
 
 from __future__ import annotations
 
+import logging
 import math
+import time
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -38,6 +40,8 @@ from pyspark.sql import functions as F
 
 from polylabel.operators.common import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 DEFAULT_REG = 0.01
 DEFAULT_BROADCAST_BYTES = 256 << 20
 # Model keys are read to the driver to size the per-key example counts.
@@ -161,7 +165,10 @@ def train_linear_svms(
     if len(models) > MAX_MODELS:
         raise ValueError(f"more than {MAX_MODELS} model keys")
     counts = training_counts(train, models)
-    fx = prepare_training_features(features, train, counts).persist(StorageLevel.MEMORY_AND_DISK)
+    # A reliable checkpoint: the steps read a short plan (a checkpointed RDD
+    # that keeps the entity partitioning and order), and a lost executor
+    # re-reads the training rows instead of re-parsing the inputs.
+    fx = prepare_training_features(features, train, counts).checkpoint(eager=True)
     prev: DataFrame | None = None
     broadcast_prev = False
     last = max(keep)
@@ -170,16 +177,18 @@ def train_linear_svms(
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         for t in range(1, last + 1):
+            started = time.time()
             cur = _step(fx, prev, label_ids, reg, broadcast_prev).checkpoint(eager=True)
             if t == 1:
                 rows = cur.count()
                 broadcast_prev = rows * (8 * L + 56) <= broadcast_bytes
+                log.info("weights: %d rows, broadcast=%s", rows, broadcast_prev)
+            log.info("step %d took %.2fs", t, time.time() - started)
             if t in keep:
                 kept.append(cur.select(F.lit(t).alias("iterations"), *[c for c in cur.columns if c not in ("_t", "_n")]))
             prev = cur
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", aqe)
-        fx.unpersist()
     out = kept[0]
     for k in kept[1:]:
         out = out.unionByName(k)

@@ -119,23 +119,25 @@ def sample_lines(lines: DataFrame, rate: float, seed: int = 5) -> DataFrame:
     return lines.filter(repeatable_draw(seed, key) < F.lit(float(rate)))
 
 
-def read_gzip_lines(spark: SparkSession, paths: str | list[str], block_lines: int = 1 << 15) -> DataFrame:
-    """Read gzip-compressed text files into a line table.
+def read_gzip_lines(spark: SparkSession, paths: str | list[str], recursive: bool = True) -> DataFrame:
+    """Read gzip-compressed text files into a line table ``file, line_no, line``.
 
-    A gzip file cannot be split, so Spark reads each with one task.  Line
-    numbers are assigned in that task (``monotonically_increasing_id`` follows
-    the read order of a partition), then rows are spread over the cluster
-    with a round-robin repartition so later stages are not bound to the
-    number of files.
+    A gzip file cannot be split, so Spark reads each with one task, in file
+    order; ``monotonically_increasing_id`` grows in that order within a
+    partition, so a line's number is its id minus its file's first id plus
+    one (several small files may share a partition - each is still read
+    whole and in order).  Rows are then spread over the cluster with a
+    round-robin repartition, so later stages are not bound to the number of
+    files.  Lines are split at '\n' only, so a '\r' inside a line stays.
 
     ``file`` is the path the line was read from.
     """
     raw = (
         spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", str(recursive).lower())
         .text(paths)
         .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
     )
-    # One task reads a whole gzip file; within it ids grow in read order.
     with_pos = raw.withColumn("_pos", F.monotonically_increasing_id())
     first = with_pos.groupBy("file").agg(F.min("_pos").alias("_first"))
     numbered = with_pos.join(checked_broadcast(first), "file").select(
@@ -145,6 +147,21 @@ def read_gzip_lines(spark: SparkSession, paths: str | list[str], block_lines: in
     return numbered.repartition(n)
 
 
+def write_gzip_lines(lines: DataFrame, path: str) -> None:
+    """Write a line table as gzip text, one folder ``file=<name>`` per source
+    file, lines in ``line_no`` order, each ending with a newline."""
+    (
+        lines.repartition("file")
+        .sortWithinPartitions("file", "line_no")
+        .select("file", "line")
+        .write.mode("overwrite")
+        .option("compression", "gzip")
+        .option("lineSep", "\n")
+        .partitionBy("file")
+        .text(path)
+    )
+
+
 def line_key(file: Column, line_no: Column) -> Column:
     """Text key ``file:line_no`` naming one line."""
     return F.concat_ws(":", file, line_no.cast("string"))
