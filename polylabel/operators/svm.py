@@ -44,8 +44,6 @@ log = logging.getLogger(__name__)
 
 DEFAULT_REG = 0.01
 DEFAULT_BROADCAST_BYTES = 256 << 20
-# Model keys are read to the driver to size the per-key example counts.
-MAX_MODELS = 10000
 
 
 def _wcol(i: int) -> str:
@@ -56,22 +54,23 @@ def _ysign(label_id: int):
     return F.when(F.array_contains("labels", F.lit(label_id).cast("bigint")), 1.0).otherwise(-1.0)
 
 
-def training_counts(train: DataFrame, models: list[str] | None = None) -> DataFrame:
-    """``view, _n``: the number of training examples of each model key."""
-    if "view" in train.columns:
-        return train.groupBy("view").agg(F.count(F.lit(1)).alias("_n"))
-    n = train.count()
-    spark = train.sparkSession
-    return spark.createDataFrame([(m, n) for m in (models or [])], "view string, _n bigint")
-
-
-def prepare_training_features(features: DataFrame, train: DataFrame, counts: DataFrame) -> DataFrame:
+def prepare_training_features(features: DataFrame, train: DataFrame) -> DataFrame:
     """Training rows ``view, entity_id, bucket, value, labels, _n``, partitioned
     by entity and sorted by ``(view, entity_id)`` so the per-step margin window
-    needs neither a shuffle nor a sort.  ``counts`` has one row per model key,
-    so it is broadcast."""
-    keys = ["view", "entity_id"] if "view" in train.columns else ["entity_id"]
-    fx = features.join(train.select(*keys, "labels"), keys).join(F.broadcast(counts), "view")
+    needs neither a shuffle nor a sort.
+
+    ``_n`` is the number of training examples of the row's model key (every
+    example counts, with or without features).  With one example set for
+    all keys it is a constant; with a set per key it comes from a table with
+    one row per key (a handful of rows), which is broadcast.
+    """
+    if "view" in train.columns:
+        counts = train.groupBy("view").agg(F.count(F.lit(1)).alias("_n"))
+        fx = features.join(train.select("view", "entity_id", "labels"), ["view", "entity_id"]).join(
+            F.broadcast(counts), "view")
+    else:
+        n = train.count()
+        fx = features.join(train.select("entity_id", "labels"), "entity_id").withColumn("_n", F.lit(n).cast("bigint"))
     return fx.repartition("entity_id").sortWithinPartitions("view", "entity_id")
 
 
@@ -161,14 +160,10 @@ def train_linear_svms(
     if iterations == 0 or not keep or max(keep) == 0:
         return empty
     ensure_checkpoint_dir(spark)
-    models = [r["view"] for r in features.select("view").distinct().limit(MAX_MODELS + 1).collect()]
-    if len(models) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} model keys")
-    counts = training_counts(train, models)
     # A reliable checkpoint: the steps read a short plan (a checkpointed RDD
     # that keeps the entity partitioning and order), and a lost executor
     # re-reads the training rows instead of re-parsing the inputs.
-    fx = prepare_training_features(features, train, counts).checkpoint(eager=True)
+    fx = prepare_training_features(features, train).checkpoint(eager=True)
     prev: DataFrame | None = None
     broadcast_prev = False
     last = max(keep)

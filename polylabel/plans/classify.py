@@ -298,6 +298,8 @@ def train_and_score(
             F.lit(s.model_key(v)).alias("view"), "entity_id", "bucket", "value")
         for s in specs for v in s.views
     ])
+    # Only example entities are trained or scored: keep their features once.
+    feats = data.persist(feats.join(per_model.select("view", "entity_id"), ["view", "entity_id"], "left_semi"))
     train = per_model.filter(F.col("split") == "train").select("view", "entity_id", "labels")
     wide = svm.train_linear_svms(feats, train, data.label_ids, top, reg, keep)
     weight_rows = wide.count()
@@ -308,7 +310,7 @@ def train_and_score(
         "run", "entity_id", "view", F.explode(F.array(*[F.lit(k) for k in keep])).alias("iterations"))
     votes = evaluate.vote_grid_for(grid, m, data.label_ids)
     test_labels = split.filter(F.col("split") == "test").select("run", "entity_id", "labels")
-    scores = evaluate.average_votes(votes, test_labels, by=["iterations", "run"])
+    scores = data.persist(evaluate.average_votes(votes, test_labels, by=["iterations", "run"]))
     by = ["iterations", "run"]
     groups = spark.createDataFrame([(k, s.name) for k in keep for s in specs], "iterations int, run string")
     drop = []

@@ -44,7 +44,8 @@ def classify_language(
         n_docs = base.count()
         tf = features.hash_term_counts(features.record_tokens(base), "token", value="tf")
         idf = features.fit_idf(tf, n_docs)
-        feats = features.tfidf(tf, idf).select(F.lit("text").alias("view"), "entity_id", "bucket", "value")
+        feats = features.tfidf(tf, idf).select(F.lit("text").alias("view"), "entity_id", "bucket", "value").persist(
+            StorageLevel.MEMORY_AND_DISK)
         examples = base.select(
             "entity_id",
             F.when(F.col("_l").isNull(), F.array().cast("array<bigint>")).otherwise(F.array("_l")).alias("labels"),
@@ -57,7 +58,7 @@ def classify_language(
         test_feats = feats.join(test.select("entity_id"), "entity_id", "left_semi")
         m = svm.margins(test_feats, wide.drop("iterations"), label_ids, weight_rows=rows)
         votes = evaluate.vote_grid(test, ["text"], m, label_ids)
-        scores = evaluate.average_votes(votes, test)
+        scores = evaluate.average_votes(votes, test).persist(StorageLevel.MEMORY_AND_DISK)
         summary = evaluate.summarize(evaluate.error_flags(scores, scoring), labels)
         return summary.filter(F.col("label") != "Total").select(
             "label", "fp", "fp_rate", "fn", "fn_rate", "n_wrong", "wrong_rate", "n_right", "right_rate"

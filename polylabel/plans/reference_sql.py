@@ -467,4 +467,73 @@ def by_query() -> dict[str, str]:
         "format_zero_iteration_csv", "stage_counts", "collect_run_results", "filter_run_results",
         "learning_curve", "best_run_per_experiment", "missing_runs", "repair_run_rights", "audit_run_archive",
     ]
-    return {n: globals()[n.upper()] for n in names}
+    out = {n: globals()[n.upper()] for n in names}
+    out["classify_documents_language"] = CLASSIFY_DOCUMENTS_LANGUAGE
+    return out
+
+
+def _doc_step(k: int) -> str:
+    """Margins of the training documents under w_(k-1), then w_k."""
+    eta = f"(1.0 / sqrt({k}.0))"
+    return f"""
+m{k - 1} AS (
+    SELECT y.entity_id, y.label_idx, y.y, coalesce(sum(x.v * w.w), 0.0) AS m
+    FROM y LEFT JOIN x ON x.entity_id = y.entity_id
+    LEFT JOIN w{k - 1} w ON w.label_idx = y.label_idx AND w.bucket = x.bucket
+    WHERE y.split = 'train' GROUP BY y.entity_id, y.label_idx, y.y
+),
+g{k} AS (
+    SELECT m.label_idx, x.bucket, sum(m.y * x.v) AS g
+    FROM m{k - 1} m JOIN x ON x.entity_id = m.entity_id WHERE m.y * m.m < 1 GROUP BY m.label_idx, x.bucket
+),
+w{k} AS (
+    SELECT coalesce(a.label_idx, b.label_idx) AS label_idx, coalesce(a.bucket, b.bucket) AS bucket,
+        (1.0 - {eta} * 0.01) * coalesce(a.w, 0.0) + {eta} / (SELECT n FROM n) * coalesce(b.g, 0.0) AS w
+    FROM w{k - 1} a FULL JOIN g{k} b ON a.label_idx = b.label_idx AND a.bucket = b.bucket
+),"""
+
+
+# The language job unrolled for its three training steps.
+CLASSIFY_DOCUMENTS_LANGUAGE = f"""
+WITH docs AS (
+    SELECT CAST(doc_id AS VARCHAR) AS entity_id, replace(text, chr(10), ' ') AS text, lang FROM documents
+),
+toks AS (
+    SELECT entity_id,
+        CASE WHEN rtrim(text, ' ') = '' THEN CAST([] AS VARCHAR[]) ELSE string_split(rtrim(text, ' '), ' ') END AS tokens
+    FROM docs
+),
+tf AS (
+    SELECT entity_id, bucket, CAST(count(*) AS DOUBLE) AS tf FROM (
+        SELECT entity_id, {bucket_sql('tok')} AS bucket FROM (SELECT entity_id, unnest(tokens) AS tok FROM toks)
+    ) GROUP BY entity_id, bucket
+),
+idf AS (SELECT bucket, ln(((SELECT count(*) FROM docs) + 1.0) / (count(*) + 1.0)) AS idf FROM tf GROUP BY bucket),
+x AS (SELECT t.entity_id, t.bucket, t.tf * i.idf AS v FROM tf t JOIN idf i USING (bucket)),
+labs(label_idx, label) AS (VALUES (0, 'de'), (1, 'en'), (2, 'es'), (3, 'fr')),
+split AS (
+    SELECT entity_id, lang, CASE WHEN {draw_sql(11, 'entity_id')} < 0.7 THEN 'train' ELSE 'test' END AS split FROM docs
+),
+y AS (
+    SELECT s.entity_id, l.label_idx, CASE WHEN s.lang = l.label THEN 1.0 ELSE -1.0 END AS y, s.split
+    FROM split s CROSS JOIN labs l
+),
+n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM split WHERE split = 'train'),
+w0 AS (SELECT CAST(NULL AS INTEGER) AS label_idx, CAST(NULL AS INTEGER) AS bucket, 0.0 AS w WHERE false),
+{_doc_step(1)}{_doc_step(2)}{_doc_step(3)}
+mt AS (
+    SELECT y.entity_id, y.label_idx, y.y, coalesce(sum(x.v * w.w), 0.0) AS m
+    FROM y LEFT JOIN x ON x.entity_id = y.entity_id LEFT JOIN w3 w ON w.label_idx = y.label_idx AND w.bucket = x.bucket
+    WHERE y.split = 'test' GROUP BY y.entity_id, y.label_idx, y.y
+),
+per AS (
+    SELECT l.label_idx, l.label,
+        count(*) FILTER (WHERE mt.y < 0 AND mt.m > 0) AS fp,
+        count(*) FILTER (WHERE mt.y > 0 AND mt.m <= 0) AS fn,
+        (SELECT count(*) FROM split WHERE split = 'test') AS den
+    FROM labs l LEFT JOIN mt ON mt.label_idx = l.label_idx GROUP BY l.label_idx, l.label
+)
+SELECT label, CAST(fp AS BIGINT) AS fp, fp / nullif(den, 0) AS fp_rate, CAST(fn AS BIGINT) AS fn,
+    fn / nullif(den, 0) AS fn_rate, CAST(fp + fn AS BIGINT) AS n_wrong, (fp + fn) / nullif(den, 0) AS wrong_rate,
+    CAST(den - fp - fn AS BIGINT) AS n_right, (den - fp - fn) / nullif(den, 0) AS right_rate
+FROM per"""

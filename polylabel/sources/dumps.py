@@ -119,32 +119,38 @@ def sample_lines(lines: DataFrame, rate: float, seed: int = 5) -> DataFrame:
     return lines.filter(repeatable_draw(seed, key) < F.lit(float(rate)))
 
 
-def read_gzip_lines(spark: SparkSession, paths: str | list[str], recursive: bool = True) -> DataFrame:
-    """Read gzip-compressed text files into a line table ``file, line_no, line``.
+def read_text_lines(spark: SparkSession, paths: str | list[str], recursive: bool = True) -> DataFrame:
+    """Read text files (plain or gzip-compressed) into a line table
+    ``file, line_no, line``.
 
-    A gzip file cannot be split, so Spark reads each with one task, in file
-    order; ``monotonically_increasing_id`` grows in that order within a
-    partition, so a line's number is its id minus its file's first id plus
-    one (several small files may share a partition - each is still read
-    whole and in order).  Rows are then spread over the cluster with a
-    round-robin repartition, so later stages are not bound to the number of
-    files.  Lines are split at '\n' only, so a '\r' inside a line stays.
+    Compression is recognised from the file name.  A file may be split into
+    several blocks read by different tasks (a gzip file is one block).
+    Within a block, ``monotonically_increasing_id`` grows in read order; each
+    block's line count goes into a small per-block table whose running sum
+    over the file gives the block's first line number.  Lines are split at
+    '\n' only, so a '\r' inside a line stays.
 
     ``file`` is the path the line was read from.
     """
+    from pyspark.sql import Window
+
     raw = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", str(recursive).lower())
         .text(paths)
-        .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+        .select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+        )
     )
     with_pos = raw.withColumn("_pos", F.monotonically_increasing_id())
-    first = with_pos.groupBy("file").agg(F.min("_pos").alias("_first"))
-    numbered = with_pos.join(checked_broadcast(first), "file").select(
-        "file", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line"
+    blocks = with_pos.groupBy("file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return with_pos.join(checked_broadcast(offsets), ["file", "_block"]).select(
+        "file", (F.col("_off") + F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line"
     )
-    n = max(spark.sparkContext.defaultParallelism, 1)
-    return numbered.repartition(n)
 
 
 def write_gzip_lines(lines: DataFrame, path: str) -> None:

@@ -131,3 +131,31 @@ def test_sample_is_repeatable_and_validated(spark):
     with pytest.raises(ValueError):
         dumps.sample_lines(data, 1.5)
     assert F is not None
+
+
+def test_text_lines_numbered_across_blocks(spark, tmp_out):
+    import os
+
+    # A made-up text file with carriage returns inside some lines; small
+    # read blocks force the file into several splits.
+    lines = [f"line {i}" + ("\r" if i % 7 == 0 else "") for i in range(1, 3001)]
+    with open(os.path.join(tmp_out, "a.txt"), "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = sorted((r["line_no"], r["line"]) for r in dumps.read_text_lines(spark, tmp_out).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_gzip_round_trip(spark, tmp_out):
+    # Made-up lines, including blank ones at the end.
+    rows = [("d/x.list", i + 1, v) for i, v in enumerate(["a", "", "b\tc", "", ""])]
+    df = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    dumps.write_gzip_lines(df, tmp_out + "/gz")
+    back = dumps.read_text_lines(spark, tmp_out + "/gz")
+    got = sorted((r["line_no"], r["line"]) for r in back.collect())
+    assert got == [(n, v) for _, n, v in rows]
+    assert all(r["file"].endswith(".gz") for r in back.collect())

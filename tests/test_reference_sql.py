@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from polylabel.oracles import compare
-from polylabel.plans import archive_jobs, jobs, model_jobs, reference_sql
+from polylabel.plans import archive_jobs, documents, jobs, model_jobs, reference_sql
 from tests.conftest import data_dir
 
-MODULES = (jobs, model_jobs, archive_jobs)
+MODULES = (jobs, model_jobs, archive_jobs, documents)
 
 
 def _job(name):

@@ -68,3 +68,29 @@ def test_models_are_independent(spark):
             assert w7 == pytest.approx(expected, abs=1e-9)
     # label 8 has no positives: every row pushes its weights down.
     assert all(w8 <= 0 for _, w8 in rows.values())
+
+
+def test_matches_mllib_sgd(spark):
+    import random
+
+    from pyspark.mllib.classification import SVMWithSGD
+    from pyspark.mllib.linalg import SparseVector
+    from pyspark.mllib.regression import LabeledPoint
+
+    # Made-up sparse examples over 12 buckets; about a third are positive.
+    rnd = random.Random(7)
+    rows = []
+    for e in range(40):
+        feats = {b: float(rnd.randint(1, 3)) for b in rnd.sample(range(12), rnd.randint(0, 5))}
+        rows.append((f"e{e}", feats, rnd.random() < 0.35))
+    points = [LabeledPoint(1.0 if pos else 0.0, SparseVector(12, feats)) for _, feats, pos in rows]
+    model = SVMWithSGD.train(spark.sparkContext.parallelize(points, 3), iterations=7, step=1.0, regParam=0.01,
+                             miniBatchFraction=1.0, intercept=False, convergenceTol=0.0)
+    feats_df = spark.createDataFrame(
+        [("v", e, b, x) for e, feats, _ in rows for b, x in feats.items()],
+        "view string, entity_id string, bucket int, value double",
+    )
+    train = spark.createDataFrame([(e, [1] if pos else []) for e, _, pos in rows], "entity_id string, labels array<bigint>")
+    w = {r["bucket"]: r["w_0"] for r in svm.train_linear_svms(feats_df, train, [1], 7).collect()}
+    for b in range(12):
+        assert w.get(b, 0.0) == pytest.approx(model.weights[b], abs=1e-9)
