@@ -71,7 +71,7 @@ def prepare_training_features(features: DataFrame, train: DataFrame) -> DataFram
     else:
         n = train.count()
         fx = features.join(train.select("entity_id", "labels"), "entity_id").withColumn("_n", F.lit(n).cast("bigint"))
-    return fx.repartition("entity_id").sortWithinPartitions("view", "entity_id")
+    return fx.repartition("view", "entity_id").sortWithinPartitions("view", "entity_id")
 
 
 def _step(
@@ -81,33 +81,41 @@ def _step(
     reg: float,
     broadcast_prev: bool,
 ) -> DataFrame:
-    """One step of every model.  ``prev`` carries ``_t`` (its step number), so
-    the step size comes from the data and the generated code is the same in
-    every step (Spark compiles it once).  Expressions are SQL strings, one
-    call each from Python."""
+    """One step of every model.
+
+    ``prev`` (the previous weights) carries ``_t``, its step number, so the
+    step size comes from the data and the generated code is the same in
+    every step.  Expressions are SQL strings, one call each from Python.
+
+    Plan: margins per (view, entity) from the training rows joined to the
+    weights (the only use of the weights' broadcast); the rows joined back
+    to their margins on the shared (view, entity) partitioning; hinge
+    contributions summed per (view, bucket) with partial aggregation (the
+    step's one exchange); the update joins that sum to the previous weights,
+    both partitioned by (view, bucket).
+    """
     L = len(label_ids)
     ys = [f"CASE WHEN array_contains(labels, CAST({lid} AS BIGINT)) THEN 1.0D ELSE -1.0D END" for lid in label_ids]
     if prev is None:
-        rows = fx.selectExpr(
-            "view", "bucket", "value", "labels", "_n", "0 AS _t",
-            *[f"0.0D AS m_{i}" for i in range(L)],
-            *[f"CAST(NULL AS DOUBLE) AS {_wcol(i)}" for i in range(L)],
-        )
+        rows = fx.selectExpr("view", "bucket", "value", "labels", "_n", *[f"0.0D AS m_{i}" for i in range(L)])
     else:
-        side = prev.drop("_n")
+        side = prev.select("view", "bucket", *[_wcol(i) for i in range(L)])
         side = F.broadcast(side) if broadcast_prev else side
-        joined = fx.join(side, ["view", "bucket"], "left")
-        rows = joined.selectExpr(
-            "view", "bucket", "value", "labels", "_n", "_t",
-            *[f"sum(value * coalesce({_wcol(i)}, 0.0D)) OVER (PARTITION BY view, entity_id) AS m_{i}"
-              for i in range(L)],
-            *[_wcol(i) for i in range(L)],
+        margins = fx.join(side, ["view", "bucket"]).groupBy("view", "entity_id").agg(
+            *[F.expr(f"sum(value * {_wcol(i)}) AS m_{i}") for i in range(L)]
+        )
+        rows = fx.join(margins.hint("shuffle_hash"), ["view", "entity_id"], "left").selectExpr(
+            "view", "bucket", "value", "labels", "_n", *[f"coalesce(m_{i}, 0.0D) AS m_{i}" for i in range(L)]
         )
-    aggs = [F.expr("max(_t) AS _t"), F.expr("max(_n) AS _n")]
+    aggs = [F.expr("max(_n) AS _n")]
     for i in range(L):
         aggs.append(F.expr(f"sum(CASE WHEN ({ys[i]}) * m_{i} < 1.0D THEN ({ys[i]}) * value ELSE 0.0D END) AS g_{i}"))
-        aggs.append(F.expr(f"max({_wcol(i)}) AS o_{i}"))
     g = rows.groupBy("view", "bucket").agg(*aggs)
+    if prev is None:
+        g = g.selectExpr("*", "0 AS _t", *[f"CAST(NULL AS DOUBLE) AS o_{i}" for i in range(L)])
+    else:
+        old = prev.selectExpr("view", "bucket", "_t", *[f"{_wcol(i)} AS o_{i}" for i in range(L)])
+        g = g.join(old.hint("shuffle_hash"), ["view", "bucket"], "left")
     eta = "(1.0D / sqrt(CAST(_t + 1 AS DOUBLE)))"
     return g.selectExpr(
         "view",
@@ -160,17 +168,18 @@ def train_linear_svms(
     if iterations == 0 or not keep or max(keep) == 0:
         return empty
     ensure_checkpoint_dir(spark)
-    # A reliable checkpoint: the steps read a short plan (a checkpointed RDD
-    # that keeps the entity partitioning and order), and a lost executor
-    # re-reads the training rows instead of re-parsing the inputs.
-    fx = prepare_training_features(features, train).checkpoint(eager=True)
+    # The step has a fixed shape; adaptive re-planning only adds jobs to it,
+    # and coalescing would hide the training rows' partitioning.
+    aqe = spark.conf.get("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     prev: DataFrame | None = None
     broadcast_prev = False
     last = max(keep)
-    # The step has a fixed shape; adaptive re-planning only adds jobs to it.
-    aqe = spark.conf.get("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
+        # A reliable checkpoint keeps the (view, entity) hash partitioning and
+        # sort, so the per-entity margin window needs no exchange in any step;
+        # a lost executor re-reads these rows instead of re-parsing inputs.
+        fx = prepare_training_features(features, train).checkpoint(eager=True)
         for t in range(1, last + 1):
             started = time.time()
             cur = _step(fx, prev, label_ids, reg, broadcast_prev).checkpoint(eager=True)
@@ -190,15 +199,21 @@ def train_linear_svms(
     return out
 
 
+# Weights within this distance of 0 are rounding residue of sums that cancel
+# (their exact value is 0) and count as zero when non-zero weights are listed.
+ZERO_WEIGHT = 1e-12
+
+
 def long_weights(wide: DataFrame, label_ids: list[int], keep_zero: bool = False) -> DataFrame:
-    """Unpivot wide weights to ``[iterations,] view, label_idx, bucket, weight``."""
+    """Unpivot wide weights to ``[iterations,] view, label_idx, bucket, weight``;
+    without ``keep_zero`` only weights further than ``ZERO_WEIGHT`` from 0."""
     ids = [c for c in ("iterations",) if c in wide.columns]
     cells = F.explode(
         F.array(*[F.struct(F.lit(lid).cast("bigint").alias("label_idx"), F.col(_wcol(i)).alias("weight"))
                   for i, lid in enumerate(label_ids)])
     )
     out = wide.select(*ids, "view", "bucket", cells.alias("c")).select(*ids, "view", "c.label_idx", "bucket", "c.weight")
-    return out if keep_zero else out.filter(F.col("weight") != 0.0)
+    return out if keep_zero else out.filter(F.abs(F.col("weight")) > ZERO_WEIGHT)
 
 
 def margins(
