@@ -309,3 +309,18 @@ def stage_counts(spark: SparkSession, directory: str) -> DataFrame:
         "plot_entities", "keyword_entities", "actor_entities", "labelled", "examples", "train", "test", "bad_lines")],
         "stage string")
     return names.join(counts, "stage", "left").select("stage", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
+def misclassified_titles(spark: SparkSession, directory: str, scoring: str = "majority") -> DataFrame:
+    """``label, entity_id, error, score``: every test title counted as an error
+    for a label (``error`` is 'false_positive' or 'false_negative'), to
+    inspect what each label's model gets wrong."""
+    run = trained_run(spark, directory)
+    names = F.create_map(*[x for i, name in run.labels for x in (F.lit(i).cast("bigint"), F.lit(name))])
+    flags = run.flags(scoring).filter((F.col("fp") == 1) | (F.col("fn") == 1))
+    return flags.select(
+        F.element_at(names, F.col("label_idx")).alias("label"),
+        "entity_id",
+        F.when(F.col("fp") == 1, "false_positive").otherwise("false_negative").alias("error"),
+        "score",
+    )
