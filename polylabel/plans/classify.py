@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -209,7 +208,11 @@ class GenreData:
         return dataset.split_examples(examples, fraction, seed)
 
     def persist(self, df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        """Materialise a shared intermediate table (parsed pairs, records,
+        term counts, example splits) as a reliable checkpoint: later jobs
+        read it through a short plan, and a lost executor costs a re-read,
+        not a re-parse."""
+        df = df.checkpoint(eager=True)
         self._persisted.append(df)
         return df
 
@@ -308,9 +311,11 @@ def train_and_score(
     m = svm.margins(test_feats, wide, data.label_ids, weight_rows=weight_rows)
     grid = test_models.select(
         "run", "entity_id", "view", F.explode(F.array(*[F.lit(k) for k in keep])).alias("iterations"))
-    votes = evaluate.vote_grid_for(grid, m, data.label_ids)
+    # Votes and scores feed many reports; reliable checkpoints give every
+    # later query a short plan and survive the loss of an executor.
+    votes = evaluate.vote_grid_for(grid, m, data.label_ids).checkpoint(eager=True)
     test_labels = split.filter(F.col("split") == "test").select("run", "entity_id", "labels")
-    scores = data.persist(evaluate.average_votes(votes, test_labels, by=["iterations", "run"]))
+    scores = evaluate.average_votes(votes, test_labels, by=["iterations", "run"]).checkpoint(eager=True)
     by = ["iterations", "run"]
     groups = spark.createDataFrame([(k, s.name) for k in keep for s in specs], "iterations int, run string")
     drop = []

@@ -58,7 +58,7 @@ def classify_language(
         test_feats = feats.join(test.select("entity_id"), "entity_id", "left_semi")
         m = svm.margins(test_feats, wide.drop("iterations"), label_ids, weight_rows=rows)
         votes = evaluate.vote_grid(test, ["text"], m, label_ids)
-        scores = evaluate.average_votes(votes, test).persist(StorageLevel.MEMORY_AND_DISK)
+        scores = evaluate.average_votes(votes, test).checkpoint(eager=True)
         summary = evaluate.summarize(evaluate.error_flags(scores, scoring), labels)
         return summary.filter(F.col("label") != "Total").select(
             "label", "fp", "fp_rate", "fn", "fn_rate", "n_wrong", "wrong_rate", "n_right", "right_rate"
