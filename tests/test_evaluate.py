@@ -8,7 +8,7 @@ import pytest
 from polylabel.operators import evaluate, report
 
 LABELS = [(0, "A"), (1, "B")]
-# entity: (expected A, expected B, score A, score B)
+# Made-up scores of five entities; entity: (expected A, expected B, score A, score B)
 CASES = {
     "e1": (1, 0, 1.0, 0.0),
     "e2": (1, 1, 0.0, 1.0),

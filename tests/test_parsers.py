@@ -14,6 +14,8 @@ def lines_df(spark, rows, file="f"):
     return spark.createDataFrame([(file, i + 1, r) for i, r in enumerate(rows)], "file string, line_no bigint, line string")
 
 
+# A made-up plot dump: merged summaries, trailing white space and carriage
+# returns, an empty 'PL:' line, and a last record with no separator after it.
 PLOT = [
     "SUMMARIES LIST",
     "-" * 79,
@@ -58,6 +60,7 @@ def test_record_numbers_do_not_depend_on_blocks_or_partitions(spark):
 
 
 def test_header_and_footer(spark):
+    # Made-up genre lines around a marker, a false footer rule and a real footer.
     rows = ["junk", "8: THE GENRES LIST", "=====", "", f"A (1){TAB}{TAB}Drama", "-" * 77, "not footer",
             f"B (2){TAB}Comedy", "-" * 77, "SUBMITTING UPDATES", f"C (3){TAB}War"]
     data = dumps.strip_header(lines_df(spark, rows), dumps.GENRE_MARKER)
@@ -71,6 +74,8 @@ def test_file_without_marker_yields_nothing(spark):
     assert data.count() == 0
 
 
+# A made-up grouped cast list: roles and billing after a title, a name carried
+# down, a Latin-1 accent, and a name alone on its line.
 CAST = [
     "----" + TAB * 3 + "------",
     f"Doe, Jan{TAB}Alpha (2001)  [Pilot]  <1>",
