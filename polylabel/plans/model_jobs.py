@@ -250,10 +250,11 @@ def iteration_sweep(spark: SparkSession, directory: str, checkpoints: list[int]
     run = trained_run(spark, directory, views, max(points), checkpoints=points)
     summary = run.summary(scoring, with_position=True)
     if out_dir is not None:
-        lines = report.summary_lines(summary, style, by=["iterations"])
-        ordered = lines.repartition("iterations").sortWithinPartitions("iterations", "position")
-        ordered.select(F.concat(F.lit("res"), F.col("iterations")).alias("run"), "line").write.mode(
-            "overwrite").partitionBy("run").text(out_dir)
+        # One small report (26 lines) per checkpoint, each its own folder.
+        lines = report.summary_lines(summary, style, by=["iterations"]).checkpoint(eager=True)
+        for k in points:
+            one = lines.filter(F.col("iterations") == k).select(F.lit("summary").alias("section"), "position", "line")
+            report.write_report(one, f"{out_dir.rstrip('/')}/res{k}")
     return summary.drop("position", "denominator", "n_test").select(
         F.col("iterations").cast("int"), *[c for c in summary.columns if c not in (
             "iterations", "position", "denominator", "n_test")])

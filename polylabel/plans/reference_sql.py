@@ -469,6 +469,7 @@ def by_query() -> dict[str, str]:
     ]
     out = {n: globals()[n.upper()] for n in names}
     out["classify_documents_language"] = CLASSIFY_DOCUMENTS_LANGUAGE
+    out["pivot_runs"] = PIVOT_RUNS
     return out
 
 
@@ -537,3 +538,25 @@ SELECT label, CAST(fp AS BIGINT) AS fp, fp / nullif(den, 0) AS fp_rate, CAST(fn
     fn / nullif(den, 0) AS fn_rate, CAST(fp + fn AS BIGINT) AS n_wrong, (fp + fn) / nullif(den, 0) AS wrong_rate,
     CAST(den - fp - fn AS BIGINT) AS n_right, (den - fp - fn) / nullif(den, 0) AS right_rate
 FROM per"""
+
+
+_METRICS = ["fp", "fp_rate", "fn", "fn_rate", "n_wrong", "wrong_rate", "n_right", "right_rate"]
+
+# Runs as columns: experiment x vocabulary label x metric, one column per
+# iteration count 0, 5, ..., 100.
+PIVOT_RUNS = _RUNS + """,
+metric_names(metric, metric_pos) AS (VALUES """ + ", ".join(
+    f"('{m}', {i + 1})" for i, m in enumerate(_METRICS)) + """),
+filtered AS (SELECT * FROM results WHERE label IN (SELECT label FROM label_vocab) AND label <> 'Total'),
+long AS (""" + " UNION ALL ".join(
+    f"SELECT experiment, iterations, label, '{m}' AS metric, CAST({m} AS DOUBLE) AS v FROM filtered" for m in _METRICS
+) + """),
+grid AS (
+    SELECT e.experiment, v.label, m.metric, m.metric_pos
+    FROM (SELECT DISTINCT experiment FROM filtered) e CROSS JOIN label_vocab v CROSS JOIN metric_names m
+)
+SELECT g.experiment, g.label, g.metric, CAST(g.metric_pos AS INTEGER) AS metric_pos, """ + ", ".join(
+    f"max(CASE WHEN l.iterations = {k} THEN l.v END) AS it_{k}" for k in range(0, 101, 5)
+) + """
+FROM grid g LEFT JOIN long l ON l.experiment = g.experiment AND l.label = g.label AND l.metric = g.metric
+GROUP BY g.experiment, g.label, g.metric, g.metric_pos"""

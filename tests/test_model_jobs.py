@@ -128,3 +128,17 @@ def test_unknown_views_and_fractions_are_rejected(spark, small):
 def test_entity_diff_lists_every_test_entity(run):
     diff = evaluate.entity_diff(run.scores, run.labels)
     assert diff.count() == run.scores.select("entity_id").distinct().count()
+
+
+def test_sweep_reports_round_trip_through_archive(spark, small, tmp_out):
+    from polylabel.operators import archive
+    from polylabel.sources import dumps
+
+    out = f"{tmp_out}/runs/exp1-plot-keywords-actors"
+    sweep = model_jobs.iteration_sweep(spark, small, checkpoints=[0, 2], out_dir=out)
+    back = archive.collect_results(dumps.read_text_lines(spark, f"{tmp_out}/runs"))
+    got = {(r["iterations"], r["label"]): (r["fp"], r["fn"], r["n_right"]) for r in back.collect()}
+    want = {(r["iterations"], r["label"]): (r["fp"], r["fn"], r["n_right"]) for r in sweep.collect()}
+    assert got == want and len(got) == 2 * 25
+    curve = {r["iterations"]: r for r in archive.learning_curve(dumps.read_text_lines(spark, f"{tmp_out}/runs")).collect()}
+    assert set(curve) == {0, 2} and curve[0]["view_set"] == "plot+keywords+actors" and curve[0]["n_exact"] == 0
