@@ -37,27 +37,39 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     ``spark.checkpoint.dir`` (or one set with ``setCheckpointDir``); tables
     written there survive the loss of an executor.
     """
+    ensure_checkpoint_dir(spark)
     base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
-        if not conf:
-            raise RuntimeError(
-                "No checkpoint directory: set spark.checkpoint.dir (a shared, reliable folder) on the session"
-            )
-        spark.sparkContext.setCheckpointDir(conf)
-        base = spark.sparkContext.getCheckpointDir()
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable from the session setting."""
-    if not spark.sparkContext.getCheckpointDir():
-        conf = spark.conf.get("spark.checkpoint.dir", None)
-        if not conf:
-            raise RuntimeError(
-                "No checkpoint directory: set spark.checkpoint.dir (a shared, reliable folder) on the session"
-            )
-        spark.sparkContext.setCheckpointDir(conf)
+    """Make ``DataFrame.checkpoint`` usable.
+
+    The folder comes from the session (``spark.checkpoint.dir``, or one set
+    with ``setCheckpointDir``).  Only a local-mode session without one gets a
+    fresh scratch folder of its own; on a cluster the setting is required,
+    because a machine-local folder would not survive the loss of a node.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        sc.setCheckpointDir(conf)
+    elif sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="polylabel-checkpoints-"))
+    else:
+        raise RuntimeError(
+            "No checkpoint directory: set spark.checkpoint.dir (a shared, reliable folder) on the session"
+        )
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint(eager=True)`` into the session's checkpoint folder."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def vocabulary_labels(vocabulary: DataFrame) -> list[tuple[int, str]]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from polylabel.functions.expressions import DEFAULT_NUM_BUCKETS
 from polylabel.operators import dataset, evaluate, features, labels as labelops, svm
-from polylabel.operators.common import union_all, vocabulary_frame, vocabulary_labels
+from polylabel.operators.common import reliable_checkpoint, union_all, vocabulary_frame, vocabulary_labels
 from polylabel.sources import dumps, parsers
 
 DEFAULT_ITERATIONS = 100
@@ -212,7 +212,7 @@ class GenreData:
         term counts, example splits) as a reliable checkpoint: later jobs
         read it through a short plan, and a lost executor costs a re-read,
         not a re-parse."""
-        df = df.checkpoint(eager=True)
+        df = reliable_checkpoint(df)
         self._persisted.append(df)
         return df
 
@@ -313,9 +313,9 @@ def train_and_score(
         "run", "entity_id", "view", F.explode(F.array(*[F.lit(k) for k in keep])).alias("iterations"))
     # Votes and scores feed many reports; reliable checkpoints give every
     # later query a short plan and survive the loss of an executor.
-    votes = evaluate.vote_grid_for(grid, m, data.label_ids).checkpoint(eager=True)
+    votes = reliable_checkpoint(evaluate.vote_grid_for(grid, m, data.label_ids))
     test_labels = split.filter(F.col("split") == "test").select("run", "entity_id", "labels")
-    scores = evaluate.average_votes(votes, test_labels, by=["iterations", "run"]).checkpoint(eager=True)
+    scores = reliable_checkpoint(evaluate.average_votes(votes, test_labels, by=["iterations", "run"]))
     by = ["iterations", "run"]
     groups = spark.createDataFrame([(k, s.name) for k in keep for s in specs], "iterations int, run string")
     drop = []

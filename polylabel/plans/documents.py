@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polylabel.operators import dataset, evaluate, features, svm
+from polylabel.operators.common import reliable_checkpoint
 from polylabel.sources.dumps import read_table
 
 # Label vocabulary of the language job, in report order.
@@ -58,7 +59,7 @@ def classify_language(
         test_feats = feats.join(test.select("entity_id"), "entity_id", "left_semi")
         m = svm.margins(test_feats, wide.drop("iterations"), label_ids, weight_rows=rows)
         votes = evaluate.vote_grid(test, ["text"], m, label_ids)
-        scores = evaluate.average_votes(votes, test).checkpoint(eager=True)
+        scores = reliable_checkpoint(evaluate.average_votes(votes, test))
         summary = evaluate.summarize(evaluate.error_flags(scores, scoring), labels)
         return summary.filter(F.col("label") != "Total").select(
             "label", "fp", "fp_rate", "fn", "fn_rate", "n_wrong", "wrong_rate", "n_right", "right_rate"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from polylabel.operators import dataset, evaluate, features, report, svm
 from polylabel.operators.archive import SWEEP_ITERATIONS
-from polylabel.operators.common import union_all
+from polylabel.operators.common import reliable_checkpoint, union_all
 from polylabel.plans.classify import (
     DEFAULT_FRACTION,
     DEFAULT_ITERATIONS,
@@ -251,7 +251,7 @@ def iteration_sweep(spark: SparkSession, directory: str, checkpoints: list[int]
     summary = run.summary(scoring, with_position=True)
     if out_dir is not None:
         # One small report (26 lines) per checkpoint, each its own folder.
-        lines = report.summary_lines(summary, style, by=["iterations"]).checkpoint(eager=True)
+        lines = reliable_checkpoint(report.summary_lines(summary, style, by=["iterations"]))
         for k in points:
             one = lines.filter(F.col("iterations") == k).select(F.lit("summary").alias("section"), "position", "line")
             report.write_report(one, f"{out_dir.rstrip('/')}/res{k}")
