@@ -470,6 +470,7 @@ def by_query() -> dict[str, str]:
     out = {n: globals()[n.upper()] for n in names}
     out["classify_documents_language"] = CLASSIFY_DOCUMENTS_LANGUAGE
     out["pivot_runs"] = PIVOT_RUNS
+    out["write_run_pivot"] = WRITE_RUN_PIVOT
     return out
 
 
@@ -560,3 +561,22 @@ SELECT g.experiment, g.label, g.metric, CAST(g.metric_pos AS INTEGER) AS metric_
 ) + """
 FROM grid g LEFT JOIN long l ON l.experiment = g.experiment AND l.label = g.label AND l.metric = g.metric
 GROUP BY g.experiment, g.label, g.metric, g.metric_pos"""
+
+# The run pivot as ';'-separated lines of the values as printed in the archive.
+WRITE_RUN_PIVOT = _RUNS + """,
+metric_names(metric, metric_pos) AS (VALUES """ + ", ".join(
+    f"('{m}', {i + 1})" for i, m in enumerate(_METRICS)) + """),
+filtered AS (SELECT * FROM texts WHERE label IN (SELECT label FROM label_vocab) AND label <> 'Total'),
+long AS (""" + " UNION ALL ".join(
+    f"SELECT experiment, iterations, label, '{m}' AS metric, {m} AS v FROM filtered" for m in _METRICS
+) + """),
+grid AS (
+    SELECT e.experiment, v.label, m.metric, m.metric_pos
+    FROM (SELECT DISTINCT experiment FROM filtered) e CROSS JOIN label_vocab v CROSS JOIN metric_names m
+)
+SELECT g.experiment, g.label, CAST(g.metric_pos AS INTEGER) AS metric_pos, g.label || ';' || g.metric || ';' || """ + \
+    " || ';' || ".join(
+        f"coalesce(max(CASE WHEN l.iterations = {k} THEN l.v END), '')" for k in range(0, 101, 5)
+    ) + """ AS line
+FROM grid g LEFT JOIN long l ON l.experiment = g.experiment AND l.label = g.label AND l.metric = g.metric
+GROUP BY g.experiment, g.label, g.metric, g.metric_pos"""
