@@ -174,10 +174,13 @@ def _report(run: Run, style: str, detailed: bool, scoring: str, noun: str) -> Da
 
 
 def classify_genres_report(spark: SparkSession, directory: str, style: str = "text", detailed: bool = False,
-                           scoring: str = "majority", out_dir: str | None = None, noun: str = "movies") -> DataFrame:
+                           scoring: str = "majority", out_dir: str | None = None, noun: str = "movies",
+                           views=dataset.ALL_VIEWS, iterations: int = DEFAULT_ITERATIONS,
+                           fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SPLIT_SEED) -> DataFrame:
     """``section, position, line``: the job's text report, written to ``out_dir``
     (or printed when ``out_dir`` is '-')."""
-    rep = _report(trained_run(spark, directory), style, detailed, scoring, noun)
+    run = trained_run(spark, directory, views, iterations, fraction, seed)
+    rep = _report(run, style, detailed, scoring, noun)
     if out_dir is not None:
         report.write_report(rep, None if out_dir == "-" else out_dir)
     return rep

@@ -142,3 +142,22 @@ def test_sweep_reports_round_trip_through_archive(spark, small, tmp_out):
     assert got == want and len(got) == 2 * 25
     curve = {r["iterations"]: r for r in archive.learning_curve(dumps.read_text_lines(spark, f"{tmp_out}/runs")).collect()}
     assert set(curve) == {0, 2} and curve[0]["view_set"] == "plot+keywords+actors" and curve[0]["n_exact"] == 0
+
+
+def test_detailed_report(spark, small, run, tmp_out):
+    import glob
+
+    rep = model_jobs.classify_genres_report(spark, small, detailed=True, iterations=STEPS, out_dir=tmp_out)
+    rows = rep.collect()
+    n_test = run.split.filter("split = 'test'").count()
+    details = sorted((r["position"], r["line"]) for r in rows if r["section"] == "detail")
+    summary = sorted((r["position"], r["line"]) for r in rows if r["section"] == "summary")
+    assert [p for p, _ in details] == list(range(1, n_test + 1))
+    names = [line.split(": correctly classified: [")[0] for _, line in details]
+    assert names == sorted(names)
+    assert [p for p, _ in summary] == list(range(1, 27))
+    assert summary[24][1].startswith("## Total: ") and summary[25][1].endswith(" ##")
+    written = []
+    for f in sorted(glob.glob(f"{tmp_out}/part-*")):
+        written += open(f, encoding="utf-8").read().splitlines()
+    assert written == [line for _, line in details] + [line for _, line in summary]
