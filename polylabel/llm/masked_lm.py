@@ -22,13 +22,13 @@ from polylabel.llm.tables import keep_small, read_table
 from polylabel.llm.word_hashes import word_hashes
 
 BUCKETS = 1 << 16
-VOCABULARY = 256
-FREQUENT = 191           # tokens of their own; the last token marks the text's edges
+VOCABULARY = 128
+FREQUENT = 95            # tokens of their own; the last token marks the text's edges
 EDGE = VOCABULARY - 1
 SIDES = (-2, -1, 1, 2)
 HIDDEN = 32
 ROUNDS = 3
-EVERY = 24               # each round trains on one position in so many
+EVERY = 30               # each round trains on one position in so many
 BATCH = 512
 RATE = 0.01
 SHAPES = ((len(SIDES), VOCABULARY, HIDDEN), (HIDDEN, VOCABULARY), (VOCABULARY,))

@@ -17,8 +17,9 @@ _IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
 @cache
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n-1 of the factor and of its inverse."""
-    return tuple(np.cumprod(np.array([1, *[f] * (n - 1)], np.uint64))
-                 for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+    factors = np.full((2, n), [[_FACTOR], [pow(_FACTOR, -1, 1 << 64)]], np.uint64)
+    factors[:, 0] = 1
+    return tuple(np.cumprod(factors, axis=1))
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
