@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polylabel.llm.tables import keep_small, read_table, words
+from polylabel.llm.tables import keep_large, keep_small, read_table, words
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -130,8 +130,8 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have no words and go; repeated rows are judged alike.
     """
-    limits = keep_small(learn_limits(measure(docs)))
-    return judge(measure(docs), limits).filter("_kept").select(*docs.columns)
+    measured = keep_large(measure(docs), "measured")  # measured once: every rule reads the counts many times
+    return judge(measured, learn_limits(measured)).filter("_kept").select(*docs.columns)
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
