@@ -203,3 +203,25 @@ def entity_diff(scores: DataFrame, labels: list[tuple[int, str]], by: list[str]
         listed(F.col("expected") > F.col("score")).alias("missed"),
         listed(F.col("expected") < F.col("score")).alias("extra"),
     )
+
+
+def error_pairs(flags: DataFrame, labels: list[tuple[int, str]]) -> DataFrame:
+    """``label, other_label, n_errors, n_both, share`` for every ordered pair of
+    different labels: entities with an error on ``label``, and how many of them
+    also have one on ``other_label`` (a null share where there are no errors).
+
+    An entity's wrong labels are listed once and paired within that list, which
+    the vocabulary bounds.
+    """
+    wrong = flags.filter((F.col("fp") == 1) | (F.col("fn") == 1)).groupBy("entity_id").agg(
+        F.collect_set("label_idx").alias("_wrong"))
+    counts = (wrong.select("_wrong", F.explode("_wrong").alias("_a")).select("_a", F.explode("_wrong").alias("_b"))
+              .groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("n_both")))
+    totals = counts.filter(F.col("_a") == F.col("_b")).select("_a", F.col("n_both").alias("n_errors"))
+    grid = flags.sparkSession.createDataFrame(
+        [(i, j, a, b) for i, a in labels for j, b in labels if i != j],
+        "_a bigint, _b bigint, label string, other_label string")
+    n_errors, n_both = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("n_errors", "n_both"))
+    return grid.join(counts, ["_a", "_b"], "left").join(totals, "_a", "left").select(
+        "label", "other_label", n_errors.alias("n_errors"), n_both.alias("n_both"),
+        F.try_divide(n_both.cast("double"), n_errors).alias("share"))

@@ -16,9 +16,9 @@ Layout.  The weights of all labels of one view share a row per bucket:
 1. the cached training features (partitioned by entity) are joined to the
    previous weights on ``(view, bucket)`` - a broadcast join when the weight
    table's exact size is under ``broadcast_bytes``, a shuffle join otherwise;
-2. a window over ``(view, entity_id)`` gives each feature row its entity's
-   margins for all labels (no shuffle: the cache is already partitioned and
-   sorted by entity);
+2. a sum over ``(view, entity_id)``, joined back to the rows, gives each its
+   entity's margins for all labels (no shuffle: the rows are already
+   partitioned by entity);
 3. each row's hinge sub-gradient contribution is summed per
    ``(view, bucket)`` with map-side partial aggregation, and the update is
    applied in the same aggregation.
@@ -34,8 +34,7 @@ import logging
 import math
 import time
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polylabel.operators.common import ensure_checkpoint_dir
@@ -107,7 +106,7 @@ def _step(
         rows = fx.join(margins.hint("shuffle_hash"), ["view", "entity_id"], "left").selectExpr(
             "view", "bucket", "value", "labels", "_n", *[f"coalesce(m_{i}, 0.0D) AS m_{i}" for i in range(L)]
         )
-    aggs = [F.expr("max(_n) AS _n")]
+    aggs = [F.expr("max(_n) AS _n"), F.expr("sum(abs(value)) / max(_n) AS _size")]
     for i in range(L):
         aggs.append(F.expr(f"sum(CASE WHEN ({ys[i]}) * m_{i} < 1.0D THEN ({ys[i]}) * value ELSE 0.0D END) AS g_{i}"))
     g = rows.groupBy("view", "bucket").agg(*aggs)
@@ -122,6 +121,7 @@ def _step(
         "bucket",
         "_t + 1 AS _t",
         "_n",
+        "_size",
         *[
             f"(1.0D - {eta} * {float(reg)!r}D) * coalesce(o_{i}, 0.0D) + ({eta} / CAST(_n AS DOUBLE)) * g_{i} AS {_wcol(i)}"
             for i in range(L)
@@ -149,8 +149,9 @@ def train_linear_svms(
     entity has; every example counts in its key's ``n``, with or without
     features.
 
-    Returns wide weights ``iterations, view, bucket, w_0 .. w_(L-1)`` (``w_i``
-    belongs to ``label_ids[i]``) for each iteration count in ``snapshots``
+    Returns wide weights ``iterations, view, bucket, _size, w_0 .. w_(L-1)``
+    (``w_i`` belongs to ``label_ids[i]``, ``_size`` is the bucket's summed
+    absolute feature value over ``n``) for each iteration count in ``snapshots``
     (default: just ``iterations``).  Zero iterations give no rows: every
     weight is 0.
     """
@@ -162,7 +163,7 @@ def train_linear_svms(
     spark = features.sparkSession
     L = len(label_ids)
     empty = spark.createDataFrame(
-        [], "iterations int, view string, bucket int, " + ", ".join(f"{_wcol(i)} double" for i in range(L))
+        [], "iterations int, view string, bucket int, _size double, " + ", ".join(f"{_wcol(i)} double" for i in range(L))
     )
     kept: list[DataFrame] = [empty]
     if iterations == 0 or not keep or max(keep) == 0:
@@ -199,21 +200,22 @@ def train_linear_svms(
     return out
 
 
-# Weights within this distance of 0 are rounding residue of sums that cancel
-# (their exact value is 0) and count as zero when non-zero weights are listed.
-ZERO_WEIGHT = 1e-12
+# A weight below this part of what its bucket's features could add up to is the
+# rounding residue of a sum that cancels, and counts as zero.
+RESIDUE = 1e-12
 
 
 def long_weights(wide: DataFrame, label_ids: list[int], keep_zero: bool = False) -> DataFrame:
     """Unpivot wide weights to ``[iterations,] view, label_idx, bucket, weight``;
-    without ``keep_zero`` only weights further than ``ZERO_WEIGHT`` from 0."""
+    without ``keep_zero`` only weights that are not 0 or mere rounding residue."""
     ids = [c for c in ("iterations",) if c in wide.columns]
     cells = F.explode(
         F.array(*[F.struct(F.lit(lid).cast("bigint").alias("label_idx"), F.col(_wcol(i)).alias("weight"))
                   for i, lid in enumerate(label_ids)])
     )
-    out = wide.select(*ids, "view", "bucket", cells.alias("c")).select(*ids, "view", "c.label_idx", "bucket", "c.weight")
-    return out if keep_zero else out.filter(F.abs(F.col("weight")) > ZERO_WEIGHT)
+    out = wide.select(*ids, "view", "bucket", "_size", cells.alias("c")).select(
+        *ids, "view", "c.label_idx", "bucket", "c.weight", "_size")
+    return (out if keep_zero else out.filter(F.abs("weight") > RESIDUE * F.col("_size"))).drop("_size")
 
 
 def margins(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from polylabel.operators import archive
 from polylabel.operators.common import vocabulary_labels
 from polylabel.sources.dumps import read_table
+from polylabel.sources.sinks import output_dir
 
 
 def _archive(spark: SparkSession, directory: str) -> DataFrame:
@@ -38,14 +39,14 @@ def pivot_runs(spark: SparkSession, directory: str) -> DataFrame:
 
 def write_run_pivot(spark: SparkSession, directory: str, out_dir: str | None = None) -> DataFrame:
     """``experiment, label, metric_pos, line`` with values as printed in the
-    archive, written as ';'-separated files per label and per experiment."""
+    archive, written to ``out_dir``
+    (default: a fresh folder) as ';'-separated files per label and per experiment."""
     names = _label_names(spark, directory)
     parsed = archive.parse_results(_archive(spark, directory))
     texts = parsed.select("experiment", "iterations", "label", "text.*")
     filtered = archive.filter_results(texts, names)
     lines = archive.pivot_lines(archive.pivot_results(filtered, names, value="text"))
-    if out_dir is not None:
-        archive.write_pivot(lines, out_dir)
+    archive.write_pivot(lines, output_dir(spark, out_dir, "run-pivot"))
     return lines
 
 

@@ -32,8 +32,9 @@ class GenreData:
     ``plot_lines``, ``keyword_lines``, ``genre_lines``: line tables with string
     lines; ``cast_lines``: a line table whose lines are ISO-8859-1 bytes (or
     already decoded strings).  ``vocabulary``: ``label_idx, label``.
-    ``sample_rate``/``sample_seed`` thin the three view dumps' lines (label
-    lines are never sampled).
+    ``sample_rate``/``sample_seed`` thin the plot records, keyword pairs and
+    cast pairs after parsing, so that every one left is whole; labels are never
+    sampled.  ``runs`` holds the trained runs that jobs share.
     """
 
     spark: SparkSession
@@ -46,6 +47,7 @@ class GenreData:
     sample_seed: int = DEFAULT_SAMPLE_SEED
     num_buckets: int = DEFAULT_NUM_BUCKETS
     block_lines: int = parsers.DEFAULT_BLOCK_LINES
+    runs: dict = field(default_factory=dict)
     _persisted: list = field(default_factory=list)
 
     @classmethod
@@ -76,30 +78,30 @@ class GenreData:
         return vocabulary_frame(self.spark, self.labels)
 
     # -- data lines -----------------------------------------------------
-    def _sampled(self, lines: DataFrame) -> DataFrame:
-        return dumps.sample_lines(lines, self.sample_rate, self.sample_seed)
-
     @cached_property
     def plot_data(self) -> DataFrame:
-        return dumps.strip_header(self._sampled(self.plot_lines.select(*dumps.LINE_COLUMNS)), dumps.PLOT_MARKER)
+        return dumps.strip_header(self.plot_lines.select(*dumps.LINE_COLUMNS), dumps.PLOT_MARKER)
 
     @cached_property
     def cast_data(self) -> DataFrame:
         lines = dumps.decode_latin1(self.cast_lines.select(*dumps.LINE_COLUMNS))
-        return dumps.strip_header(self._sampled(lines), dumps.CAST_MARKER)
+        return dumps.strip_header(lines, dumps.CAST_MARKER)
 
     @cached_property
     def keyword_data(self) -> DataFrame:
-        return dumps.strip_header(self._sampled(self.keyword_lines.select(*dumps.LINE_COLUMNS)), dumps.KEYWORD_MARKER)
+        return dumps.strip_header(self.keyword_lines.select(*dumps.LINE_COLUMNS), dumps.KEYWORD_MARKER)
 
     @cached_property
     def genre_data(self) -> DataFrame:
         return dumps.strip_header(self.genre_lines.select(*dumps.LINE_COLUMNS), dumps.GENRE_MARKER)
 
     # -- parsed ---------------------------------------------------------
+    def _sampled(self, parsed: DataFrame) -> DataFrame:
+        return dumps.sample_lines(parsed, self.sample_rate, self.sample_seed)
+
     @cached_property
     def plot_records(self) -> DataFrame:
-        return self.persist(parsers.assemble_plot_records(self.plot_data, self.block_lines))
+        return self.persist(self._sampled(parsers.assemble_plot_records(self.plot_data, self.block_lines)))
 
     @cached_property
     def plot_lines_normalised(self) -> DataFrame:
@@ -113,11 +115,11 @@ class GenreData:
 
     @cached_property
     def cast_pairs(self) -> DataFrame:
-        return self.persist(parsers.flatten_cast_list(self.cast_data, self.block_lines))
+        return self.persist(self._sampled(parsers.flatten_cast_list(self.cast_data, self.block_lines)))
 
     @cached_property
     def keyword_pairs(self) -> DataFrame:
-        return self.persist(parsers.parse_pairs(self.keyword_data, "tag"))
+        return self.persist(self._sampled(parsers.parse_pairs(self.keyword_data, "tag")))
 
     @cached_property
     def genre_pairs(self) -> DataFrame:
@@ -220,6 +222,7 @@ class GenreData:
         for df in self._persisted:
             df.unpersist()
         self._persisted.clear()
+        self.runs.clear()
 
 
 @dataclass

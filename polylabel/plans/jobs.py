@@ -8,6 +8,8 @@ inputs are shared between the jobs of one session through ``genre_data``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,26 +18,39 @@ from polylabel.operators.common import union_all
 from polylabel.plans.classify import GenreData
 from polylabel.sources import dumps, parsers, sinks
 
-_DATA: dict[tuple, GenreData] = {}
+log = logging.getLogger(__name__)
+
+_DATA: dict[tuple, tuple[tuple, GenreData]] = {}
+
+
+def _files_version(spark: SparkSession, directory: str) -> tuple:
+    """Changes when a file of the input tables does; lists the files without reading them."""
+    tables = ["plot_dump", "cast_dump", "keyword_dump", "genre_dump", "label_vocab"]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{directory.rstrip('/')}/{name}.parquet" for name in tables])
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
-def genre_data(spark: SparkSession, directory: str, **options) -> GenreData:
-    """The parsed inputs of ``directory`` for this session (built once).
+def genre_data(spark: SparkSession, directory: str, sample_rate: float = 1.0, **options) -> GenreData:
+    """The parsed inputs of ``directory`` for this session.
 
-    Parsed tables are persisted on first use and shared by later jobs on the
-    same folder and options; ``release_inputs`` frees them.
+    Parsed tables and trained runs are shared by later jobs on the same folder
+    and options until its files change or ``release_inputs`` drops them.
     """
-    key = (spark.sparkContext.applicationId, directory.rstrip("/"), tuple(sorted(options.items())))
-    data = _DATA.get(key)
-    if data is None:
-        data = GenreData.from_directory(spark, directory, **options)
-        _DATA[key] = data
+    key = (spark.sparkContext.applicationId, directory.rstrip("/"), float(sample_rate), tuple(sorted(options.items())))
+    version = _files_version(spark, directory)
+    known, data = _DATA.get(key, (None, None))
+    if known != version:
+        if data is not None:
+            data.release()
+        data = GenreData.from_directory(spark, directory, sample_rate=sample_rate, **options)
+        _DATA[key] = version, data
     return data
 
 
 def release_inputs() -> None:
-    """Unpersist every table cached by ``genre_data``."""
-    for data in _DATA.values():
+    """Forget every parsed table and trained run that jobs share."""
+    for _, data in _DATA.values():
         data.release()
     _DATA.clear()
 
@@ -65,10 +80,9 @@ def assemble_plot_records(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def prepare_plot_records(spark: SparkSession, directory: str, out_dir: str | None = None) -> DataFrame:
-    """Normalised plot listing ``title:::text``, written to ``out_dir`` when given."""
+    """Normalised plot listing ``title:::text``, written as text to ``out_dir`` (default: a fresh folder)."""
     lines = genre_data(spark, directory).plot_lines_normalised
-    if out_dir is not None:
-        sinks.write_lines(lines, out_dir)
+    sinks.write_lines(lines, sinks.output_dir(spark, out_dir, "plot-listing"))
     return lines
 
 
@@ -83,10 +97,9 @@ def flatten_cast_list(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def prepare_cast_pairs(spark: SparkSession, directory: str, out_dir: str | None = None) -> DataFrame:
-    """Normalised ``person<TAB>title`` listing, written to ``out_dir`` when given."""
+    """Normalised ``person<TAB>title`` listing, written as text to ``out_dir`` (default: a fresh folder)."""
     lines = parsers.render_cast_lines(genre_data(spark, directory).cast_pairs)
-    if out_dir is not None:
-        sinks.write_lines(lines, out_dir)
+    sinks.write_lines(lines, sinks.output_dir(spark, out_dir, "cast-listing"))
     return lines
 
 
@@ -96,10 +109,9 @@ def parse_keyword_pairs(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def prepare_keyword_pairs(spark: SparkSession, directory: str, out_dir: str | None = None) -> DataFrame:
-    """Normalised ``title<TAB>keyword`` listing, written to ``out_dir`` when given."""
+    """Normalised ``title<TAB>keyword`` listing, written as text to ``out_dir`` (default: a fresh folder)."""
     lines = parsers.render_pair_lines(genre_data(spark, directory).keyword_pairs, "tag")
-    if out_dir is not None:
-        sinks.write_lines(lines, out_dir)
+    sinks.write_lines(lines, sinks.output_dir(spark, out_dir, "keyword-listing"))
     return lines
 
 
@@ -112,20 +124,19 @@ def quarantine_bad_lines(spark: SparkSession, directory: str, out_dir: str | Non
                          strict: bool = False) -> DataFrame:
     """Data lines no parser can use: ``dump, file, line_no, line``.
 
-    With ``out_dir`` the lines are written there as a Parquet table together
-    with per-dump counts; ``strict`` fails the job when any line is bad.
+    They are written to ``out_dir`` (default: a fresh folder) as the Parquet
+    table ``lines``, with their number per dump in ``counts``; ``strict`` fails
+    the job when any line is bad.
     """
-    bad = genre_data(spark, directory).bad_lines
-    if strict or out_dir is not None:
-        bad = bad.persist()
-        counts = bad.groupBy("dump").count()
-        if out_dir is not None:
-            bad.write.mode("overwrite").parquet(f"{out_dir}/lines")
-            counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
-        if strict:
-            found = {r["dump"]: r["count"] for r in counts.collect()}
-            if found:
-                raise ValueError(f"unparseable data lines per dump: {found}")
+    folder = sinks.output_dir(spark, out_dir, "bad-lines")
+    found = genre_data(spark, directory).bad_lines
+    found.write.mode("overwrite").parquet(f"{folder}/lines")
+    bad = spark.read.schema(found.schema).parquet(f"{folder}/lines")
+    counts = {r["dump"]: r["count"] for r in bad.groupBy("dump").count().collect()}  # one row per dump
+    log.info("unparseable data lines per dump: %s", counts)
+    spark.createDataFrame(list(counts.items()), "dump string, n bigint").write.mode("overwrite").parquet(f"{folder}/counts")
+    if strict and counts:
+        raise ValueError(f"unparseable data lines per dump: {counts}")
     return bad
 
 

@@ -26,32 +26,24 @@ from polylabel.plans.classify import (
     run_classification,
     train_and_score,
 )
-from polylabel.plans.jobs import genre_data
+from polylabel.plans.jobs import genre_data, quarantine_bad_lines
+from polylabel.sources import sinks
 
 SUMMARY_COLUMNS = [
     "label", "fp", "fp_rate", "fn", "fn_rate", "n_wrong", "wrong_rate", "n_right", "right_rate",
 ]
 
-_RUNS: dict[tuple, Run] = {}
-
 
 def trained_run(spark: SparkSession, directory: str, views=dataset.ALL_VIEWS, iterations: int = DEFAULT_ITERATIONS,
                 fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SPLIT_SEED,
-                checkpoints: list[int] | None = None) -> Run:
-    """The classification run for these parameters, trained once per session."""
+                checkpoints: list[int] | None = None, sample_rate: float = 1.0) -> Run:
+    """The classification run for these parameters, trained once per session and state of the input files."""
     chosen = dataset.check_views(views)
-    key = (spark.sparkContext.applicationId, directory.rstrip("/"), tuple(chosen), iterations, float(fraction), seed,
-           tuple(checkpoints) if checkpoints is not None else None)
-    run = _RUNS.get(key)
-    if run is None:
-        run = run_classification(genre_data(spark, directory), chosen, iterations, fraction, seed, checkpoints)
-        _RUNS[key] = run
-    return run
-
-
-def forget_runs() -> None:
-    """Drop the shared runs (their checkpoint files stay with the session)."""
-    _RUNS.clear()
+    data = genre_data(spark, directory, sample_rate)
+    key = tuple(chosen), iterations, float(fraction), seed, tuple(checkpoints) if checkpoints is not None else None
+    if key not in data.runs:
+        data.runs[key] = run_classification(data, chosen, iterations, fraction, seed, checkpoints)
+    return data.runs[key]
 
 
 def _labels_only(summary: DataFrame) -> DataFrame:
@@ -62,94 +54,97 @@ def _labels_only(summary: DataFrame) -> DataFrame:
 
 def train_svm(spark: SparkSession, directory: str, view: str = "plot", label: str = "Drama",
               iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
-    """``bucket, weight``: the non-zero weights of one (view, label) model.
-
-    Models are independent, so this is that model's slice of the shared run.
-    """
+    """``bucket, weight``: the non-zero weights of one (view, label) model, trained alone on the three-view examples."""
+    dataset.check_views([view])
     d = genre_data(spark, directory)
     idx = [i for i, name in d.labels if name == label]
     if not idx:
         raise ValueError(f"label {label!r} is not in the vocabulary")
-    run = trained_run(spark, directory, iterations=iterations)
-    w = svm.long_weights(run.weights.drop("iterations"), d.label_ids)
-    return w.filter((F.col("view") == f"main|{view}") & (F.col("label_idx") == idx[0])).select("bucket", "weight")
+    train = reliable_checkpoint(d.split(d.examples()).filter(F.col("split") == "train").select("entity_id", "labels"))
+    feats = d.view_features(view).select(F.lit(view).alias("view"), "entity_id", "bucket", "value")
+    return svm.long_weights(svm.train_linear_svms(feats, train, idx, iterations), idx).select("bucket", "weight")
 
 
-def train_one_vs_rest(spark: SparkSession, directory: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
-    """``view, label_idx, bucket, weight``: every model's non-zero weights."""
-    d = genre_data(spark, directory)
-    run = trained_run(spark, directory, iterations=iterations)
-    w = svm.long_weights(run.weights.drop("iterations"), d.label_ids)
-    return w.select(F.substring_index("view", "|", -1).alias("view"), "label_idx", "bucket", "weight")
+def train_one_vs_rest(spark: SparkSession, directory: str, iterations: int = DEFAULT_ITERATIONS,
+                      views=dataset.ALL_VIEWS, out_dir: str | None = None) -> DataFrame:
+    """``view, label_idx, bucket, weight``: the non-zero weights of every label's
+    model in the chosen views, kept as a Parquet table in ``out_dir`` (default: a
+    fresh folder)."""
+    run = trained_run(spark, directory, views, iterations)
+    w = svm.long_weights(run.weights.drop("iterations"), [i for i, _ in run.labels])
+    w = w.select(F.substring_index("view", "|", -1).alias("view"), "label_idx", "bucket", "weight")
+    path = sinks.output_dir(spark, out_dir, "weights")
+    w.write.mode("overwrite").parquet(path)
+    return spark.read.schema(w.schema).parquet(path)
 
 
-def predict_votes(spark: SparkSession, directory: str) -> DataFrame:
+def predict_votes(spark: SparkSession, directory: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """``entity_id, view, label_idx, margin, vote`` for every test entity."""
-    return trained_run(spark, directory).votes
+    return trained_run(spark, directory, iterations=iterations).votes
 
 
-def average_votes(spark: SparkSession, directory: str) -> DataFrame:
+def average_votes(spark: SparkSession, directory: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """``entity_id, label_idx, expected, score``: mean vote over the views."""
-    return trained_run(spark, directory).scores
+    return trained_run(spark, directory, iterations=iterations).scores
 
 
-def error_flags_lenient(spark: SparkSession, directory: str) -> DataFrame:
+def error_flags_lenient(spark: SparkSession, directory: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """``entity_id, label_idx, fp, fn`` where only a unanimous wrong vote is an error."""
-    return trained_run(spark, directory).flags("lenient").select("entity_id", "label_idx", "fp", "fn")
+    return trained_run(spark, directory, iterations=iterations).flags("lenient").select("entity_id", "label_idx", "fp", "fn")
 
 
-def error_flags_majority(spark: SparkSession, directory: str) -> DataFrame:
+def error_flags_majority(spark: SparkSession, directory: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """``entity_id, label_idx, fp, fn`` under majority voting (ties are no)."""
-    return trained_run(spark, directory).flags("majority").select("entity_id", "label_idx", "fp", "fn")
+    return trained_run(spark, directory, iterations=iterations).flags("majority").select("entity_id", "label_idx", "fp", "fn")
 
 
-def entity_diff(spark: SparkSession, directory: str) -> DataFrame:
+def entity_diff(spark: SparkSession, directory: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """``entity_id, correct, missed, extra`` per test entity."""
-    run = trained_run(spark, directory)
+    run = trained_run(spark, directory, iterations=iterations)
     return evaluate.entity_diff(run.scores, run.labels)
 
 
 # -- metrics ----------------------------------------------------------------------
 
 def label_errors(spark: SparkSession, directory: str, scoring: str = "majority",
-                 legacy_right: bool = False) -> DataFrame:
+                 legacy_right: bool = False, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """Per-label error counts and shares of the test entities."""
-    return _labels_only(trained_run(spark, directory).summary(scoring, legacy_right))
+    return _labels_only(trained_run(spark, directory, iterations=iterations).summary(scoring, legacy_right))
 
 
-def exact_match(spark: SparkSession, directory: str, scoring: str = "majority") -> DataFrame:
+def exact_match(spark: SparkSession, directory: str, scoring: str = "majority", iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """``n_exact, n, rate``: test entities without any counted error."""
-    s = trained_run(spark, directory).summary(scoring, with_position=True)
+    s = trained_run(spark, directory, iterations=iterations).summary(scoring, with_position=True)
     return s.filter(F.col("label") == "Total").select(
         "n_exact", F.col("n_test").alias("n"), F.col("exact_rate").alias("rate"))
 
 
-def total_errors(spark: SparkSession, directory: str, scoring: str = "majority") -> DataFrame:
+def total_errors(spark: SparkSession, directory: str, scoring: str = "majority", iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """The ``Total`` row over all label decisions (wrong rate = Hamming loss)."""
-    return trained_run(spark, directory).summary(scoring).filter(F.col("label") == "Total").select(*SUMMARY_COLUMNS)
+    return trained_run(spark, directory, iterations=iterations).summary(scoring).filter(F.col("label") == "Total").select(*SUMMARY_COLUMNS)
 
 
-def error_histogram(spark: SparkSession, directory: str, scoring: str = "majority") -> DataFrame:
+def error_histogram(spark: SparkSession, directory: str, scoring: str = "majority", iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """``n_fp, n_fn, n_entities``: how many test entities have each error count."""
-    flags = trained_run(spark, directory).flags(scoring)
+    flags = trained_run(spark, directory, iterations=iterations).flags(scoring)
     per_entity = flags.groupBy("entity_id").agg(
         F.sum("fp").cast("int").alias("n_fp"), F.sum("fn").cast("int").alias("n_fn"))
     return per_entity.groupBy("n_fp", "n_fn").agg(F.count(F.lit(1)).alias("n_entities"))
 
 
-def suggest_labels(spark: SparkSession, directory: str) -> DataFrame:
+def suggest_labels(spark: SparkSession, directory: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """``entity_id, label, score``: labels a majority of views adds to a test
     title that lacks them - its false positives, offered as suggestions."""
-    run = trained_run(spark, directory)
+    run = trained_run(spark, directory, iterations=iterations)
     names = F.create_map(*[x for i, name in run.labels for x in (F.lit(i).cast("bigint"), F.lit(name))])
     return run.scores.filter((F.col("expected") == 0) & (F.col("score") > 0.5)).select(
         "entity_id", F.element_at(names, F.col("label_idx")).alias("label"), "score")
 
 
-def top_terms_per_label(spark: SparkSession, directory: str, k: int = 20) -> DataFrame:
+def top_terms_per_label(spark: SparkSession, directory: str, k: int = 20, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """The ``k`` strongest plot buckets per label, with the training tokens in them."""
     d = genre_data(spark, directory)
-    run = trained_run(spark, directory)
+    run = trained_run(spark, directory, iterations=iterations)
     names = F.create_map(*[x for i, name in d.labels for x in (F.lit(i).cast("bigint"), F.lit(name))])
     w = svm.long_weights(run.weights.drop("iterations"), d.label_ids).filter(F.col("view") == "main|plot")
     w = w.select(F.element_at(names, F.col("label_idx")).alias("label"), "bucket", "weight")
@@ -162,9 +157,15 @@ def top_terms_per_label(spark: SparkSession, directory: str, k: int = 20) -> Dat
 
 def classify_genres(spark: SparkSession, directory: str, scoring: str = "majority", views=dataset.ALL_VIEWS,
                     iterations: int = DEFAULT_ITERATIONS, fraction: float = DEFAULT_FRACTION,
-                    seed: int = DEFAULT_SPLIT_SEED) -> DataFrame:
-    """Raw dumps to per-label errors, the total and exact match (on the Total row)."""
-    return trained_run(spark, directory, views, iterations, fraction, seed).summary(scoring)
+                    seed: int = DEFAULT_SPLIT_SEED, sample_rate: float = 1.0) -> DataFrame:
+    """Raw dumps to per-label errors, the total and exact match (on the Total row).
+
+    Lines that cannot be parsed are set aside and counted; ``sample_rate`` thins
+    the parsed plot records, keyword pairs and cast pairs.
+    """
+    run = trained_run(spark, directory, views, iterations, fraction, seed, sample_rate=sample_rate)
+    quarantine_bad_lines(spark, directory)
+    return run.summary(scoring)
 
 
 def _report(run: Run, style: str, detailed: bool, scoring: str, noun: str) -> DataFrame:
@@ -176,13 +177,13 @@ def _report(run: Run, style: str, detailed: bool, scoring: str, noun: str) -> Da
 def classify_genres_report(spark: SparkSession, directory: str, style: str = "text", detailed: bool = False,
                            scoring: str = "majority", out_dir: str | None = None, noun: str = "movies",
                            views=dataset.ALL_VIEWS, iterations: int = DEFAULT_ITERATIONS,
-                           fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SPLIT_SEED) -> DataFrame:
-    """``section, position, line``: the job's text report, written to ``out_dir``
-    (or printed when ``out_dir`` is '-')."""
-    run = trained_run(spark, directory, views, iterations, fraction, seed)
+                           fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SPLIT_SEED,
+                           sample_rate: float = 1.0) -> DataFrame:
+    """``section, position, line``: the job's text report, written to ``out_dir``,
+    or printed when that is None."""
+    run = trained_run(spark, directory, views, iterations, fraction, seed, sample_rate=sample_rate)
     rep = _report(run, style, detailed, scoring, noun)
-    if out_dir is not None:
-        report.write_report(rep, None if out_dir == "-" else out_dir)
+    report.write_report(rep, out_dir)
     return rep
 
 
@@ -202,8 +203,7 @@ def format_zero_iteration_report(spark: SparkSession, directory: str, noun: str
     """``position, line``: the prose summary of the always-no baseline."""
     run = trained_run(spark, directory, iterations=0)
     lines = report.summary_lines(run.summary(with_position=True), "text", noun)
-    if out_dir is not None:
-        report.write_report(report.assemble_report(None, lines), out_dir)
+    report.write_report(report.assemble_report(None, lines), sinks.output_dir(spark, out_dir, "zero-iteration-report"))
     return lines
 
 
@@ -246,18 +246,18 @@ def iteration_sweep(spark: SparkSession, directory: str, checkpoints: list[int]
                     style: str = "text") -> DataFrame:
     """Metrics at every checkpoint of one training run (default 0, 5, ..., 100).
 
-    With ``out_dir``, each checkpoint's report is written to
-    ``<out_dir>/res<iterations>``.
+    Each checkpoint's report is written to ``<out_dir>/res<iterations>``
+    (default: below a fresh folder).
     """
     points = sorted(set(checkpoints if checkpoints is not None else SWEEP_ITERATIONS))
     run = trained_run(spark, directory, views, max(points), checkpoints=points)
     summary = run.summary(scoring, with_position=True)
-    if out_dir is not None:
-        # One small report (26 lines) per checkpoint, each its own folder.
-        lines = reliable_checkpoint(report.summary_lines(summary, style, by=["iterations"]))
-        for k in points:
-            one = lines.filter(F.col("iterations") == k).select(F.lit("summary").alias("section"), "position", "line")
-            report.write_report(one, f"{out_dir.rstrip('/')}/res{k}")
+    # One small report (26 lines) per checkpoint, each its own folder.
+    folder = sinks.output_dir(spark, out_dir, "sweep")
+    lines = reliable_checkpoint(report.summary_lines(summary, style, by=["iterations"]))
+    for k in points:
+        one = lines.filter(F.col("iterations") == k).select(F.lit("summary").alias("section"), "position", "line")
+        report.write_report(one, f"{folder}/res{k}")
     return summary.drop("position", "denominator", "n_test").select(
         F.col("iterations").cast("int"), *[c for c in summary.columns if c not in (
             "iterations", "position", "denominator", "n_test")])
@@ -286,9 +286,9 @@ def view_ablation(spark: SparkSession, directory: str, iterations: int = 50, sco
     return evaluate.summarize(evaluate.error_flags(scores, scoring), d.labels, groups, ["view_set"])
 
 
-def compare_scoring_modes(spark: SparkSession, directory: str) -> DataFrame:
+def compare_scoring_modes(spark: SparkSession, directory: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """The default run's metrics under lenient and majority scoring."""
-    run = trained_run(spark, directory)
+    run = trained_run(spark, directory, iterations=iterations)
     return union_all([
         run.summary(mode).select(F.lit(mode).alias("scoring"), "*") for mode in ("lenient", "majority")
     ])
@@ -315,11 +315,11 @@ def stage_counts(spark: SparkSession, directory: str) -> DataFrame:
     return names.join(counts, "stage", "left").select("stage", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
-def misclassified_titles(spark: SparkSession, directory: str, scoring: str = "majority") -> DataFrame:
+def misclassified_titles(spark: SparkSession, directory: str, scoring: str = "majority", iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """``label, entity_id, error, score``: every test title counted as an error
     for a label (``error`` is 'false_positive' or 'false_negative'), to
     inspect what each label's model gets wrong."""
-    run = trained_run(spark, directory)
+    run = trained_run(spark, directory, iterations=iterations)
     names = F.create_map(*[x for i, name in run.labels for x in (F.lit(i).cast("bigint"), F.lit(name))])
     flags = run.flags(scoring).filter((F.col("fp") == 1) | (F.col("fn") == 1))
     return flags.select(
@@ -328,3 +328,11 @@ def misclassified_titles(spark: SparkSession, directory: str, scoring: str = "ma
         F.when(F.col("fp") == 1, "false_positive").otherwise("false_negative").alias("error"),
         "score",
     )
+
+
+def label_error_correlation(spark: SparkSession, directory: str, scoring: str = "majority",
+                            iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """For every pair of labels, how often titles with an error on the one have an
+    error on the other too: labels that the models confuse."""
+    run = trained_run(spark, directory, iterations=iterations)
+    return evaluate.error_pairs(run.flags(scoring), run.labels)

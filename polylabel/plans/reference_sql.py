@@ -447,7 +447,8 @@ SELECT u.experiment, u.iterations, x.n, CAST(coalesce(l.n_label_lines, 0) AS BIG
     coalesce(l.n_label_lines, 0) = (SELECT count(*) FROM label_vocab) AND t.fp IS NOT NULL AND x.n IS NOT NULL AS complete,
     CASE WHEN x.n IS NOT NULL THEN CAST(coalesce(l.legacy, 0) AS BIGINT) END AS legacy_rows,
     CASE WHEN x.n IS NOT NULL THEN CAST(coalesce(l.correct, 0) AS BIGINT) END AS correct_rows,
-    CASE WHEN t.fp IS NOT NULL AND x.n IS NOT NULL THEN t.fp = coalesce(l.sfp, 0) AND t.fn = coalesce(l.sfn, 0)
+    CASE WHEN t.fp IS NOT NULL AND x.n IS NOT NULL AND l.n_label_lines = (SELECT count(*) FROM label_vocab)
+        THEN t.fp = coalesce(l.sfp, 0) AND t.fn = coalesce(l.sfn, 0)
         AND t.n_right = (SELECT count(*) FROM label_vocab) * x.n - t.fp - t.fn END AS total_ok
 FROM runs u LEFT JOIN lab l USING (experiment, iterations) LEFT JOIN ex x USING (experiment, iterations)
 LEFT JOIN tot t USING (experiment, iterations)"""

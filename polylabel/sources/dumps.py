@@ -166,8 +166,3 @@ def write_gzip_lines(lines: DataFrame, path: str) -> None:
         .partitionBy("file")
         .text(path)
     )
-
-
-def line_key(file: Column, line_no: Column) -> Column:
-    """Text key ``file:line_no`` naming one line."""
-    return F.concat_ws(":", file, line_no.cast("string"))

@@ -20,6 +20,7 @@ written with every batch and read by the next.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,7 +82,10 @@ def current_pairs(spark: SparkSession, state_dir: str, marker: str = dumps.GENRE
 def _previous_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
     try:
         states = spark.read.schema(CAST_STATE_SCHEMA + ", batch bigint").parquet(f"{state_dir}/state")
-    except Exception:  # no batch has written state yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # no batch has written state yet
         return spark.createDataFrame([], CAST_STATE_SCHEMA)
     earlier = states.filter(F.col("batch") < batch_id)
     latest = earlier.groupBy("file").agg(F.max("batch").alias("batch"))

@@ -73,15 +73,16 @@ def test_lenient_never_worse_than_majority(run):
 
 
 def test_wrong_plus_right_is_n(run):
+    n = run.split.filter("split = 'test'").count()
     for r in run.summary().collect():
-        total = r["n_wrong"] + r["n_right"]
-        assert total == (r["n_right"] + r["fp"] + r["fn"])
+        assert r["n_wrong"] == r["fp"] + r["fn"]
+        assert r["n_wrong"] + r["n_right"] == n * (len(run.labels) if r["label"] == "Total" else 1)
 
 
 def test_histogram_and_suggestions_agree_with_flags(spark, run):
     flags = run.flags("majority")
-    per_entity = flags.groupBy("entity_id").agg(F.sum("fp").alias("a"), F.sum("fn").alias("b"))
-    hist = {(r["a"], r["b"]): r["n"] for r in per_entity.groupBy("a", "b").agg(F.count("*").alias("n")).collect()}
+    histogram = model_jobs.error_histogram(spark, data_dir("sf0.001"), iterations=STEPS)
+    hist = {(r["n_fp"], r["n_fn"]): r["n_entities"] for r in histogram.collect()}
     exact = run.summary().filter("label = 'Total'").first()["n_exact"]
     assert hist.get((0, 0), 0) == exact
     assert sum(hist.values()) == run.scores.select("entity_id").distinct().count()
