@@ -162,3 +162,36 @@ def test_detailed_report(spark, small, run, tmp_out):
     for f in sorted(glob.glob(f"{tmp_out}/part-*")):
         written += open(f, encoding="utf-8").read().splitlines()
     assert written == [line for _, line in details] + [line for _, line in summary]
+
+
+def _metrics(df, *keys):
+    """Rows as {(keys, label): counts}."""
+    return {(*[r[k] for k in keys], r["label"]): (r["fp"], r["fn"], r["n_right"]) for r in df.collect()}
+
+
+def test_ablation_of_all_views_equals_the_job(spark, small):
+    ablation = _metrics(model_jobs.view_ablation(spark, small, STEPS), "view_set")
+    assert len({views for views, _ in ablation}) == 7
+    whole = _metrics(model_jobs.classify_genres(spark, small, iterations=STEPS))
+    assert {(label,): v for (views, label), v in ablation.items() if views == "plot+keywords+actors"} == whole
+
+
+def test_encodings_start_from_the_single_view_jobs(spark, small):
+    alone = _metrics(model_jobs.classify_by_view(spark, small, STEPS), "view")
+    encoded = _metrics(model_jobs.compare_tag_encodings(spark, small, STEPS), "view", "encoding")
+    defaults = {"plot": "tfidf", "keywords": "counts", "actors": "counts"}
+    assert {(view, label): v for (view, encoding, label), v in encoded.items() if defaults[view] == encoding} == alone
+
+
+def test_scoring_modes_are_the_two_summaries(spark, small, run):
+    both = _metrics(model_jobs.compare_scoring_modes(spark, small, iterations=STEPS), "scoring")
+    for mode in ("lenient", "majority"):
+        assert {(label,): v for (m, label), v in both.items() if m == mode} == _metrics(run.summary(mode))
+
+
+def test_misclassified_titles_are_the_counted_errors(spark, small):
+    listed = model_jobs.misclassified_titles(spark, small, iterations=STEPS).groupBy("label", "error").count().collect()
+    got = {(r["label"], r["error"]): r["count"] for r in listed}
+    for r in model_jobs.label_errors(spark, small, iterations=STEPS).collect():
+        assert got.get((r["label"], "false_positive"), 0) == r["fp"]
+        assert got.get((r["label"], "false_negative"), 0) == r["fn"]
