@@ -55,25 +55,17 @@ def section_bounds(lines: DataFrame, marker: str) -> DataFrame:
     """Per file: ``start`` (line_no of the first marker line) and ``stop``
     (line_no where the footer starts, null when there is no footer).
 
-    Only the few landmark lines are scanned (the equality filter reaches the
-    Parquet reader), so the result is one small row per file.
+    One pass finds all landmark lines (the equality filter reaches the Parquet
+    reader) and leaves one small row per file.
     """
-    landmarks = lines.filter(F.col("line").isin(marker, FOOTER_RULE, FOOTER_HEADING)).select(
-        "file", "line_no", "line"
+    at = lambda landmark: F.when(F.col("line") == landmark, F.col("line_no"))
+    found = lines.filter(F.col("line").isin(marker, FOOTER_RULE, FOOTER_HEADING)).groupBy("file").agg(
+        F.min(at(marker)).alias("start"),
+        F.collect_set(at(FOOTER_RULE)).alias("rules"),
+        F.collect_set(at(FOOTER_HEADING) - 1).alias("before_headings"),
     )
-    starts = landmarks.filter(F.col("line") == marker).groupBy("file").agg(F.min("line_no").alias("start"))
-    rules = landmarks.filter(F.col("line") == FOOTER_RULE).select("file", F.col("line_no").alias("rule_no"))
-    headings = landmarks.filter(F.col("line") == FOOTER_HEADING).select(
-        "file", (F.col("line_no") - 1).alias("rule_no")
-    )
-    footers = (
-        rules.join(headings, ["file", "rule_no"])
-        .join(starts, "file")
-        .filter(F.col("rule_no") > F.col("start"))
-        .groupBy("file")
-        .agg(F.min("rule_no").alias("stop"))
-    )
-    return starts.join(footers, "file", "left")
+    footers = F.filter(F.array_intersect("rules", "before_headings"), lambda line_no: line_no > F.col("start"))
+    return found.filter(F.col("start").isNotNull()).select("file", "start", F.array_min(footers).alias("stop"))
 
 
 def strip_header(lines: DataFrame, marker: str) -> DataFrame:
