@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from polylabel.llm.tables import keep_large, keep_small, read_table, words
+from polylabel.llm.tables import keep_large, keep_side, keep_small, read_table, words
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
@@ -105,9 +105,9 @@ def mix(docs: DataFrame, size: Column, keep=keep_large, block_rows: int = BLOCK_
     """
     sized = docs.withColumn("_size", size.cast("bigint"))
     sizes = sized.groupBy("source").agg(F.sum("_size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"))
-    targets = keep_small(source_targets(sizes)).select(
+    targets = keep_side(source_targets(sizes).select(
         F.col("source").alias("_source"), F.col("source_size").alias("_source_size"),
-        F.col("target").alias("_target"), F.col("n_docs").alias("_n_docs"))
+        F.col("target").alias("_target"), F.col("n_docs").alias("_n_docs")))
     n_largest = largest = targets.agg(F.max("_n_docs")).first()[0] or 0
     repeats = F.coalesce(F.try_divide("_target", "_source_size"), F.lit(0.0))
     whole = F.floor(repeats + _EXACT)

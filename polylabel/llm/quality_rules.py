@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polylabel.llm.tables import keep_large, keep_small, read_table, words
+from polylabel.llm.tables import keep_large, keep_side, keep_small, read_table, words
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -121,7 +121,7 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     above = F.lit(False)
     for name, value in rule_values().items():
         above = above | F.coalesce(value > F.col(f"_max_{name}"), F.lit(False))
-    return (measured.join(limits, same_group, "left").withColumn("_kept", ~base_failed() & ~above)
+    return (measured.join(keep_side(limits), same_group, "left").withColumn("_kept", ~base_failed() & ~above)
             .drop(*limits.columns))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polylabel.operators.common import reliable_checkpoint, scratch_dir
+from polylabel.operators.common import DEFAULT_BROADCAST_ROWS, reliable_checkpoint, scratch_dir
 
 # White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -27,6 +27,12 @@ def keep_small(df: DataFrame) -> DataFrame:
     return reliable_checkpoint(df)
 
 
+def keep_side(df: DataFrame) -> DataFrame:
+    """Compute one side of a join once; it is broadcast if its counted rows are few enough."""
+    kept = keep_small(df)
+    return F.broadcast(kept) if kept.count() <= DEFAULT_BROADCAST_ROWS else kept
+
+
 def keep_large(df: DataFrame, purpose: str) -> DataFrame:
     """Compute a table that carries texts once, as compressed Parquet in the checkpoint folder."""
     path = scratch_dir(df.sparkSession, purpose)
