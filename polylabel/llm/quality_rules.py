@@ -35,29 +35,36 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     """Add ``_n_repeat``: how many of ``_words`` lie in a five-word window that the text holds twice or more.
 
     Hashed windows settle the common case, a text without any repeat; the
-    windows themselves are compared only where two hashes agree.  Each step is
+    windows themselves are compared only where their hashes agree.  Each step is
     a column of its own, so that it is computed once and not for every element.
     """
     tokens = F.col("_words")
-    n_windows = F.size(tokens) - (WINDOW - 1)
-    hashes = F.slice(F.transform(tokens, lambda w, i: F.xxhash64(
-        w, *[F.get(tokens, i + k) for k in range(1, WINDOW)])), 1, F.greatest(n_windows, F.lit(0)))
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), n_windows - 1), lambda i: F.struct(
-        F.array_join(F.slice(tokens, i + 1, WINDOW), " ").alias("window"), i.alias("at"))))
-
-    def repeats(w: Column, i: Column) -> Column:
-        before, after = (F.get("_windows", j)["window"] == w["window"] for j in (i - 1, i + 1))
-        return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
-
+    n_windows = F.greatest(F.size(tokens) - (WINDOW - 1), F.lit(0))
+    hashes = F.slice(F.transform("_word_hashes", lambda h, i: F.xxhash64(
+        h, *[F.get("_word_hashes", i + k) for k in range(1, WINDOW)])), 1, n_windows)
+    by_hash = F.sort_array(F.transform("_hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+
+    def repeated(entries: str, key: str) -> Column:
+        """The entries of a sorted array that share ``key`` with a neighbour."""
+        def has_twin(entry: Column, i: Column) -> Column:
+            before, after = (F.get(entries, j)[key] == entry[key] for j in (i - 1, i + 1))
+            return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
+        return F.filter(entries, has_twin)
+
+    windows = F.sort_array(F.transform(repeated("_by_hash", "hash"), lambda w: F.struct(
+        F.array_join(F.slice(tokens, w["at"] + 1, WINDOW), " ").alias("window"), w["at"].alias("at"))))
     # in text order, a window adds its words up to where the last one ended
     covered = F.aggregate(
-        F.sort_array(F.transform(F.filter("_windows", repeats), lambda w: w["at"])),
+        F.sort_array(F.transform(repeated("_windows", "window"), lambda w: w["at"])),
         F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last")),
         lambda acc, at: F.struct((acc["n"] + F.least(F.lit(WINDOW), at - acc["last"])).alias("n"), at.alias("last")),
         lambda acc: acc["n"])
-    return (docs.withColumn("_hashes", hashes)
-            .withColumn("_windows", F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), windows))
-            .withColumn("_n_repeat", F.coalesce(covered, F.lit(0))).drop("_hashes", "_windows"))
+    return (docs.withColumn("_word_hashes", F.transform(tokens, lambda w: F.xxhash64(w)))
+            .withColumn("_hashes", hashes)
+            .withColumn("_by_hash", F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), by_hash))
+            .withColumn("_windows", windows)
+            .withColumn("_n_repeat", F.coalesce(covered, F.lit(0)))
+            .drop("_word_hashes", "_hashes", "_by_hash", "_windows"))
 
 
 def measure(docs: DataFrame) -> DataFrame:
