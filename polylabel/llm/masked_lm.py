@@ -6,7 +6,8 @@ words are tokens of their own; the others share tokens by hash.
 
 Training covers the whole corpus: in each round every partition trains on a
 part of all its documents' positions from the same weights, and the results
-are averaged by the number of positions.
+are averaged by the number of positions.  The rounds together cover every
+position once.
 """
 
 from __future__ import annotations
@@ -27,8 +28,7 @@ FREQUENT = 95            # tokens of their own; the last token marks the text's
 EDGE = VOCABULARY - 1
 SIDES = (-2, -1, 1, 2)
 HIDDEN = 32
-ROUNDS = 3
-EVERY = 30               # each round trains on one position in so many
+ROUNDS = 3               # each trains on every third position, from another start
 BATCH = 512
 RATE = 0.01
 SHAPES = ((len(SIDES), VOCABULARY, HIDDEN), (HIDDEN, VOCABULARY), (VOCABULARY,))
@@ -119,7 +119,7 @@ def fit(tokenized: DataFrame) -> list[np.ndarray]:
             moments, seen = [np.full_like(w, 1e-4) for w in own], 0
             for batch in batches:
                 joined, at = _windows(batch["tokens"].to_pylist())
-                at = at[turn * (EVERY // ROUNDS)::EVERY]
+                at = at[turn::ROUNDS]
                 train(own, joined, at, moments)
                 seen += len(at)
             if seen:

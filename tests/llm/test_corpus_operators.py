@@ -209,6 +209,19 @@ def test_language_model_learns_and_scores_every_document(spark):
     assert min(scored[i].mean_log_likelihood for i in range(60)) > scored[102].mean_log_likelihood
 
 
+def test_every_position_is_trained_once(spark, monkeypatch, tmp_path):
+    def note(weights, joined, at, moments):
+        with open(tmp_path / f"{random.SystemRandom().random()}", "w") as file:
+            file.write(" ".join(str(t) for t in joined[at]))
+
+    monkeypatch.setattr(masked_lm, "train", note)
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(40 + i))) for i in range(20)],
+                                 "doc_id bigint, text string")
+    vocabulary = masked_lm.vocabulary(docs)
+    masked_lm.fit(masked_lm.tokenize(docs, vocabulary))
+    assert sum(len(file.read_text().split()) for file in tmp_path.iterdir()) == sum(40 + i for i in range(20))
+
+
 def test_stages_accept_odd_rows_and_empty_tables(spark, docs, tmp_path):
     benchmark = spark.createDataFrame([(0, "karin mitersun velloka dorpa eshmi terlo. sunsun rinmi vel.")],
                                       "item_id bigint, text string")
