@@ -1,13 +1,17 @@
 """Scoring documents by the pseudo-likelihood of a masked language model.
 
 A small network predicts every word from the two words on either side.  A
-document's score is the sum of these conditional log-probabilities.  Frequent
-words are tokens of their own; the others share tokens by hash.
+document's score is the sum of these conditional log-probabilities.
 
-Training covers the whole corpus: in each round every partition trains on a
-part of all its documents' positions from the same weights, and the results
-are averaged by the number of positions.  The rounds together cover every
-position once.
+The output takes up to two steps, so that a large vocabulary stays affordable:
+the first chooses one of the commonest words, a class of words or "rare", the
+second a word of the class.  A rare word is then spelled letter by letter, so
+every word has a probability of its own.
+
+Training covers the whole corpus: in each round every partition trains on its
+share of all its documents' positions from the same weights, and the results
+are averaged by how often each word was trained.  The rounds together cover
+every position once.
 """
 
 from __future__ import annotations
@@ -20,121 +24,211 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polylabel.llm.tables import keep_small, read_table
-from polylabel.llm.word_hashes import word_hashes
+from polylabel.llm.word_hashes import letter_pairs, word_hashes
 
-BUCKETS = 1 << 16
-VOCABULARY = 128
-FREQUENT = 95            # tokens of their own; the last token marks the text's edges
-EDGE = VOCABULARY - 1
+# Tokens: the commonest words, RARE, the words of the classes by falling frequency, and EDGE around texts.
+RARE = 63
+CLASSES, CLASS_WORDS = 128, 128
+IN_CLASSES = RARE + 1
+EDGE = IN_CLASSES + CLASSES * CLASS_WORDS
 SIDES = (-2, -1, 1, 2)
-HIDDEN = 32
+WIDTH = 32               # the last place of the hidden layer is always one, for the outputs' biases
 ROUNDS = 3               # each trains on every third position, from another start
-BATCH = 512
-RATE = 0.01
-SHAPES = ((len(SIDES), VOCABULARY, HIDDEN), (HIDDEN, VOCABULARY), (VOCABULARY,))
-
-
-def vocabulary(docs: DataFrame) -> np.ndarray:
-    """Token of each bucket of word hashes, by the buckets' counts over all documents."""
+BATCH = 8192
+RATE = 0.3
+PARTS_PER_CORE = 4       # smaller shares of the corpus are trained together
+# Rows of the weights: tokens as neighbours, a scale for each side, outputs of the first step, words of the classes.
+SCALES = EDGE + 1
+FIRST = SCALES + len(SIDES)
+SECOND = FIRST + IN_CLASSES + CLASSES
+ROWS = SECOND + CLASSES * CLASS_WORDS
+BLOCK = 1024             # rows that are averaged together
+
+
+class Vocabulary:
+    """Tokens of words by their hashes, how often each occurs, and how rare words are spelled."""
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, pairs: np.ndarray):
+        """``hashes`` by falling ``counts``; ``pairs`` counts each letter after each other one in all words."""
+        tokens = np.arange(len(hashes))
+        tokens += tokens >= RARE
+        self.counts = np.zeros(EDGE, np.int64)
+        self.counts[tokens] = counts
+        self.counts[RARE] = pairs[ord(" ")].sum() - counts.sum()  # every word begins after a space
+        order = np.argsort(hashes)
+        self.hashes, self.tokens = hashes[order], tokens[order].astype(np.uint16)
+        smoothed = pairs + 0.01
+        self.spelling = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).ravel()
+        self.spelling[ord(" ") * 257] = 0.0  # between words
+
+    def tokenize(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens of all words, log-probabilities of the rare ones' spelling (others 0), and where texts begin."""
+        hashes, begins = word_hashes(texts)
+        tokens = np.full(len(hashes), RARE, np.uint16)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            tokens = np.where(self.hashes[at] == hashes, self.tokens[at], tokens)
+        spelled = [np.add.reduceat(self.spelling[pairs], starts) for pairs, starts in letter_pairs(texts) if len(starts)]
+        return tokens, np.concatenate([np.empty(0), *spelled]) * (tokens == RARE), begins
+
+
+def learn_vocabulary(docs: DataFrame) -> Vocabulary:
+    """The commonest words of all documents and the letter pairs of all their words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, np.int64)
+        letters = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            counts += np.bincount((word_hashes(batch["text"].to_pylist())[0] >> np.uint64(48)).astype(np.int64),
-                                  minlength=BUCKETS)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
-
-    top = (docs.select("text").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "bucket").limit(FREQUENT).collect())
-    tokens = FREQUENT + np.arange(BUCKETS) % (EDGE - FREQUENT)
-    tokens[[r[0] for r in top]] = np.arange(len(top))
-    return tokens.astype(np.uint8)
-
-
-def tokenize(docs: DataFrame, token_of: np.ndarray) -> DataFrame:
-    """``doc_id, tokens`` with one byte for each word of the whole text."""
-    table = docs.sparkSession.sparkContext.broadcast(token_of)
+            texts = batch["text"].to_pylist()
+            hashes, n = np.unique(word_hashes(texts)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(n), bool)), pa.array(hashes.view(np.int64)),
+                                              pa.array(n)], ["is_word", "key", "n"])
+            for pairs, _ in letter_pairs(texts):
+                letters += np.bincount(pairs, minlength=1 << 16)
+        used = np.flatnonzero(letters)
+        yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(used), bool)), pa.array(used), pa.array(letters[used])],
+                                         ["is_word", "key", "n"])
+
+    counted = keep_small(docs.select("text").mapInArrow(count, "is_word boolean, key bigint, n bigint")
+                         .groupBy("is_word", "key").agg(F.sum("n").alias("n")))
+    top = counted.filter("is_word").orderBy(F.desc("n"), "key").limit(EDGE - 1).select("key", "n").toPandas()
+    letters = counted.filter("NOT is_word").select("key", "n").toPandas()
+    pairs = np.zeros(1 << 16, np.int64)
+    pairs[letters["key"].to_numpy(np.int64)] = letters["n"]
+    pairs[ord(" ") * 257] = 0
+    return Vocabulary(top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), pairs.reshape(256, 256))
+
+
+def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id, tokens, spelling``: two bytes for each word of the whole text, and its rare words' log-probability."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, begins = word_hashes(batch["text"].to_pylist())
-            data = table.value[(hashes >> np.uint64(48)).astype(np.int64)].tobytes()
-            parts = [data[a:b] for a, b in zip(begins[:-1].tolist(), begins[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(parts, pa.binary())], ["doc_id", "tokens"])
+            tokens, spelled, begins = shared.value.tokenize(batch["text"].to_pylist())
+            data, sums = tokens.tobytes(), np.concatenate([[0.0], np.cumsum(spelled)])[begins]
+            parts = [data[2 * a:2 * b] for a, b in zip(begins[:-1].tolist(), begins[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(parts, pa.binary()), pa.array(np.diff(sums))],
+                                             ["doc_id", "tokens", "spelling"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, tokens binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, tokens binary, spelling double")
 
 
 def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All tokens with edges between the texts, and the places of the texts' own tokens."""
-    gap = bytes([EDGE]) * max(SIDES)
-    joined = np.frombuffer(gap + gap.join(texts) + gap, np.uint8).astype(np.int64)
+    gap = np.full(max(SIDES), EDGE, np.uint16).tobytes()
+    joined = np.frombuffer(gap + gap.join(texts) + gap, np.uint16).astype(np.int64)
     return joined, np.flatnonzero(joined != EDGE)
 
 
-def hidden_layer(weights: list[np.ndarray], joined: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return np.tanh(sum(weights[0][i][joined[at + side]] for i, side in enumerate(SIDES)))
+def hidden_layer(weights: np.ndarray, joined: np.ndarray, at: np.ndarray) -> np.ndarray:
+    h = np.tanh(sum(weights[joined[at + side]] * weights[SCALES + i] for i, side in enumerate(SIDES)))
+    h[:, -1] = 1
+    return h
 
 
-def log_probabilities(weights: list[np.ndarray], joined: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Log-probability of each token at ``at``, given its neighbours."""
-    logits = hidden_layer(weights, joined, at) @ weights[1] + weights[2]
-    top = logits.max(axis=1, keepdims=True)
-    return logits[np.arange(len(at)), joined[at]] - top[:, 0] - np.log(np.exp(logits - top).sum(axis=1))
+def choices(targets: np.ndarray) -> Iterator[tuple[slice, slice | np.ndarray, np.ndarray]]:
+    """The choices that lead to the targets: the weights' rows to choose from, who chooses, and the right ones."""
+    classes = ((targets - IN_CLASSES) // CLASS_WORDS).astype(np.int16)  # negative: chosen in the first step
+    yield slice(FIRST, SECOND), slice(None), np.where(classes < 0, targets, IN_CLASSES + classes)
+    order = np.argsort(classes, kind="stable")
+    ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+    for c in np.flatnonzero(np.diff(ends)).tolist():
+        who = order[ends[c]:ends[c + 1]]
+        begin = SECOND + c * CLASS_WORDS
+        yield slice(begin, begin + CLASS_WORDS), who, (targets[who] - IN_CLASSES) % CLASS_WORDS
+
 
+def log_probabilities(weights: np.ndarray, joined: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Log-probability of each token at ``at``, given its neighbours."""
+    h, found = hidden_layer(weights, joined, at), np.zeros(len(at))
+    for rows, who, right in choices(joined[at]):
+        logits = h[who] @ weights[rows].T
+        logits -= logits.max(axis=1, keepdims=True)
+        own = logits[np.arange(len(right)), right]
+        found[who] += own - np.log(np.exp(logits, out=logits).sum(axis=1))
+    return found
+
+
+def train(weights: np.ndarray, joined: np.ndarray, at: np.ndarray, moments: np.ndarray, seen: np.ndarray) -> None:
+    """One pass over the positions ``at`` with step sizes scaled by each row's past gradients, in place."""
+    def step(rows: slice | np.ndarray, gradient: np.ndarray, n: int | np.ndarray) -> None:
+        moments[rows] += np.einsum("ij,ij->i", gradient, gradient) / WIDTH
+        weights[rows] -= gradient * (RATE / np.sqrt(moments[rows]))[:, None]
+        seen[rows] += n
 
-def train(weights: list[np.ndarray], joined: np.ndarray, at: np.ndarray, moments: list[np.ndarray]) -> None:
-    """One pass over the positions ``at`` with step sizes scaled by past gradients, in place."""
     for i in range(0, len(at), BATCH):
         places = at[i:i + BATCH]
         h = hidden_layer(weights, joined, places)
-        logits = h @ weights[1] + weights[2]
-        errors = np.exp(logits - logits.max(axis=1, keepdims=True))
-        errors /= errors.sum(axis=1, keepdims=True)
-        errors[np.arange(len(places)), joined[places]] -= 1
-        errors /= len(places)
-        back = (errors @ weights[1].T) * (1 - h * h)
-        first = np.zeros_like(weights[0])
-        for k, side in enumerate(SIDES):
-            np.add.at(first[k], joined[places + side], back)
-        for w, m, g in zip(weights, moments, (first, h.T @ errors, errors.sum(axis=0))):
-            m *= 0.99
-            m += 0.01 * g * g
-            w -= RATE * g / (np.sqrt(m) + 1e-4)
-
-
-def start_weights() -> list[np.ndarray]:
+        back = np.zeros_like(h)
+        for rows, who, right in choices(joined[places]):
+            inputs = h[who]
+            errors = inputs @ weights[rows].T
+            errors -= errors.max(axis=1, keepdims=True)
+            np.exp(errors, out=errors)
+            errors /= errors.sum(axis=1, keepdims=True)
+            errors[np.arange(len(right)), right] -= 1
+            back[who] += errors @ weights[rows]
+            step(rows, errors.T @ inputs, len(right))
+        back *= 1 - h * h  # zero in the last place
+        near = np.concatenate([joined[places + side] for side in SIDES])
+        order = np.argsort(near.astype(np.uint16), kind="stable")
+        tokens = near[order]
+        first = np.flatnonzero(np.diff(tokens, prepend=-1))
+        parts = np.concatenate([back * scale for scale in weights[SCALES:FIRST]])
+        scales = np.einsum("ij,kij->kj", back, weights[near].reshape(len(SIDES), -1, WIDTH))
+        step(tokens[first], np.add.reduceat(parts[order], first), np.diff(first, append=len(tokens)))
+        step(slice(SCALES, FIRST), scales, len(places))
+
+
+def start_weights(counts: np.ndarray) -> np.ndarray:
+    """Small random inputs, and outputs that give every token its frequency whatever its neighbours."""
+    weights = np.zeros((ROWS, WIDTH), np.float32)
     rng = np.random.default_rng(7)
-    return [(rng.standard_normal(shape) * 0.1).astype(np.float32) for shape in SHAPES]
+    weights[:SCALES] = rng.standard_normal((SCALES, WIDTH)) * 0.1
+    weights[SCALES:FIRST] = rng.standard_normal((len(SIDES), WIDTH))
+    in_classes = counts[IN_CLASSES:]
+    outputs = np.concatenate([counts[:IN_CLASSES], in_classes.reshape(CLASSES, -1).sum(axis=1), in_classes])
+    weights[FIRST:, -1] = np.log(np.maximum(outputs, 0.01) / max(1, counts.sum()))
+    return weights
+
+
+def _average(parts: pa.Table) -> pa.Table:
+    """One block's mean change of each row, by how often each part trained it."""
+    total, seen = np.zeros((BLOCK, WIDTH)), np.zeros(BLOCK)
+    for rows, n, change in zip(*(parts[c].to_pylist() for c in ("rows", "seen", "change"))):
+        rows, n = np.frombuffer(rows, np.int64), np.frombuffer(n, np.int64)
+        total[rows] += np.frombuffer(change, np.float32).reshape(-1, WIDTH) * n[:, None]
+        seen[rows] += n
+    mean = (total / np.maximum(seen, 1)[:, None]).astype(np.float32)
+    return pa.table({"block": parts["block"][:1], "change": pa.array([mean.tobytes()], pa.binary())})
 
 
-def fit(tokenized: DataFrame) -> list[np.ndarray]:
-    """Train on all documents by averaging what the partitions learn, ``ROUNDS`` times."""
-    weights = start_weights()
+def fit(tokenized: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """Train on all positions of all documents by averaging what the partitions learn, ``ROUNDS`` times."""
+    context = tokenized.sparkSession.sparkContext
+    parts = tokenized.select("tokens").coalesce(PARTS_PER_CORE * context.defaultParallelism)
+    weights = start_weights(counts)
     for turn in range(ROUNDS):
-        shared = tokenized.sparkSession.sparkContext.broadcast(weights)
+        shared = context.broadcast(weights)
 
         def learn(batches, turn=turn, shared=shared):
-            own = [w.copy() for w in shared.value]
-            moments, seen = [np.full_like(w, 1e-4) for w in own], 0
+            own, moments, seen = shared.value.copy(), np.ones(ROWS, np.float32), np.zeros(ROWS, np.int64)
             for batch in batches:
                 joined, at = _windows(batch["tokens"].to_pylist())
-                at = at[turn::ROUNDS]
-                train(own, joined, at, moments)
-                seen += len(at)
-            if seen:
-                flat = np.concatenate([w.ravel() for w in own]).astype(np.float64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen),
-                                                  pa.array(np.full(len(flat), seen))], ["at", "total", "seen"])
-
-        # one row for each weight
-        rows = (tokenized.select("tokens").mapInArrow(learn, "at bigint, total double, seen bigint")
-                .groupBy("at").agg((F.sum("total") / F.sum("seen")).alias("w")).toPandas().sort_values("at"))
-        if len(rows):
-            flat, weights = rows["w"].to_numpy(np.float32), []
-            for shape in SHAPES:
-                weights.append(flat[:np.prod(shape)].reshape(shape))
-                flat = flat[np.prod(shape):]
+                train(own, joined, at[turn::ROUNDS], moments, seen)
+            for block in range(0, ROWS, BLOCK):
+                rows = np.flatnonzero(seen[block:block + BLOCK])
+                if len(rows):
+                    change = own[block + rows] - shared.value[block + rows]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([block]), *[pa.array([a.tobytes()], pa.binary()) for a in (rows, seen[block + rows], change)]],
+                        ["block", "rows", "seen", "change"])
+
+        learned = (parts.mapInArrow(learn, "block bigint, rows binary, seen binary, change binary")
+                   .groupBy("block").applyInArrow(_average, "block bigint, change binary").collect())
+        weights = weights.copy()
+        for block, change in learned:
+            rows = weights[block:block + BLOCK]
+            rows += np.frombuffer(change, np.float32).reshape(-1, WIDTH)[:len(rows)]
     return weights
 
 
@@ -144,18 +238,19 @@ def score_likelihood(docs: DataFrame) -> DataFrame:
     Null and empty texts have no tokens, likelihood 0 and a null mean; repeated
     rows are scored alike.
     """
-    tokenized = keep_small(tokenize(docs, vocabulary(docs)))
-    model = docs.sparkSession.sparkContext.broadcast(fit(tokenized))
+    vocabulary = learn_vocabulary(docs)
+    tokenized = keep_small(tokenize(docs, vocabulary))
+    model = docs.sparkSession.sparkContext.broadcast(fit(tokenized, vocabulary.counts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["tokens"].to_pylist()
             joined, at = _windows(texts)
-            values = np.concatenate([np.empty(0), *[log_probabilities(model.value, joined, at[i:i + 4096])
-                                                    for i in range(0, len(at), 4096)]])
-            lengths = np.array([len(t) for t in texts], np.int64)
+            values = np.concatenate([np.empty(0), *[log_probabilities(model.value, joined, at[i:i + BATCH])
+                                                    for i in range(0, len(at), BATCH)]])
+            lengths = np.array([len(t) // 2 for t in texts], np.int64)
             owner = np.repeat(np.arange(len(texts)), lengths)
-            sums = np.bincount(owner, values, minlength=len(texts))
+            sums = np.bincount(owner, values, minlength=len(texts)) + batch["spelling"].to_numpy()
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(lengths), pa.array(sums)],
                                              ["doc_id", "n_tokens", "log_likelihood"])
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -12,6 +12,7 @@ from polylabel.llm.tables import SPACES
 
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
 _IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
+_ONE_SPACE = bytes.maketrans(SPACES.encode(), b" " * len(SPACES))
 
 
 @cache
@@ -44,3 +45,15 @@ def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         begins = np.cumsum([0, *[len(e) + 1 for e in encoded]])
         counts.append(np.diff(np.searchsorted(starts, begins)))
     return np.concatenate(hashes), np.concatenate([[0], np.cumsum(np.concatenate(counts) if counts else [])]).astype(int)
+
+
+def letter_pairs(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of neighbouring bytes (256 * first + second) of the lower-cased texts, and where each word's pairs begin.
+
+    A word's first pair is a space and its first letter, its last one its last letter and a space.
+    """
+    for _, group, _ in chunks(texts):
+        joined = b" ".join([b"", *[t.encode("utf-8", "surrogatepass") for t in group], b""])
+        data = np.frombuffer(joined.lower().translate(_ONE_SPACE), np.uint8)
+        pairs = data[:-1].astype(np.int64) * 256 + data[1:]
+        yield pairs, np.flatnonzero((data[:-1] == 32) & (data[1:] != 32))

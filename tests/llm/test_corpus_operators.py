@@ -209,17 +209,57 @@ def test_language_model_learns_and_scores_every_document(spark):
     assert min(scored[i].mean_log_likelihood for i in range(60)) > scored[102].mean_log_likelihood
 
 
+def made_up_languages(n: int) -> list[str]:
+    """Texts of two invented languages with 300 words each, in which some words call for the next."""
+    rng = random.Random(11)
+    words = [[f"{first}{sentence(rng, 1)}{i}" for i in range(300)] for first in "xy"]
+    found = []
+    for i in range(n):
+        text = [rng.randrange(300)]
+        while len(text) < 200:
+            text.append((text[-1] * 7 + 1) % 300 if rng.random() < 0.5 else int(300 * rng.random() ** 2))
+        found.append(" ".join(words[i % 2][w] for w in text))
+    return found
+
+
+def test_language_model_beats_word_frequencies_on_held_out_text(spark):
+    texts = made_up_languages(1100)
+    docs = spark.createDataFrame(list(enumerate(texts[:1000])), "doc_id bigint, text string")
+    vocabulary = masked_lm.learn_vocabulary(docs)
+    weights = masked_lm.fit(masked_lm.tokenize(docs, vocabulary), vocabulary.counts)
+    tokens, _, _ = vocabulary.tokenize(texts[1000:])
+    joined, at = masked_lm._windows([tokens.tobytes()])
+    frequencies = np.log(np.maximum(vocabulary.counts, 1) / vocabulary.counts.sum())[tokens].mean()
+    assert masked_lm.log_probabilities(weights, joined, at).mean() > frequencies + 0.3
+
+
 def test_every_position_is_trained_once(spark, monkeypatch, tmp_path):
-    def note(weights, joined, at, moments):
+    def note(weights, joined, at, moments, seen):
         with open(tmp_path / f"{random.SystemRandom().random()}", "w") as file:
             file.write(" ".join(str(t) for t in joined[at]))
 
     monkeypatch.setattr(masked_lm, "train", note)
     docs = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(40 + i))) for i in range(20)],
                                  "doc_id bigint, text string")
-    vocabulary = masked_lm.vocabulary(docs)
-    masked_lm.fit(masked_lm.tokenize(docs, vocabulary))
-    assert sum(len(file.read_text().split()) for file in tmp_path.iterdir()) == sum(40 + i for i in range(20))
+    vocabulary = masked_lm.learn_vocabulary(docs)
+    masked_lm.fit(masked_lm.tokenize(docs, vocabulary), vocabulary.counts)
+    trained = Counter(t for file in tmp_path.iterdir() for t in file.read_text().split())
+    assert len(trained) == sum(40 + i for i in range(20)) and set(trained.values()) == {1}
+
+
+def test_rare_words_have_scores_of_their_own(spark):
+    texts = made_up_languages(200)
+    swapped = texts[0].split()
+    common = {w for w, _ in Counter(" ".join(texts).split()).most_common(100)}
+    rarer = sorted({w for w in " ".join(texts[::2]).split()} - common)
+    change = dict(zip(rarer, rarer[1:] + rarer[:1]))
+    texts += [" ".join(change.get(w, w) for w in swapped), "unseen " * 20, "nuesen " * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    scores = {r.doc_id: r.log_likelihood for r in masked_lm.score_likelihood(docs).collect()}
+    assert abs(scores[0] - scores[200]) > 1e-3
+    tokens, spelled, _ = masked_lm.Vocabulary(np.empty(0, np.uint64), np.empty(0, np.int64),
+                                              np.ones((256, 256), np.int64)).tokenize(["ab  abc", None, "\té"])
+    assert set(tokens) == {masked_lm.RARE} and np.allclose(spelled, -np.log(256) * np.array([3, 4, 3]))
 
 
 def test_stages_accept_odd_rows_and_empty_tables(spark, docs, tmp_path):
