@@ -20,7 +20,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 # measure -> (its value, the least distance from the usual range at which it rejects a document)
 RULES: dict[str, tuple[str, float]] = {
-    "symbol_share": ("n_symbols / word_chars", 0.1),
+    "symbol_share": ("n_symbols / word_chars", 0.03),  # one symbol in a short text is no fault
     "capital_share": ("n_capitals / word_chars", 0.3),
     "word_length": ("word_chars / n_words", 4.0),
     "repeat_share": ("n_repeat_words / n_words", 0.15),

@@ -54,6 +54,18 @@ def test_quality_counts_match_plain_python(docs, texts):
             len(words), sum(map(len, words)), len(covered), len(lines) - len(set(lines)))
 
 
+def test_menus_go_and_clean_texts_stay(spark):
+    rng = random.Random(8)
+    clean = [sentence(rng, rng.randint(12, 200)) for _ in range(300)]
+    clean[0] = f"{sentence(rng, 20)} & {sentence(rng, 20)}"
+    menus = [" | ".join(sentence(rng, 3) for _ in range(20)) for _ in range(15)]
+    docs = spark.createDataFrame([(i, text, "en", "web") for i, text in enumerate(clean + menus)],
+                                 "doc_id bigint, text string, lang string, source string")
+    shares = [text.count("|") / len(text.replace(" ", "")) for text in menus]
+    assert 0.03 < min(shares) and max(shares) < 0.1
+    assert {r.doc_id for r in quality_rules.keep_good_documents(docs).collect()} == set(range(300))
+
+
 def test_shards_have_gapless_slots_and_grow_only_into_the_new_one(spark, docs):
     tree = sharding.plan_tree(8)
     placed = sharding.place(docs, tree, rows_per_bucket=5).collect()
