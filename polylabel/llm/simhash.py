@@ -23,6 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from polylabel.llm.tables import keep_small, read_table
 
@@ -121,10 +122,10 @@ def connect(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` of every document.
+    """``doc_id, fingerprint, component_id, component_print`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links of at most
-    ``MAX_BITS`` differing bits.  Texts without words have fingerprint zero and
+    ``MAX_BITS`` differing bits, ``component_print`` its smallest fingerprint there.  Texts without words have fingerprint zero and
     are linked like any other; repeated rows stay.
     """
     prints = keep_small(with_fingerprints(docs))
@@ -132,18 +133,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     roots = connect(links(nodes.select("fingerprint")))
     rooted = (nodes.join(roots, nodes["fingerprint"] == roots["node"], "left")
               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(components, "root").select("fingerprint", "component_id"), "fingerprint")
+    components = rooted.groupBy("root").agg(F.min(F.struct("first_id", "fingerprint")).alias("first")).select(
+        "root", F.col("first.first_id").alias("component_id"), F.col("first.fingerprint").alias("component_print"))
+    return prints.join(rooted.join(components, "root").drop("root", "first_id"), "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, with its own columns: the one with the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id`` one stays.  Rows without a ``doc_id``
-    cannot be named as a copy and stay.
+    Different texts under one ``doc_id`` both stay, of near-duplicates under one
+    ``doc_id`` one stays.  Rows without a ``doc_id`` cannot be named as a copy
+    and stay.
     """
-    first = near_duplicates(docs.filter("doc_id IS NOT NULL")).filter(F.col("doc_id") == F.col("component_id"))
-    kept = docs.join(first.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = keep_small(near_duplicates(docs.filter("doc_id IS NOT NULL"))
+                       .filter("doc_id = component_id AND fingerprint = component_print")
+                       .select("doc_id", F.col("fingerprint").alias("_fingerprint")).distinct())
+
+    def add_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = np.array([fingerprint(x.as_py()) for x in batch["text"]], dtype=np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(prints)], [*batch.schema.names, "_fingerprint"])
+
+    named = docs.join(first.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    schema = StructType([*named.schema.fields, StructField("_fingerprint", LongType())])
+    kept = (named.mapInArrow(add_fingerprints, schema).join(first, ["doc_id", "_fingerprint"], "left_semi")
+            .dropDuplicates(["doc_id", "_fingerprint"]))
     return kept.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))
 
 

@@ -117,6 +117,14 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert all(r.fingerprint % 2**64 == expected[r.doc_id] and r.component_id == group[r.doc_id] for r in found)
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    rng = random.Random(6)
+    one, other = sentence(rng, 80), sentence(rng, 80)
+    docs = spark.createDataFrame([(1, one), (1, other), (1, one), (2, other), (None, one)], "doc_id bigint, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and set(kept) == {(1, one), (1, other), (None, one)}
+
+
 def test_crowded_keys_lose_no_link(spark):
     rng = np.random.default_rng(1)
     base = 0x0123456789ABCDEF
