@@ -79,14 +79,17 @@ def split_fields(line: Column, pattern: str) -> Column:
     return F.slice(parts, 1, last_filled)
 
 
-def field_count_at_least_two(line: Column, pattern: str) -> Column:
-    """True when ``split_fields(line, pattern)`` has two or more fields.
+def undo_double_encoding(text: Column) -> Column:
+    """The text that was encoded as UTF-8 twice, or null where ``text`` was not.
 
-    Cheaper than building the trimmed array: some field after the first must
-    be non-empty.
+    Such a text has characters beyond ASCII, none above U+00FF, and its character
+    codes, taken as bytes, are valid UTF-8: ``'CafÃ©'`` gives ``'Café'``, and a
+    correct ``'Café'`` null.  One level is undone, not several.
     """
-    parts = F.split(line, pattern, -1)
-    return F.exists(F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1))), lambda x: x != "")
+    latin1 = text.rlike(r"[^\x00-\x7F]") & ~text.rlike(r"[^\x00-\xFF]")
+    # The guard keeps characters that ISO-8859-1 lacks away from the encoder.
+    spelled = F.when(latin1, F.encode(text, "ISO-8859-1")).cast("string")
+    return F.when(F.is_valid_utf8(spelled), spelled)
 
 
 def tokenize(text: Column) -> Column:

@@ -20,14 +20,12 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """Return ``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
     Meant for side tables that are small by construction but not bounded by
-    a constant (one row per input file, say).  The table is persisted first,
-    so the counting job also materialises it and the join reuses it.  Above
-    the limit the join stays a shuffle join, so the broadcast never grows
-    with the data.
+    a constant (one row per input file, say).  The table is computed once and
+    read back by the count and the join.  Above the limit the join stays a
+    shuffle join, so the broadcast never grows with the data.
     """
-    df = df.persist()
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    df = reliable_checkpoint(df)
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
@@ -72,6 +70,30 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def in_session(table: DataFrame, session: SparkSession) -> DataFrame:
+    """A computed table as seen by another session of the same application, its partitioning kept."""
+    name = f"shared_{uuid.uuid4().hex}"
+    table.createGlobalTempView(name)
+    try:
+        return session.table(f"global_temp.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
+def fixed_plan_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, but without adaptive execution.
+
+    For loops of many short jobs of one known shape: re-planning each would only
+    add jobs, and merging partitions would hide that rows are in place already.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.adaptive.enabled", "false")
+    return own
+
+
 def vocabulary_labels(vocabulary: DataFrame) -> list[tuple[int, str]]:
     """The vocabulary as ``[(label_idx, label), ...]`` in ``label_idx`` order.
 
@@ -107,9 +129,8 @@ def global_positions(df: DataFrame, order: str, name: str = "position") -> DataF
     """
     from pyspark.sql import Window
 
-    ranked = df.orderBy(order).select(
-        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
-    ).persist()
+    ranked = reliable_checkpoint(df.orderBy(order).select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")))
     sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))

@@ -3,6 +3,8 @@ the train/test split and per-label binary targets."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,12 +57,17 @@ def join_views(labelled: DataFrame, entities: DataFrame, views=ALL_VIEWS) -> Dat
 
     ``labelled`` is any per-entity frame (e.g. multi-hot label vectors).
     """
-    chosen = check_views(views)
-    flags = view_flags(entities.filter(F.col("view").isin(*ALL_VIEWS)))
-    cond = F.lit(True)
-    for v in chosen:
-        cond = cond & F.col(f"has_{v}")
-    return labelled.join(flags.filter(cond), "entity_id")
+    return labelled.join(_with_views(entities, views), "entity_id")
+
+
+def unlabelled_entities(labelled: DataFrame, entities: DataFrame, views=ALL_VIEWS) -> DataFrame:
+    """Entities present in every selected view, with view flags, that have no label."""
+    return _with_views(entities, views).join(labelled, "entity_id", "left_anti")
+
+
+def _with_views(entities: DataFrame, views) -> DataFrame:
+    every = reduce(lambda a, b: a & b, [F.col(f"has_{v}") for v in check_views(views)])
+    return view_flags(entities.filter(F.col("view").isin(*ALL_VIEWS))).filter(every)
 
 
 def common_subset(labelled: DataFrame, entities: DataFrame) -> DataFrame:

@@ -225,3 +225,42 @@ def error_pairs(flags: DataFrame, labels: list[tuple[int, str]]) -> DataFrame:
     return grid.join(counts, ["_a", "_b"], "left").join(totals, "_a", "left").select(
         "label", "other_label", n_errors.alias("n_errors"), n_both.alias("n_both"),
         F.try_divide(n_both.cast("double"), n_errors).alias("share"))
+
+
+def predicted_labels(scores: DataFrame, labels: list[tuple[int, str]]) -> DataFrame:
+    """``entity_id, labels, scores``: each entity's scores in vocabulary order and
+    the names of the labels that more than half of the views vote for."""
+    order = F.create_map(*[x for place, (i, _) in enumerate(labels) for x in (F.lit(i).cast("bigint"), F.lit(place))])
+    names = F.array(*[F.lit(name) for _, name in labels])
+    cells = F.array_sort(F.collect_list(F.struct(F.element_at(order, F.col("label_idx")).alias("place"), "score")))
+    return scores.groupBy("entity_id").agg(cells.alias("_cells")).select(
+        "entity_id",
+        F.transform(F.filter("_cells", lambda c: c["score"] > 0.5), lambda c: F.element_at(names, c["place"] + 1)).alias("labels"),
+        F.col("_cells.score").alias("scores"),
+    )
+
+
+def vote_tradeoff(scores: DataFrame, labels: list[tuple[int, str]], n_views: int) -> DataFrame:
+    """``min_votes, label, tp, fp, fn, precision, recall, f1`` when at least
+    ``min_votes`` of the views must vote for a label, for every such number.
+
+    Entities are counted once by label, truth and number of votes; all
+    thresholds are sums over that small table.  ``Total`` adds up the labels.
+    """
+    votes = F.round(F.col("score") * n_views).cast("int")
+    counted = scores.groupBy("label_idx", "expected", votes.alias("_votes")).agg(F.count(F.lit(1)).alias("_n"))
+    rows = [(int(i), name) for i, name in labels]
+    grid = scores.sparkSession.createDataFrame(rows, "label_idx bigint, name string")
+    predicted = F.col("_votes") >= F.col("min_votes")
+    has = F.col("expected") == 1
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("_n"))), F.lit(0)).cast("bigint")
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return (
+        grid.join(counted, "label_idx", "left")
+        .select("*", F.explode(F.sequence(F.lit(1), F.lit(n_views))).alias("min_votes"))
+        .select("*", F.explode(F.array("name", F.lit("Total"))).alias("label"))
+        .groupBy("min_votes", "label")
+        .agg(total(has & predicted).alias("tp"), total(~has & predicted).alias("fp"), total(has & ~predicted).alias("fn"))
+        .select("min_votes", "label", "tp", "fp", "fn", safe_rate(tp, tp + fp).alias("precision"),
+                safe_rate(tp, tp + fn).alias("recall"), safe_rate(2 * tp, 2 * tp + fp + fn).alias("f1"))
+    )

@@ -13,9 +13,8 @@ step ``t`` of a long run equals a run of length ``t``.
 Layout.  The weights of all labels of one view share a row per bucket:
 ``view, bucket, w_0 .. w_(L-1)``.  One training step is one Spark job:
 
-1. the cached training features (partitioned by entity) are joined to the
-   previous weights on ``(view, bucket)`` - a broadcast join when the weight
-   table's exact size is under ``broadcast_bytes``, a shuffle join otherwise;
+1. the training features (kept partitioned by entity) are joined to the
+   previous weights on ``(view, bucket)`` by a broadcast;
 2. a sum over ``(view, entity_id)``, joined back to the rows, gives each its
    entity's margins for all labels (no shuffle: the rows are already
    partitioned by entity);
@@ -23,6 +22,11 @@ Layout.  The weights of all labels of one view share a row per bucket:
    ``(view, bucket)`` with map-side partial aggregation, and the update is
    applied in the same aggregation.
 
+Blocks.  Models are independent, so weights too large for one broadcast are
+trained and scored in blocks of views and labels, each in a step of its own.
+The hashing dimension bounds the smallest block (one view, one label) at 64 MB,
+and the training rows are never shuffled, whatever the size of the data.
+
 Every step ends in a reliable checkpoint (``spark.checkpoint.dir``): the
 plan of step ``t`` does not contain step ``t - 1``, and a lost executor costs
 at most one step.
@@ -31,32 +35,59 @@ at most one step.
 from __future__ import annotations
 
 import logging
-import math
 import time
+from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polylabel.operators.common import ensure_checkpoint_dir
+from polylabel.operators.common import fixed_plan_session, in_session, reliable_checkpoint, union_all
 
 log = logging.getLogger(__name__)
 
 DEFAULT_REG = 0.01
 DEFAULT_BROADCAST_BYTES = 256 << 20
+ROW_BYTES = 56  # of a broadcast row without its weights
 
 
 def _wcol(i: int) -> str:
     return f"w_{i}"
 
 
-def _ysign(label_id: int):
-    return F.when(F.array_contains("labels", F.lit(label_id).cast("bigint")), 1.0).otherwise(-1.0)
+class Block(NamedTuple):
+    """Weights handled together: one view's (every view's if None) and the labels at these positions."""
+
+    view: str | None
+    labels: range
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        return rows if self.view is None else rows.filter(F.col("view") == self.view)
+
+
+def weight_blocks(weights: DataFrame, labels: int, broadcast_bytes: int) -> list[Block]:
+    """Cut weights into blocks that fit ``broadcast_bytes``; one block if all fit together."""
+    rows = {r["view"]: r["count"] for r in weights.groupBy("view").count().collect()}  # one row per view
+    if sum(rows.values()) * (ROW_BYTES + 8 * labels) <= broadcast_bytes:
+        return [Block(None, range(labels))]
+    blocks = []
+    for view, count in sorted(rows.items()):
+        width = max(1, (broadcast_bytes // count - ROW_BYTES) // 8)
+        blocks += [Block(view, range(first, min(first + width, labels))) for first in range(0, labels, width)]
+    return blocks
+
+
+def _join_blocks(parts: list[tuple[Block, DataFrame]], keys: list[str]) -> DataFrame:
+    """Put the labels of blocks side by side and their views below each other."""
+    views: dict[str | None, list[DataFrame]] = {}
+    for block, part in parts:
+        views.setdefault(block.view, []).append(part)
+    return union_all([reduce(lambda a, b: a.join(b, keys), found) for found in views.values()])
 
 
-def prepare_training_features(features: DataFrame, train: DataFrame) -> DataFrame:
-    """Training rows ``view, entity_id, bucket, value, labels, _n``, partitioned
-    by entity and sorted by ``(view, entity_id)`` so the per-step margin window
-    needs neither a shuffle nor a sort.
+def join_examples(features: DataFrame, train: DataFrame) -> DataFrame:
+    """Training rows ``view, entity_id, bucket, value, labels, _n``.
 
     ``_n`` is the number of training examples of the row's model key (every
     example counts, with or without features).  With one example set for
@@ -65,12 +96,10 @@ def prepare_training_features(features: DataFrame, train: DataFrame) -> DataFram
     """
     if "view" in train.columns:
         counts = train.groupBy("view").agg(F.count(F.lit(1)).alias("_n"))
-        fx = features.join(train.select("view", "entity_id", "labels"), ["view", "entity_id"]).join(
+        return features.join(train.select("view", "entity_id", "labels"), ["view", "entity_id"]).join(
             F.broadcast(counts), "view")
-    else:
-        n = train.count()
-        fx = features.join(train.select("entity_id", "labels"), "entity_id").withColumn("_n", F.lit(n).cast("bigint"))
-    return fx.repartition("view", "entity_id").sortWithinPartitions("view", "entity_id")
+    n = train.count()
+    return features.join(train.select("entity_id", "labels"), "entity_id").withColumn("_n", F.lit(n).cast("bigint"))
 
 
 def _step(
@@ -78,9 +107,8 @@ def _step(
     prev: DataFrame | None,
     label_ids: list[int],
     reg: float,
-    broadcast_prev: bool,
 ) -> DataFrame:
-    """One step of every model.
+    """One step of the models of ``label_ids``.
 
     ``prev`` (the previous weights) carries ``_t``, its step number, so the
     step size comes from the data and the generated code is the same in
@@ -98,8 +126,7 @@ def _step(
     if prev is None:
         rows = fx.selectExpr("view", "bucket", "value", "labels", "_n", *[f"0.0D AS m_{i}" for i in range(L)])
     else:
-        side = prev.select("view", "bucket", *[_wcol(i) for i in range(L)])
-        side = F.broadcast(side) if broadcast_prev else side
+        side = F.broadcast(prev.select("view", "bucket", *[_wcol(i) for i in range(L)]))
         margins = fx.join(side, ["view", "bucket"]).groupBy("view", "entity_id").agg(
             *[F.expr(f"sum(value * {_wcol(i)}) AS m_{i}") for i in range(L)]
         )
@@ -129,16 +156,16 @@ def _step(
     )
 
 
-def train_linear_svms(
+def training_steps(
     features: DataFrame,
     train: DataFrame,
     label_ids: list[int],
-    iterations: int,
+    snapshots: list[int],
     reg: float = DEFAULT_REG,
-    snapshots: list[int] | None = None,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-) -> DataFrame:
-    """Train one model per ``(view, label)``.
+) -> Iterator[tuple[int, DataFrame]]:
+    """Train one model per ``(view, label)`` and yield ``iterations, weights`` at
+    every iteration count in ``snapshots``, in ascending order, as it is reached.
 
     ``features``: ``view, entity_id, bucket, value`` (any entities; only those
     in ``train`` are used).  ``view`` is the model key: one model per label
@@ -149,55 +176,54 @@ def train_linear_svms(
     entity has; every example counts in its key's ``n``, with or without
     features.
 
-    Returns wide weights ``iterations, view, bucket, _size, w_0 .. w_(L-1)``
-    (``w_i`` belongs to ``label_ids[i]``, ``_size`` is the bucket's summed
-    absolute feature value over ``n``) for each iteration count in ``snapshots``
-    (default: just ``iterations``).  Zero iterations give no rows: every
-    weight is 0.
+    Weights are wide: ``view, bucket, _size, w_0 .. w_(L-1)`` (``w_i`` belongs
+    to ``label_ids[i]``, ``_size`` is the bucket's summed absolute feature value
+    over ``n``).  Zero iterations give no rows: every weight is 0.
     """
-    if iterations < 0:
+    keep = sorted(set(snapshots))
+    if keep and keep[0] < 0:
         raise ValueError("iterations must be >= 0")
-    keep = sorted(set(snapshots if snapshots is not None else [iterations]))
-    if any(k < 0 or k > iterations for k in keep):
-        raise ValueError("snapshots must lie in [0, iterations]")
-    spark = features.sparkSession
     L = len(label_ids)
-    empty = spark.createDataFrame(
-        [], "iterations int, view string, bucket int, _size double, " + ", ".join(f"{_wcol(i)} double" for i in range(L))
-    )
-    kept: list[DataFrame] = [empty]
-    if iterations == 0 or not keep or max(keep) == 0:
-        return empty
-    ensure_checkpoint_dir(spark)
-    # The step has a fixed shape; adaptive re-planning only adds jobs to it,
-    # and coalescing would hide the training rows' partitioning.
-    aqe = spark.conf.get("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    prev: DataFrame | None = None
-    broadcast_prev = False
-    last = max(keep)
-    try:
-        # A reliable checkpoint keeps the (view, entity) hash partitioning and
-        # sort, so the per-entity margin window needs no exchange in any step;
-        # a lost executor re-reads these rows instead of re-parsing inputs.
-        fx = prepare_training_features(features, train).checkpoint(eager=True)
-        for t in range(1, last + 1):
-            started = time.time()
-            cur = _step(fx, prev, label_ids, reg, broadcast_prev).checkpoint(eager=True)
-            if t == 1:
-                rows = cur.count()
-                broadcast_prev = rows * (8 * L + 56) <= broadcast_bytes
-                log.info("weights: %d rows, broadcast=%s", rows, broadcast_prev)
-            log.info("step %d took %.2fs", t, time.time() - started)
-            if t in keep:
-                kept.append(cur.select(F.lit(t).alias("iterations"), *[c for c in cur.columns if c not in ("_t", "_n")]))
-            prev = cur
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", aqe)
-    out = kept[0]
-    for k in kept[1:]:
-        out = out.unionByName(k)
-    return out
+    wide = ["view", "bucket", "_size", *map(_wcol, range(L))]
+    if 0 in keep:
+        yield 0, features.sparkSession.createDataFrame(
+            [], "view string, bucket int, _size double, " + ", ".join(f"{_wcol(i)} double" for i in range(L)))
+    if not keep or keep[-1] == 0:
+        return
+    # The checkpoint keeps the (view, entity) hash partitioning and sort, so no
+    # step exchanges these rows; a lost executor re-reads instead of re-parsing.
+    spark = features.sparkSession
+    own = fixed_plan_session(spark)
+    rows = reliable_checkpoint(join_examples(features, train))
+    fx = reliable_checkpoint(in_session(rows, own).repartition("view", "entity_id").sortWithinPartitions("view", "entity_id"))
+    first = reliable_checkpoint(_step(fx, None, label_ids, reg))
+    blocks = weight_blocks(first, L, broadcast_bytes)
+    log.info("weights in %d blocks", len(blocks))
+    current = [block.of(first).select("view", "bucket", "_t", "_n", "_size", *[
+        F.col(_wcol(i)).alias(_wcol(k)) for k, i in enumerate(block.labels)]) for block in blocks]
+    for t in range(1, keep[-1] + 1):
+        started = time.time()
+        if t > 1:
+            current = [reliable_checkpoint(_step(block.of(fx), prev, [label_ids[i] for i in block.labels], reg))
+                       for block, prev in zip(blocks, current)]
+        log.info("step %d took %.2fs", t, time.time() - started)
+        if t in keep:
+            named = [part.select("view", "bucket", *(["_size"] if block.labels.start == 0 else []), *[
+                F.col(_wcol(k)).alias(_wcol(i)) for k, i in enumerate(block.labels)]) for block, part in zip(blocks, current)]
+            yield t, in_session(_join_blocks(list(zip(blocks, named)), ["view", "bucket"]).select(*wide), spark)
+
+
+def train_linear_svms(
+    features: DataFrame,
+    train: DataFrame,
+    label_ids: list[int],
+    iterations: int,
+    reg: float = DEFAULT_REG,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """The weights after ``iterations`` steps; parameters and columns as in ``training_steps``."""
+    ((_, weights),) = training_steps(features, train, label_ids, [iterations], reg, broadcast_bytes)
+    return weights
 
 
 # A weight below this part of what its bucket's features could add up to is the
@@ -206,15 +232,13 @@ RESIDUE = 1e-12
 
 
 def long_weights(wide: DataFrame, label_ids: list[int], keep_zero: bool = False) -> DataFrame:
-    """Unpivot wide weights to ``[iterations,] view, label_idx, bucket, weight``;
-    without ``keep_zero`` only weights that are not 0 or mere rounding residue."""
-    ids = [c for c in ("iterations",) if c in wide.columns]
+    """Unpivot wide weights to ``view, label_idx, bucket, weight``; without
+    ``keep_zero`` only weights that are not 0 or mere rounding residue."""
     cells = F.explode(
         F.array(*[F.struct(F.lit(lid).cast("bigint").alias("label_idx"), F.col(_wcol(i)).alias("weight"))
                   for i, lid in enumerate(label_ids)])
     )
-    out = wide.select(*ids, "view", "bucket", "_size", cells.alias("c")).select(
-        *ids, "view", "c.label_idx", "bucket", "c.weight", "_size")
+    out = wide.select("view", "bucket", "_size", cells.alias("c")).select("view", "c.label_idx", "bucket", "c.weight", "_size")
     return (out if keep_zero else out.filter(F.abs("weight") > RESIDUE * F.col("_size"))).drop("_size")
 
 
@@ -223,20 +247,17 @@ def margins(
     weights: DataFrame,
     label_ids: list[int],
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-    weight_rows: int | None = None,
 ) -> DataFrame:
-    """``[iterations,] view, entity_id, m_0 .. m_(L-1)``: dot products of each
-    entity's features with every model of its view.
+    """``view, entity_id, m_0 .. m_(L-1)``: dot products of each entity's
+    features with every model of its view.
 
     Buckets without a weight add 0; entities without features get no row
     (callers start from the entity grid and fill 0).  The weights are
-    broadcast only when ``weight_rows`` (if given) shows they fit.
+    broadcast in blocks that fit ``broadcast_bytes``.
     """
-    L = len(label_ids)
-    by = [c for c in ("iterations",) if c in weights.columns]
-    use_broadcast = weight_rows is not None and weight_rows * (8 * L + 48) <= broadcast_bytes
-    side = F.broadcast(weights) if use_broadcast else weights
-    j = features.join(side, ["view", "bucket"])
-    return j.groupBy(*by, "view", "entity_id").agg(
-        *[F.sum(F.col("value") * F.col(_wcol(i))).alias(f"m_{i}") for i in range(L)]
-    )
+    parts = []
+    for block in weight_blocks(weights, len(label_ids), broadcast_bytes):
+        side = F.broadcast(block.of(weights).select("view", "bucket", *[_wcol(i) for i in block.labels]))
+        parts.append((block, block.of(features).join(side, ["view", "bucket"]).groupBy("view", "entity_id").agg(
+            *[F.sum(F.col("value") * F.col(_wcol(i))).alias(f"m_{i}") for i in block.labels])))
+    return _join_blocks(parts, ["view", "entity_id"])

@@ -55,6 +55,11 @@ def learning_curve(spark: SparkSession, directory: str) -> DataFrame:
     return archive.learning_curve(_archive(spark, directory))
 
 
+def sweep_setbacks(spark: SparkSession, directory: str) -> DataFrame:
+    """Where more training iterations gave an archived experiment more errors on a label."""
+    return archive.setbacks(collect_run_results(spark, directory))
+
+
 def best_run_per_experiment(spark: SparkSession, directory: str) -> DataFrame:
     """Each experiment's best exact-match run and its total wrong rate."""
     a = _archive(spark, directory)

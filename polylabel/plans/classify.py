@@ -8,7 +8,8 @@ the metric and report functions consume.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,7 @@ class GenreData:
     ``plot_lines``, ``keyword_lines``, ``genre_lines``: line tables with string
     lines; ``cast_lines``: a line table whose lines are ISO-8859-1 bytes (or
     already decoded strings).  ``vocabulary``: ``label_idx, label``.
-    ``sample_rate``/``sample_seed`` thin the plot records, keyword pairs and
-    cast pairs after parsing, so that every one left is whole; labels are never
-    sampled.  ``runs`` holds the trained runs that jobs share.
+    ``runs`` holds the trained runs that jobs share.
     """
 
     spark: SparkSession
@@ -43,12 +42,10 @@ class GenreData:
     keyword_lines: DataFrame
     genre_lines: DataFrame
     vocabulary: DataFrame
-    sample_rate: float = 1.0
-    sample_seed: int = DEFAULT_SAMPLE_SEED
     num_buckets: int = DEFAULT_NUM_BUCKETS
     block_lines: int = parsers.DEFAULT_BLOCK_LINES
     runs: dict = field(default_factory=dict)
-    _persisted: list = field(default_factory=list)
+    samples: dict = field(default_factory=dict)
 
     @classmethod
     def from_directory(cls, spark: SparkSession, directory: str, **kw) -> "GenreData":
@@ -64,6 +61,24 @@ class GenreData:
             **kw,
         )
 
+    def thinned(self, rate: float, seed: int = DEFAULT_SAMPLE_SEED) -> "GenreData":
+        """The same inputs with a share of the plot records, keyword pairs and cast pairs.
+
+        Rows are drawn after parsing, so every one left is whole, and a higher
+        rate keeps all that a lower one keeps.  Labels are never sampled.
+        """
+        part = replace(self, runs={}, samples={})
+        part.genre_pairs = self.genre_pairs
+        for name in ("plot_records", "keyword_pairs", "cast_pairs"):
+            setattr(part, name, dumps.sample_lines(getattr(self, name), rate, seed))
+        return part
+
+    def sample(self, rate: float) -> "GenreData":
+        """``thinned`` at ``rate``, shared by the jobs that ask for the same rate."""
+        if rate not in self.samples:
+            self.samples[rate] = self.thinned(rate)
+        return self.samples[rate]
+
     # -- labels ---------------------------------------------------------
     @cached_property
     def labels(self) -> list[tuple[int, str]]:
@@ -96,12 +111,9 @@ class GenreData:
         return dumps.strip_header(self.genre_lines.select(*dumps.LINE_COLUMNS), dumps.GENRE_MARKER)
 
     # -- parsed ---------------------------------------------------------
-    def _sampled(self, parsed: DataFrame) -> DataFrame:
-        return dumps.sample_lines(parsed, self.sample_rate, self.sample_seed)
-
     @cached_property
     def plot_records(self) -> DataFrame:
-        return self.persist(self._sampled(parsers.assemble_plot_records(self.plot_data, self.block_lines)))
+        return self.persist(parsers.assemble_plot_records(self.plot_data, self.block_lines))
 
     @cached_property
     def plot_lines_normalised(self) -> DataFrame:
@@ -115,16 +127,21 @@ class GenreData:
 
     @cached_property
     def cast_pairs(self) -> DataFrame:
-        return self.persist(self._sampled(parsers.flatten_cast_list(self.cast_data, self.block_lines)))
+        return self.persist(parsers.flatten_cast_list(self.cast_data, self.block_lines))
 
     @cached_property
     def keyword_pairs(self) -> DataFrame:
-        return self.persist(self._sampled(parsers.parse_pairs(self.keyword_data, "tag")))
+        return self.persist(parsers.parse_pairs(self.keyword_data, "tag"))
 
     @cached_property
     def genre_pairs(self) -> DataFrame:
         return self.persist(parsers.parse_pairs(self.genre_data, "label"))
 
+    def listing_lines(self) -> DataFrame:
+        """``file, line_no, line`` of the normalised plot, keyword and cast listings."""
+        return union_all([self.plot_lines_normalised, parsers.render_pair_lines(self.keyword_pairs, "tag"),
+                          parsers.render_cast_lines(self.cast_pairs)])
+
     @cached_property
     def bad_lines(self) -> DataFrame:
         return union_all([
@@ -214,26 +231,63 @@ class GenreData:
         term counts, example splits) as a reliable checkpoint: later jobs
         read it through a short plan, and a lost executor costs a re-read,
         not a re-parse."""
-        df = reliable_checkpoint(df)
-        self._persisted.append(df)
-        return df
+        return reliable_checkpoint(df)
 
     def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+        """Forget trained runs and samples; their tables stay in the checkpoint
+        folder until the cluster's own retention removes them."""
         self.runs.clear()
+        self.samples.clear()
+
+
+class ListingData(GenreData):
+    """The same inputs, given as the normalised listings that the preparation jobs write.
+
+    Listings have no header or footer.  Their plot lines are ``title:::text``,
+    keyword and genre lines ``title<TAB>value`` and cast lines ``person<TAB>title``.
+    """
+
+    @classmethod
+    def from_listings(cls, spark: SparkSession, plots: str, cast: str, keywords: str, genres: str,
+                      vocabulary: DataFrame, **kw) -> "ListingData":
+        """Read the listings from text folders."""
+        return cls(spark, *[dumps.read_text_lines(spark, path) for path in (plots, cast, keywords, genres)], vocabulary, **kw)
+
+    @cached_property
+    def plot_records(self) -> DataFrame:
+        return self.persist(parsers.parse_plot_text_lines(self.plot_lines))
+
+    @cached_property
+    def cast_pairs(self) -> DataFrame:
+        return self.persist(parsers.parse_pairs(self.cast_lines, "tag", key_field=1))
+
+    @cached_property
+    def keyword_pairs(self) -> DataFrame:
+        return self.persist(parsers.parse_pairs(self.keyword_lines, "tag"))
+
+    @cached_property
+    def genre_pairs(self) -> DataFrame:
+        return self.persist(parsers.parse_pairs(self.genre_lines, "label"))
+
+    @cached_property
+    def bad_lines(self) -> DataFrame:
+        pairs = {"cast": self.cast_lines, "keywords": self.keyword_lines, "genres": self.genre_lines}
+        return union_all([bad.select(F.lit(dump).alias("dump"), *dumps.LINE_COLUMNS) for dump, bad in [
+            ("plot", parsers.bad_plot_lines(self.plot_lines)),
+            *[(dump, parsers.bad_pair_lines(lines)) for dump, lines in pairs.items()]]])
 
 
 @dataclass
 class Spec:
     """One experiment of a training run: a name, its views (and their feature
-    encodings) and its labelled examples ``entity_id, labels``."""
+    encodings) and its labelled examples ``entity_id, labels``.  Features come
+    from ``data``, or from the run's inputs if that is None."""
 
     name: str
     views: list[str]
     examples: DataFrame
     encodings: dict[str, str] | None = None
+    data: GenreData | None = None
 
     def model_key(self, view: str) -> str:
         return f"{self.name}|{view}"
@@ -243,16 +297,15 @@ class Spec:
 class Run:
     """Output of one training and scoring run over one or more specs.
 
-    ``votes`` and ``scores`` carry the keys in ``by``: ``iterations`` when
-    checkpoints were requested, ``run`` (the spec name) when there are
-    several specs.
+    ``votes`` and ``scores`` carry the keys in ``by``: ``run`` (the spec name)
+    when there are several specs.
     """
 
     labels: list[tuple[int, str]]
     split: DataFrame          # run, entity_id, labels, split
-    weights: DataFrame        # iterations, view (model key), bucket, w_* (wide)
-    votes: DataFrame          # [by,] entity_id, view, label_idx, margin, vote
-    scores: DataFrame         # [by,] entity_id, label_idx, expected, score
+    weights: DataFrame        # view (model key), bucket, w_* (wide)
+    votes: DataFrame          # [run,] entity_id, view, label_idx, margin, vote
+    scores: DataFrame         # [run,] entity_id, label_idx, expected, score
     by: list[str]
     groups: DataFrame | None = None
 
@@ -263,76 +316,129 @@ class Run:
         return evaluate.summarize(self.flags(scoring), self.labels, self.groups, self.by, legacy_right, with_position)
 
 
+@dataclass
+class Experiment:
+    """Examples and features of one or more specs, ready to train on and to score."""
+
+    data: GenreData
+    specs: list[Spec]
+    split: DataFrame          # run, entity_id, labels, split
+    models: DataFrame         # run, entity_id, labels, split, view (model key)
+    features: DataFrame       # view (model key), entity_id, bucket, value
+
+    @classmethod
+    def prepare(cls, data: GenreData, specs: list[Spec], fraction: float = DEFAULT_FRACTION,
+                seed: int = DEFAULT_SPLIT_SEED) -> "Experiment":
+        """Split every spec's examples and collect the features of its views."""
+        dataset.check_fraction(fraction)
+        split = union_all([
+            data.split(s.examples.select("entity_id", "labels"), fraction, seed).select(
+                F.lit(s.name).alias("run"), "entity_id", "labels", "split")
+            for s in specs
+        ])
+        return cls.of_split(data, specs, split)
+
+    @classmethod
+    def of_split(cls, data: GenreData, specs: list[Spec], split: DataFrame) -> "Experiment":
+        """Use examples that are split already (``run, entity_id, labels, split``)."""
+        names = [s.name for s in specs]
+        if len(set(names)) != len(names) or not specs:
+            raise ValueError("spec names must be unique and non-empty")
+        split = data.persist(split)
+        models = union_all([
+            split.filter(F.col("run") == s.name).select(
+                "*", F.explode(F.array(*[F.lit(s.model_key(v)) for v in s.views])).alias("view"))
+            for s in specs
+        ])
+        feats = union_all([
+            (s.data or data).view_features(v, (s.encodings or {}).get(v)).select(
+                F.lit(s.model_key(v)).alias("view"), "entity_id", "bucket", "value")
+            for s in specs for v in s.views
+        ])
+        # Only example entities are trained or scored: keep their features once.
+        feats = data.persist(feats.join(models.select("view", "entity_id"), ["view", "entity_id"], "left_semi"))
+        return cls(data, specs, split, models, feats)
+
+    def train(self, snapshots: list[int], reg: float = svm.DEFAULT_REG) -> Iterator[tuple[int, DataFrame]]:
+        """One model per (spec, view, label), all in a single loop: ``iterations, weights`` at each snapshot."""
+        train = self.models.filter(F.col("split") == "train").select("view", "entity_id", "labels")
+        return svm.training_steps(self.features, train, self.data.label_ids, snapshots, reg)
+
+    def votes(self, weights: DataFrame) -> DataFrame:
+        """``run, entity_id, view (model key), label_idx, margin, vote`` of every test entity."""
+        test = self.models.filter(F.col("split") == "test").select("run", "entity_id", "view")
+        feats = self.features.join(test.select("view", "entity_id"), ["view", "entity_id"], "left_semi")
+        return evaluate.vote_grid_for(test, svm.margins(feats, weights, self.data.label_ids), self.data.label_ids)
+
+    def scores(self, votes: DataFrame) -> DataFrame:
+        """``run, entity_id, label_idx, expected, score`` of every test entity."""
+        labels = self.split.filter(F.col("split") == "test").select("run", "entity_id", "labels")
+        return evaluate.average_votes(votes, labels, by=["run"])
+
+
 def train_and_score(
     data: GenreData,
     specs: list[Spec],
     iterations: int = DEFAULT_ITERATIONS,
     fraction: float = DEFAULT_FRACTION,
     seed: int = DEFAULT_SPLIT_SEED,
-    checkpoints: list[int] | None = None,
     reg: float = svm.DEFAULT_REG,
 ) -> Run:
     """Split every spec's examples, train one model per (spec, view, label) in
-    a single loop, and score each spec's test entities by its views' votes.
-
-    With ``checkpoints`` the weights are kept at each of those iteration
-    counts (training once, up to the largest) and outputs carry
-    ``iterations``.
-    """
-    dataset.check_fraction(fraction)
-    if iterations < 0:
-        raise ValueError("iterations must be >= 0")
-    names = [s.name for s in specs]
-    if len(set(names)) != len(names) or not specs:
-        raise ValueError("spec names must be unique and non-empty")
-    keep = sorted(set(checkpoints)) if checkpoints is not None else [iterations]
-    top = max(keep)
-    spark = data.spark
-    split = data.persist(union_all([
-        data.split(s.examples.select("entity_id", "labels"), fraction, seed).select(
-            F.lit(s.name).alias("run"), "entity_id", "labels", "split")
-        for s in specs
-    ]))
-    per_model = union_all([
-        split.filter(F.col("run") == s.name).select(
-            "run", "entity_id", "labels", "split",
-            F.explode(F.array(*[F.lit(s.model_key(v)) for v in s.views])).alias("view"))
-        for s in specs
-    ])
-    feats = union_all([
-        data.view_features(v, (s.encodings or {}).get(v)).select(
-            F.lit(s.model_key(v)).alias("view"), "entity_id", "bucket", "value")
-        for s in specs for v in s.views
-    ])
-    # Only example entities are trained or scored: keep their features once.
-    feats = data.persist(feats.join(per_model.select("view", "entity_id"), ["view", "entity_id"], "left_semi"))
-    train = per_model.filter(F.col("split") == "train").select("view", "entity_id", "labels")
-    wide = svm.train_linear_svms(feats, train, data.label_ids, top, reg, keep)
-    weight_rows = wide.count()
-    test_models = per_model.filter(F.col("split") == "test")
-    test_feats = feats.join(test_models.select("view", "entity_id"), ["view", "entity_id"], "left_semi")
-    m = svm.margins(test_feats, wide, data.label_ids, weight_rows=weight_rows)
-    grid = test_models.select(
-        "run", "entity_id", "view", F.explode(F.array(*[F.lit(k) for k in keep])).alias("iterations"))
+    a single loop, and score each spec's test entities by its views' votes."""
+    work = Experiment.prepare(data, specs, fraction, seed)
+    ((_, weights),) = work.train([iterations], reg)
     # Votes and scores feed many reports; reliable checkpoints give every
     # later query a short plan and survive the loss of an executor.
-    votes = reliable_checkpoint(evaluate.vote_grid_for(grid, m, data.label_ids))
-    test_labels = split.filter(F.col("split") == "test").select("run", "entity_id", "labels")
-    scores = reliable_checkpoint(evaluate.average_votes(votes, test_labels, by=["iterations", "run"]))
-    by = ["iterations", "run"]
-    groups = spark.createDataFrame([(k, s.name) for k in keep for s in specs], "iterations int, run string")
-    drop = []
-    if checkpoints is None:
-        drop.append("iterations")
-    if len(specs) == 1:
-        drop.append("run")
-    if drop:
-        votes = votes.drop(*drop)
-        scores = scores.drop(*drop)
-        by = [b for b in by if b not in drop]
-        groups = groups.drop(*drop).distinct() if by else None
+    votes = reliable_checkpoint(work.votes(weights))
+    scores = reliable_checkpoint(work.scores(votes))
     votes = votes.withColumn("view", F.substring_index("view", "|", -1))
-    return Run(data.labels, split, wide, votes, scores, by, groups)
+    if len(specs) == 1:
+        return Run(data.labels, work.split, weights, votes.drop("run"), scores.drop("run"), [])
+    groups = data.spark.createDataFrame([(s.name,) for s in specs], "run string")
+    return Run(data.labels, work.split, weights, votes, scores, ["run"], groups)
+
+
+def sweep_iterations(data: GenreData, spec: Spec, checkpoints: list[int], scoring: str = "majority",
+                     fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SPLIT_SEED) -> DataFrame:
+    """Error metrics (with positions) at every checkpoint of one training run, by ``iterations``.
+
+    Each checkpoint is scored when training reaches it, and only its error
+    counts are kept.
+    """
+    work = Experiment.prepare(data, [spec], fraction, seed)
+    found = []
+    for iterations, weights in work.train(checkpoints):
+        flags = evaluate.error_flags(work.scores(work.votes(weights)).drop("run"), scoring)
+        summary = evaluate.summarize(flags, data.labels, with_position=True)
+        found.append(reliable_checkpoint(summary.select(F.lit(iterations).alias("iterations"), "*")))
+    return union_all(found)
+
+
+def predict_unlabelled(data: GenreData, views=dataset.ALL_VIEWS, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """``entity_id, labels, scores``: labels for the titles that have none.
+
+    All labelled entities with the selected views are trained on, none is held
+    out, and every other entity with those views is scored.  ``scores`` has the
+    share of views voting for each label, in vocabulary order; ``labels`` names
+    those with more than half.
+    """
+    spec = default_spec(data, views)
+    unknown = dataset.unlabelled_entities(data.label_sets, data.entities, spec.views)
+    split = union_all([
+        spec.examples.select("entity_id", "labels", F.lit("train").alias("split")),
+        unknown.select("entity_id", F.array().cast("array<bigint>").alias("labels"), F.lit("test").alias("split")),
+    ]).select(F.lit(spec.name).alias("run"), "*")
+    work = Experiment.of_split(data, [spec], split)
+    ((_, weights),) = work.train([iterations])
+    return evaluate.predicted_labels(work.scores(work.votes(weights)), data.labels)
+
+
+def default_spec(data: GenreData, views=dataset.ALL_VIEWS, encodings: dict[str, str] | None = None,
+                 subset: DataFrame | None = None) -> Spec:
+    """Labelled entities having every selected view."""
+    chosen = dataset.check_views(views)
+    return Spec("main", chosen, data.examples(chosen, subset).select("entity_id", "labels"), encodings)
 
 
 def run_classification(
@@ -341,13 +447,10 @@ def run_classification(
     iterations: int = DEFAULT_ITERATIONS,
     fraction: float = DEFAULT_FRACTION,
     seed: int = DEFAULT_SPLIT_SEED,
-    checkpoints: list[int] | None = None,
     encodings: dict[str, str] | None = None,
     subset: DataFrame | None = None,
     reg: float = svm.DEFAULT_REG,
 ) -> Run:
     """The classification job for one view set: labelled entities having every
     selected view, split, trained and scored."""
-    chosen = dataset.check_views(views)
-    spec = Spec("main", chosen, data.examples(chosen, subset).select("entity_id", "labels"), encodings)
-    return train_and_score(data, [spec], iterations, fraction, seed, checkpoints, reg)
+    return train_and_score(data, [default_spec(data, views, encodings, subset)], iterations, fraction, seed, reg)

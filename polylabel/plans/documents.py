@@ -55,9 +55,8 @@ def classify_language(
         train = split.filter(F.col("split") == "train").select("entity_id", "labels")
         test = split.filter(F.col("split") == "test").select("entity_id", "labels")
         wide = svm.train_linear_svms(feats, train, label_ids, iterations)
-        rows = wide.count()
         test_feats = feats.join(test.select("entity_id"), "entity_id", "left_semi")
-        m = svm.margins(test_feats, wide.drop("iterations"), label_ids, weight_rows=rows)
+        m = svm.margins(test_feats, wide, label_ids)
         votes = evaluate.vote_grid(test, ["text"], m, label_ids)
         scores = reliable_checkpoint(evaluate.average_votes(votes, test))
         summary = evaluate.summarize(evaluate.error_flags(scores, scoring), labels)

@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polylabel.functions.expressions import undo_double_encoding
 from polylabel.operators import approx, dataset, features, labels as labelops
 from polylabel.operators.common import union_all
 from polylabel.plans.classify import GenreData
@@ -32,20 +33,20 @@ def _files_version(spark: SparkSession, directory: str) -> tuple:
 
 
 def genre_data(spark: SparkSession, directory: str, sample_rate: float = 1.0, **options) -> GenreData:
-    """The parsed inputs of ``directory`` for this session.
+    """The parsed inputs of ``directory`` for this session, or a sample of them.
 
     Parsed tables and trained runs are shared by later jobs on the same folder
     and options until its files change or ``release_inputs`` drops them.
     """
-    key = (spark.sparkContext.applicationId, directory.rstrip("/"), float(sample_rate), tuple(sorted(options.items())))
+    key = (spark.sparkContext.applicationId, directory.rstrip("/"), tuple(sorted(options.items())))
     version = _files_version(spark, directory)
     known, data = _DATA.get(key, (None, None))
     if known != version:
         if data is not None:
             data.release()
-        data = GenreData.from_directory(spark, directory, sample_rate=sample_rate, **options)
+        data = GenreData.from_directory(spark, directory, **options)
         _DATA[key] = version, data
-    return data
+    return data if sample_rate == 1 else data.sample(sample_rate)
 
 
 def release_inputs() -> None:
@@ -122,29 +123,46 @@ def parse_genre_pairs(spark: SparkSession, directory: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, directory: str, out_dir: str | None = None,
                          strict: bool = False) -> DataFrame:
-    """Data lines no parser can use: ``dump, file, line_no, line``.
+    """Data lines no parser can use: ``dump, file, line_no, line``; see ``set_aside``."""
+    return set_aside(genre_data(spark, directory), out_dir, strict)
 
-    They are written to ``out_dir`` (default: a fresh folder) as the Parquet
-    table ``lines``, with their number per dump in ``counts``; ``strict`` fails
-    the job when any line is bad.
+
+def set_aside(data: GenreData, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Write the lines no parser can use to ``out_dir`` (default: a fresh folder)
+    as the Parquet table ``lines``, with their number per dump in ``counts``;
+    ``strict`` fails the job when any line is bad.
     """
-    folder = sinks.output_dir(spark, out_dir, "bad-lines")
-    found = genre_data(spark, directory).bad_lines
+    folder = sinks.output_dir(data.spark, out_dir, "bad-lines")
+    found = data.bad_lines
     found.write.mode("overwrite").parquet(f"{folder}/lines")
-    bad = spark.read.schema(found.schema).parquet(f"{folder}/lines")
+    bad = data.spark.read.schema(found.schema).parquet(f"{folder}/lines")
     counts = {r["dump"]: r["count"] for r in bad.groupBy("dump").count().collect()}  # one row per dump
     log.info("unparseable data lines per dump: %s", counts)
-    spark.createDataFrame(list(counts.items()), "dump string, n bigint").write.mode("overwrite").parquet(f"{folder}/counts")
+    data.spark.createDataFrame(list(counts.items()), "dump string, n bigint").write.mode("overwrite").parquet(f"{folder}/counts")
     if strict and counts:
         raise ValueError(f"unparseable data lines per dump: {counts}")
     return bad
 
 
 def sample_view_lines(spark: SparkSession, directory: str, rate: float = 0.5, seed: int = 5) -> DataFrame:
-    """Repeatable sample of the data lines of the keyword, cast and plot dumps."""
+    """Repeatable sample of the normalised keyword, cast and plot listings:
+    ``file, line_no, line``, each plot record or pair kept or dropped whole."""
+    return dumps.sample_lines(genre_data(spark, directory).listing_lines(), rate, seed)
+
+
+def repair_title_encoding(spark: SparkSession, directory: str) -> DataFrame:
+    """``dump, entity_id, repaired_id, n_rows, known``: titles that a dump spells
+    in UTF-8 encoded twice, the right spelling, and whether any dump has that."""
     d = genre_data(spark, directory)
-    parts = [d.keyword_data, d.cast_data, d.plot_data]
-    return union_all([dumps.sample_lines(p, rate, seed) for p in parts]).select(*dumps.LINE_COLUMNS)
+    sources = {"plot": d.plot_records, "cast": d.cast_pairs, "keywords": d.keyword_pairs, "genres": d.genre_pairs}
+    titles = union_all([rows.select(F.lit(dump).alias("dump"), "entity_id") for dump, rows in sources.items()])
+    wrong = (titles.withColumn("repaired_id", undo_double_encoding(F.col("entity_id")))
+             .filter(F.col("repaired_id").isNotNull())
+             .groupBy("dump", "entity_id", "repaired_id").agg(F.count(F.lit(1)).alias("n_rows")))
+    found = (titles.select(F.col("entity_id").alias("repaired_id"))
+             .join(wrong.select("repaired_id"), "repaired_id", "left_semi").distinct())
+    return wrong.join(found.withColumn("_found", F.lit(True)), "repaired_id", "left").select(
+        "dump", "entity_id", "repaired_id", "n_rows", F.coalesce("_found", F.lit(False)).alias("known"))
 
 
 def restrict_labels(spark: SparkSession, directory: str, rate: float = 0.5, seed: int = 5) -> DataFrame:

@@ -9,6 +9,7 @@ as safe as reading a saved model.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,16 @@ from polylabel.plans.classify import (
     DEFAULT_FRACTION,
     DEFAULT_ITERATIONS,
     DEFAULT_SPLIT_SEED,
+    ListingData,
     Run,
     Spec,
+    default_spec,
+    predict_unlabelled,
     run_classification,
+    sweep_iterations,
     train_and_score,
 )
-from polylabel.plans.jobs import genre_data, quarantine_bad_lines
+from polylabel.plans.jobs import genre_data, quarantine_bad_lines, set_aside
 from polylabel.sources import sinks
 
 SUMMARY_COLUMNS = [
@@ -36,13 +41,13 @@ SUMMARY_COLUMNS = [
 
 def trained_run(spark: SparkSession, directory: str, views=dataset.ALL_VIEWS, iterations: int = DEFAULT_ITERATIONS,
                 fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SPLIT_SEED,
-                checkpoints: list[int] | None = None, sample_rate: float = 1.0) -> Run:
+                sample_rate: float = 1.0) -> Run:
     """The classification run for these parameters, trained once per session and state of the input files."""
     chosen = dataset.check_views(views)
     data = genre_data(spark, directory, sample_rate)
-    key = tuple(chosen), iterations, float(fraction), seed, tuple(checkpoints) if checkpoints is not None else None
+    key = tuple(chosen), iterations, float(fraction), seed
     if key not in data.runs:
-        data.runs[key] = run_classification(data, chosen, iterations, fraction, seed, checkpoints)
+        data.runs[key] = run_classification(data, chosen, iterations, fraction, seed)
     return data.runs[key]
 
 
@@ -71,7 +76,7 @@ def train_one_vs_rest(spark: SparkSession, directory: str, iterations: int = DEF
     model in the chosen views, kept as a Parquet table in ``out_dir`` (default: a
     fresh folder)."""
     run = trained_run(spark, directory, views, iterations)
-    w = svm.long_weights(run.weights.drop("iterations"), [i for i, _ in run.labels])
+    w = svm.long_weights(run.weights, [i for i, _ in run.labels])
     w = w.select(F.substring_index("view", "|", -1).alias("view"), "label_idx", "bucket", "weight")
     path = sinks.output_dir(spark, out_dir, "weights")
     w.write.mode("overwrite").parquet(path)
@@ -146,13 +151,25 @@ def top_terms_per_label(spark: SparkSession, directory: str, k: int = 20, iterat
     d = genre_data(spark, directory)
     run = trained_run(spark, directory, iterations=iterations)
     names = F.create_map(*[x for i, name in d.labels for x in (F.lit(i).cast("bigint"), F.lit(name))])
-    w = svm.long_weights(run.weights.drop("iterations"), d.label_ids).filter(F.col("view") == "main|plot")
+    w = svm.long_weights(run.weights, d.label_ids).filter(F.col("view") == "main|plot")
     w = w.select(F.element_at(names, F.col("label_idx")).alias("label"), "bucket", "weight")
     train_ids = run.split.filter(F.col("split") == "train").select("entity_id")
     tokens = features.record_tokens(d.plot_records.join(train_ids, "entity_id", "left_semi"))
     return features.top_terms(w, tokens, k, d.num_buckets)
 
 
+def error_tradeoff(spark: SparkSession, directory: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """Precision and recall per label when 1, 2 or all 3 views must agree on it."""
+    run = trained_run(spark, directory, iterations=iterations)
+    return evaluate.vote_tradeoff(run.scores, run.labels, len(dataset.ALL_VIEWS))
+
+
+def predict_missing_genres(spark: SparkSession, directory: str, views=dataset.ALL_VIEWS,
+                           iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """``entity_id, labels, scores``: genres for the titles that have none, learned from all that do."""
+    return predict_unlabelled(genre_data(spark, directory), views, iterations)
+
+
 # -- the whole job and its report ---------------------------------------------------------
 
 def classify_genres(spark: SparkSession, directory: str, scoring: str = "majority", views=dataset.ALL_VIEWS,
@@ -168,6 +185,15 @@ def classify_genres(spark: SparkSession, directory: str, scoring: str = "majorit
     return run.summary(scoring)
 
 
+def classify_listings(spark: SparkSession, plots: str, cast: str, keywords: str, genres: str, vocabulary: DataFrame,
+                      scoring: str = "majority", views=dataset.ALL_VIEWS, iterations: int = DEFAULT_ITERATIONS,
+                      fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SPLIT_SEED) -> DataFrame:
+    """``classify_genres`` started from prepared listings in four text folders instead of raw dumps."""
+    data = ListingData.from_listings(spark, plots, cast, keywords, genres, vocabulary)
+    set_aside(data)
+    return run_classification(data, views, iterations, fraction, seed).summary(scoring)
+
+
 def _report(run: Run, style: str, detailed: bool, scoring: str, noun: str) -> DataFrame:
     lines = report.summary_lines(run.summary(scoring, with_position=True), style, noun)
     details = report.detail_lines(evaluate.entity_diff(run.scores, run.labels)) if detailed else None
@@ -250,17 +276,35 @@ def iteration_sweep(spark: SparkSession, directory: str, checkpoints: list[int]
     (default: below a fresh folder).
     """
     points = sorted(set(checkpoints if checkpoints is not None else SWEEP_ITERATIONS))
-    run = trained_run(spark, directory, views, max(points), checkpoints=points)
-    summary = run.summary(scoring, with_position=True)
+    d = genre_data(spark, directory)
+    summary = sweep_iterations(d, default_spec(d, views), points, scoring)
     # One small report (26 lines) per checkpoint, each its own folder.
     folder = sinks.output_dir(spark, out_dir, "sweep")
     lines = reliable_checkpoint(report.summary_lines(summary, style, by=["iterations"]))
     for k in points:
         one = lines.filter(F.col("iterations") == k).select(F.lit("summary").alias("section"), "position", "line")
         report.write_report(one, f"{folder}/res{k}")
-    return summary.drop("position", "denominator", "n_test").select(
-        F.col("iterations").cast("int"), *[c for c in summary.columns if c not in (
-            "iterations", "position", "denominator", "n_test")])
+    return summary.drop("position", "denominator", "n_test")
+
+
+def sampling_sweep(spark: SparkSession, directory: str, rates: tuple[float, ...] = (0.25, 0.5, 1.0),
+                   views=dataset.ALL_VIEWS, scoring: str = "majority", iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """The whole job on samples of the views' rows, one row per ``sample_rate`` and label.
+
+    Samples are nested: a higher rate keeps all rows of a lower one.  Each has
+    its own features and examples; all are trained in one loop.
+    """
+    samples = {float(rate): genre_data(spark, directory, float(rate)) for rate in sorted(set(rates))}
+    specs = [replace(default_spec(part, views), name=str(rate), data=part) for rate, part in samples.items()]
+    run = train_and_score(genre_data(spark, directory), specs, iterations)
+    size = lambda side: F.count_if(F.col("split") == side).alias(f"n_{side}")
+    sizes = run.split.groupBy("run").agg(size("train"), size("test"))
+    summary = run.summary(scoring) if run.by else run.summary(scoring).withColumn("run", F.lit(specs[0].name))
+    sizes = spark.createDataFrame([(s.name,) for s in specs], "run string").join(sizes, "run", "left")
+    return summary.join(F.broadcast(sizes), "run").select(
+        F.col("run").cast("double").alias("sample_rate"), "label",
+        *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_train", "n_test")],
+        *SUMMARY_COLUMNS[1:], "n_exact", "exact_rate")
 
 
 VIEW_SETS = [

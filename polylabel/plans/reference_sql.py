@@ -198,10 +198,11 @@ SELECT 'plot', file, line_no, line FROM (
     FROM records
 ) WHERE len(list_filter(f[2:], lambda x: x <> '')) = 0"""
 
-SAMPLE_VIEW_LINES = _ALL + (
-    "SELECT file, line_no, line FROM data_lines WHERE dump IN ('keywords', 'cast', 'plot') AND "
-    + draw_sql(5, "file || ':' || CAST(line_no AS VARCHAR)") + " < 0.5"
-)
+SAMPLE_VIEW_LINES = _ALL + """SELECT file, line_no, line FROM (
+    SELECT file, line_no, entity_id || ':::' || text AS line FROM records
+    UNION ALL SELECT file, line_no, tag || chr(9) || entity_id FROM cast_pairs
+    UNION ALL SELECT file, line_no, entity_id || chr(9) || tag FROM keyword_pairs
+) WHERE """ + draw_sql(5, "file || ':' || CAST(line_no AS VARCHAR)") + " < 0.5"
 
 RESTRICT_LABELS = _ALL + """SELECT entity_id, label_idx, label FROM encoded WHERE entity_id IN (
     SELECT f[1] FROM (
@@ -409,6 +410,15 @@ FILTER_RUN_RESULTS = _RUNS + (
     "SELECT * FROM results WHERE label IN (SELECT label FROM label_vocab) AND label <> 'Total'"
 )
 
+SWEEP_SETBACKS = _RUNS + """
+SELECT experiment, label, iterations, previous_iterations, fp - previous_fp AS fp_change, fn - previous_fn AS fn_change,
+    fp + fn - previous_fp - previous_fn AS errors_change
+FROM (
+    SELECT *, lag(iterations) OVER runs AS previous_iterations, lag(fp) OVER runs AS previous_fp,
+        lag(fn) OVER runs AS previous_fn
+    FROM results WINDOW runs AS (PARTITION BY experiment, label ORDER BY iterations)
+) WHERE fp + fn > previous_fp + previous_fn"""
+
 LEARNING_CURVE = _RUNS + (
     "SELECT experiment, replace(regexp_extract(experiment, '^[^-]*-(.*)$', 1), '-', '+') AS view_set, "
     "iterations, n_exact, n, rate FROM exact"
@@ -466,7 +476,7 @@ def by_query() -> dict[str, str]:
         "distinct_entities_per_view", "view_coverage", "common_subset", "join_views", "train_test_split",
         "binary_targets", "zero_iteration_errors", "zero_iteration_details", "format_zero_iteration_report",
         "format_zero_iteration_csv", "stage_counts", "collect_run_results", "filter_run_results",
-        "learning_curve", "best_run_per_experiment", "missing_runs", "repair_run_rights", "audit_run_archive",
+        "learning_curve", "best_run_per_experiment", "missing_runs", "sweep_setbacks", "repair_run_rights", "audit_run_archive",
     ]
     out = {n: globals()[n.upper()] for n in names}
     out["classify_documents_language"] = CLASSIFY_DOCUMENTS_LANGUAGE

@@ -111,7 +111,8 @@ def sample_lines(lines: DataFrame, rate: float, seed: int = 5) -> DataFrame:
     return lines.filter(repeatable_draw(seed, key) < F.lit(float(rate)))
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str], recursive: bool = True) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: str | list[str], recursive: bool = True,
+                    encoding: str = "UTF-8") -> DataFrame:
     """Read text files (plain or gzip-compressed) into a line table
     ``file, line_no, line``.
 
@@ -122,16 +123,21 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], recursive: bool
     over the file gives the block's first line number.  Lines are split at
     '\n' only, so a '\r' inside a line stays.
 
+    The reader passes a line's bytes on as they are; with an ``encoding`` other
+    than UTF-8 (one where the byte 0x0A only ends lines, such as ISO-8859-1) they
+    are decoded before anything else sees the text.
+
     ``file`` is the path the line was read from.
     """
     from pyspark.sql import Window
 
+    line = F.col("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
     raw = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", str(recursive).lower())
         .text(paths)
         .select(
-            F.col("value").alias("line"),
+            line.alias("line"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("_block"),
         )
@@ -145,16 +151,27 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], recursive: bool
     )
 
 
-def write_gzip_lines(lines: DataFrame, path: str) -> None:
-    """Write a line table as gzip text, one folder ``file=<name>`` per source
-    file, lines in ``line_no`` order, each ending with a newline."""
+def write_line_files(lines: DataFrame, path: str, compression: str = "none") -> None:
+    """Write a line table as text, one folder ``file=<name>`` per source file,
+    lines in ``line_no`` order, each ending with a newline.  Binary lines are
+    written as their bytes."""
     (
         lines.repartition("file")
         .sortWithinPartitions("file", "line_no")
-        .select("file", "line")
+        .select("file", F.col("line").cast("string"))
         .write.mode("overwrite")
-        .option("compression", "gzip")
+        .option("compression", compression)
         .option("lineSep", "\n")
         .partitionBy("file")
         .text(path)
     )
+
+
+def source_file(path: Column) -> Column:
+    """The source file's name, given the path of a file that ``write_line_files`` wrote.
+
+    The writer escapes the name in the folder, and the path escapes that again;
+    a plus sign is itself, not a space.
+    """
+    unescape = lambda text: F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return unescape(unescape(F.regexp_extract(path, r"/file=([^/]+)/[^/]+$", 1)))

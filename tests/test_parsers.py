@@ -159,8 +159,28 @@ def test_gzip_round_trip(spark, tmp_out):
     # Made-up lines, including blank ones at the end.
     rows = [("d/x.list", i + 1, v) for i, v in enumerate(["a", "", "b\tc", "", ""])]
     df = spark.createDataFrame(rows, "file string, line_no bigint, line string")
-    dumps.write_gzip_lines(df, tmp_out + "/gz")
+    dumps.write_line_files(df, tmp_out + "/gz", "gzip")
     back = dumps.read_text_lines(spark, tmp_out + "/gz")
     got = sorted((r["line_no"], r["line"]) for r in back.collect())
     assert got == [(n, v) for _, n, v in rows]
     assert all(r["file"].endswith(".gz") for r in back.collect())
+
+
+def test_latin1_files_read_back_byte_for_byte(spark, tmp_out):
+    from polylabel.sources import dumps
+
+    every_byte = bytes(b for b in range(256) if b != 10)
+    raw = [("lists/a+b c.list", i + 1, line) for i, line in enumerate(
+        [b"caf\xe9\t\t(1990)  ", b"", every_byte, b"\x85\r", *[b"line %d \xdf" % i for i in range(3000)], b""])]
+    raw.append(("lists/other.list", 1, b"\xfc"))
+    dumps.write_line_files(spark.createDataFrame(raw, "file string, line_no int, line binary"), tmp_out)
+    expected = sorted((f, n, line.decode("latin-1")) for f, n, line in raw)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for block in (before, "4096"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+        try:
+            lines = dumps.read_text_lines(spark, tmp_out, encoding="ISO-8859-1")
+            found = lines.select(dumps.source_file(lines.file), "line_no", "line").collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert sorted(map(tuple, found)) == expected

@@ -34,13 +34,14 @@ def _inputs(spark):
 
 def test_recurrence_matches_hand_values(spark):
     feats, train = _inputs(spark)
-    wide = svm.train_linear_svms(feats, train, [7], 10, snapshots=[0, 1, 2, 3, 10])
     got = {}
-    for r in wide.collect():
-        got.setdefault(r["iterations"], [0.0, 0.0, 0.0])[r["bucket"]] = r["w_0"]
+    for t, weights in svm.training_steps(feats, train, [7], [10, 0, 1, 2, 3]):
+        got[t] = [0.0, 0.0, 0.0]
+        for r in weights.collect():
+            got[t][r["bucket"]] = r["w_0"]
+    assert list(got) == [0, 1, 2, 3, 10] and got.pop(0) == [0.0, 0.0, 0.0]
     for t, expected in EXPECTED.items():
         assert got[t] == pytest.approx(expected, abs=1e-9), t
-    assert 0 not in got
 
 
 def test_zero_iterations_gives_no_weights(spark):
