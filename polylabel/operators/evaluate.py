@@ -74,6 +74,31 @@ def average_votes(votes: DataFrame, test_labels: DataFrame, by: list[str] | None
     )
 
 
+def combine_views(votes: DataFrame, labels: DataFrame, view_sets: list[str]) -> DataFrame:
+    """``view_set, entity_id, label_idx, expected, score``: scores by the views of
+    each set (names joined by '+')."""
+    member = F.create_map(*[x for view in sorted({v for s in view_sets for v in s.split("+")}) for x in (
+        F.lit(view), F.array(*[F.lit(s) for s in view_sets if view in s.split("+")]))])
+    each = votes.select("entity_id", "label_idx", "vote", F.explode(F.element_at(member, F.col("view"))).alias("view_set"))
+    return average_votes(each, labels, by=["view_set"])
+
+
+def pooled_folds(summary: DataFrame) -> DataFrame:
+    """One row per label over the folds of a cross-validation.
+
+    ``summary``: metrics with positions for every fold.  Counts are added up;
+    ``wrong_rate_sd`` and ``exact_rate_sd`` are the folds' sample standard
+    deviations (null with fewer than two folds that have examples).
+    """
+    total = lambda name: F.sum(name).cast("bigint").alias(name)
+    spread = lambda name: F.stddev_samp(name).alias(f"{name}_sd")
+    return summary.groupBy("label").agg(
+        total("n_test"), total("denominator"), total("fp"), total("fn"), total("n_exact"), spread("wrong_rate"), spread("exact_rate"),
+    ).select(
+        "label", F.col("n_test").alias("n"), "fp", "fn", safe_rate(F.col("fp") + F.col("fn"), F.col("denominator")).alias("wrong_rate"),
+        "wrong_rate_sd", "n_exact", safe_rate(F.col("n_exact"), F.col("n_test")).alias("exact_rate"), "exact_rate_sd")
+
+
 def error_flags(scores: DataFrame, scoring: str = "majority") -> DataFrame:
     """Add ``fp`` and ``fn`` flags to scores.
 

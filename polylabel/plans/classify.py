@@ -281,13 +281,24 @@ class ListingData(GenreData):
 class Spec:
     """One experiment of a training run: a name, its views (and their feature
     encodings) and its labelled examples ``entity_id, labels``.  Features come
-    from ``data``, or from the run's inputs if that is None."""
+    from ``data``, or from the run's inputs if that is None.  With ``own_views``
+    an example counts only in the views it has entries in."""
 
     name: str
     views: list[str]
     examples: DataFrame
     encodings: dict[str, str] | None = None
     data: GenreData | None = None
+    own_views: bool = False
+
+    def models(self, split: DataFrame, data: GenreData) -> DataFrame:
+        """The examples of this experiment with every model (key in ``view``) that they belong to."""
+        found = split.filter(F.col("run") == self.name).select(
+            "*", F.explode(F.array(*[F.lit(self.model_key(v)) for v in self.views])).alias("view"))
+        if not self.own_views:
+            return found
+        present = (self.data or data).entities.select(F.concat(F.lit(self.model_key("")), "view").alias("view"), "entity_id")
+        return found.join(present, ["view", "entity_id"], "left_semi").select(*found.columns)
 
     def model_key(self, view: str) -> str:
         return f"{self.name}|{view}"
@@ -345,11 +356,7 @@ class Experiment:
         if len(set(names)) != len(names) or not specs:
             raise ValueError("spec names must be unique and non-empty")
         split = data.persist(split)
-        models = union_all([
-            split.filter(F.col("run") == s.name).select(
-                "*", F.explode(F.array(*[F.lit(s.model_key(v)) for v in s.views])).alias("view"))
-            for s in specs
-        ])
+        models = union_all([s.models(split, data) for s in specs])
         feats = union_all([
             (s.data or data).view_features(v, (s.encodings or {}).get(v)).select(
                 F.lit(s.model_key(v)).alias("view"), "entity_id", "bucket", "value")
@@ -386,7 +393,12 @@ def train_and_score(
 ) -> Run:
     """Split every spec's examples, train one model per (spec, view, label) in
     a single loop, and score each spec's test entities by its views' votes."""
-    work = Experiment.prepare(data, specs, fraction, seed)
+    return score_experiment(Experiment.prepare(data, specs, fraction, seed), iterations, reg)
+
+
+def score_experiment(work: Experiment, iterations: int = DEFAULT_ITERATIONS, reg: float = svm.DEFAULT_REG) -> Run:
+    """Train an experiment's models and keep the votes and scores of its test entities."""
+    data, specs = work.data, work.specs
     ((_, weights),) = work.train([iterations], reg)
     # Votes and scores feed many reports; reliable checkpoints give every
     # later query a short plan and survive the loss of an executor.

@@ -13,8 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polylabel.functions.expressions import undo_double_encoding
-from polylabel.operators import approx, dataset, features, labels as labelops
+from polylabel.operators import approx, dataset, features, labels as labelops, titles
 from polylabel.operators.common import union_all
 from polylabel.plans.classify import GenreData
 from polylabel.sources import dumps, parsers, sinks
@@ -155,14 +154,26 @@ def repair_title_encoding(spark: SparkSession, directory: str) -> DataFrame:
     in UTF-8 encoded twice, the right spelling, and whether any dump has that."""
     d = genre_data(spark, directory)
     sources = {"plot": d.plot_records, "cast": d.cast_pairs, "keywords": d.keyword_pairs, "genres": d.genre_pairs}
-    titles = union_all([rows.select(F.lit(dump).alias("dump"), "entity_id") for dump, rows in sources.items()])
-    wrong = (titles.withColumn("repaired_id", undo_double_encoding(F.col("entity_id")))
-             .filter(F.col("repaired_id").isNotNull())
-             .groupBy("dump", "entity_id", "repaired_id").agg(F.count(F.lit(1)).alias("n_rows")))
-    found = (titles.select(F.col("entity_id").alias("repaired_id"))
-             .join(wrong.select("repaired_id"), "repaired_id", "left_semi").distinct())
-    return wrong.join(found.withColumn("_found", F.lit(True)), "repaired_id", "left").select(
-        "dump", "entity_id", "repaired_id", "n_rows", F.coalesce("_found", F.lit(False)).alias("known"))
+    return titles.misspelled(union_all([rows.select(F.lit(dump).alias("dump"), "entity_id") for dump, rows in sources.items()]))
+
+
+def build_title_catalogue(spark: SparkSession, directory: str, out_dir: str | None = None) -> DataFrame:
+    """``entity_id, summaries, keywords, people, genres``: all that the four dumps
+    say about a title, written to ``out_dir`` (default: a fresh folder) as Parquet."""
+    d = genre_data(spark, directory)
+    entries = union_all([rows.select("entity_id", F.lit(kind).alias("kind"), F.col(column).alias("value")) for kind, rows, column in [
+        ("summaries", d.plot_records, "text"), ("keywords", d.keyword_pairs, "tag"),
+        ("people", d.cast_pairs, "tag"), ("genres", d.genre_pairs, "label")]])
+    catalogue = titles.catalogue(entries, repair_title_encoding(spark, directory))
+    path = sinks.output_dir(spark, out_dir, "title-catalogue")
+    catalogue.write.mode("overwrite").parquet(path)
+    return spark.read.schema(catalogue.schema).parquet(path)
+
+
+def person_genre_focus(spark: SparkSession, directory: str) -> DataFrame:
+    """How many of each person's titles share one genre, and how common that genre is anyway."""
+    d = genre_data(spark, directory)
+    return titles.genre_focus(d.cast_pairs, d.encoded_labels)
 
 
 def restrict_labels(spark: SparkSession, directory: str, rate: float = 0.5, seed: int = 5) -> DataFrame:

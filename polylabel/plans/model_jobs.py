@@ -15,6 +15,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polylabel.functions.expressions import repeatable_draw, safe_rate
 from polylabel.operators import dataset, evaluate, features, report, svm
 from polylabel.operators.archive import SWEEP_ITERATIONS
 from polylabel.operators.common import reliable_checkpoint, union_all
@@ -22,12 +23,14 @@ from polylabel.plans.classify import (
     DEFAULT_FRACTION,
     DEFAULT_ITERATIONS,
     DEFAULT_SPLIT_SEED,
+    Experiment,
     ListingData,
     Run,
     Spec,
     default_spec,
     predict_unlabelled,
     run_classification,
+    score_experiment,
     sweep_iterations,
     train_and_score,
 )
@@ -321,15 +324,90 @@ def view_ablation(spark: SparkSession, directory: str, iterations: int = 50, sco
     d = genre_data(spark, directory)
     subset = dataset.common_subset(d.label_sets, d.entities)
     run = run_classification(d, dataset.ALL_VIEWS, iterations, subset=subset)
-    sets_of = {v: [s for s in VIEW_SETS if v in s.split("+")] for v in dataset.ALL_VIEWS}
-    member = F.create_map(*[x for v, sets in sets_of.items() for x in (F.lit(v), F.array(*[F.lit(s) for s in sets]))])
-    votes = run.votes.select("entity_id", "label_idx", "vote", F.explode(F.element_at(member, F.col("view"))).alias("view_set"))
     test_labels = run.split.filter(F.col("split") == "test").select("entity_id", "labels")
-    scores = evaluate.average_votes(votes, test_labels, by=["view_set"])
+    scores = evaluate.combine_views(run.votes, test_labels, VIEW_SETS)
     groups = spark.createDataFrame([(s,) for s in VIEW_SETS], "view_set string")
     return evaluate.summarize(evaluate.error_flags(scores, scoring), d.labels, groups, ["view_set"])
 
 
+def classify_any_view(spark: SparkSession, directory: str, iterations: int = DEFAULT_ITERATIONS,
+                      fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SPLIT_SEED) -> DataFrame:
+    """Metrics over all labelled titles with at least one view, by the views they have.
+
+    Each view is trained on the titles that have it, and a test title is scored
+    by its own views.  ``view_set`` 'any' covers all test titles.
+    """
+    d = genre_data(spark, directory)
+    flags = dataset.view_flags(d.entities)
+    known = d.label_sets.join(flags, "entity_id")
+    spec = Spec("main", list(dataset.ALL_VIEWS), known.select("entity_id", "labels"), own_views=True)
+    run = train_and_score(d, [spec], iterations, fraction, seed)
+    own = F.array_join(F.array_compact(F.array(*[F.when(F.col(f"has_{v}"), v) for v in dataset.ALL_VIEWS])), "+")
+    errors = run.flags().join(flags.select("entity_id", own.alias("own")), "entity_id").select(
+        "*", F.explode(F.array("own", F.lit("any"))).alias("view_set"))
+    groups = errors.select("view_set").union(spark.createDataFrame([("any",)], "view_set string")).distinct()
+    summary = evaluate.summarize(errors, run.labels, groups, ["view_set"], with_position=True)
+    return summary.select("view_set", "label", "n_test", *SUMMARY_COLUMNS[1:], "n_exact", "exact_rate")
+
+
+def cross_validate_genres(spark: SparkSession, directory: str, folds: int = 5, iterations: int = 50,
+                          views=dataset.ALL_VIEWS, seed: int = DEFAULT_SPLIT_SEED) -> DataFrame:
+    """Metrics with every example tested once, by models of the other folds; all folds are trained in one loop."""
+    if folds < 2:
+        raise ValueError(f"cross-validation needs at least 2 folds, got {folds}")
+    d = genre_data(spark, directory)
+    base = default_spec(d, views)
+    specs = [replace(base, name=str(k)) for k in range(1, folds + 1)]
+    fold = (F.floor(repeatable_draw(seed, F.col("entity_id")) * folds) + 1).cast("string")
+    split = base.examples.select(F.explode(F.array(*[F.lit(s.name) for s in specs])).alias("run"), "entity_id", "labels",
+                                 F.when(fold == F.col("run"), "test").otherwise("train").alias("split"))
+    run = score_experiment(Experiment.of_split(d, specs, split), iterations)
+    return evaluate.pooled_folds(run.summary(with_position=True))
+
+
+# A label's own settings are chosen on this share of the training titles, drawn with this seed.
+VALIDATION_SHARE, VALIDATION_SEED = 0.2, 12
+
+
+def tune_label_models(spark: SparkSession, directory: str, checkpoints: tuple[int, ...] = tuple(SWEEP_ITERATIONS[1:]),
+                      fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SPLIT_SEED) -> DataFrame:
+    """For each label the views and iteration count with the fewest errors on
+    validation titles, and the errors of that choice on test titles.
+
+    Training passes every iteration count once; only error counts are kept.
+    Ties go to fewer iterations, then to the view set named first.
+    """
+    d = genre_data(spark, directory)
+    spec = default_spec(d)
+    held_back = repeatable_draw(VALIDATION_SEED, F.col("entity_id")) < VALIDATION_SHARE
+    sides = reliable_checkpoint(d.split(spec.examples, fraction, seed).withColumn(
+        "side", F.when((F.col("split") == "train") & held_back, "validation").otherwise(F.col("split"))))
+    split = sides.select(F.lit(spec.name).alias("run"), "entity_id", "labels",
+                         F.when(F.col("side") == "train", "train").otherwise("test").alias("split"))
+    work = Experiment.of_split(d, [spec], split)
+    judged = sides.filter(F.col("side") != "train").select("entity_id", "labels", "side")
+    counts = []
+    for iterations, weights in work.train(list(checkpoints)):
+        votes = work.votes(weights).withColumn("view", F.substring_index("view", "|", -1))
+        flags = evaluate.error_flags(evaluate.combine_views(votes, judged, VIEW_SETS)).join(judged.drop("labels"), "entity_id")
+        side = lambda name, count: F.coalesce(F.sum(F.when(F.col("side") == name, count)), F.lit(0)).cast("bigint")
+        counts.append(reliable_checkpoint(flags.groupBy("view_set", "label_idx").agg(
+            side("validation", F.col("fp") + F.col("fn")).alias("validation_errors"),
+            side("test", F.col("fp")).alias("fp"), side("test", F.col("fn")).alias("fn"),
+        ).withColumn("iterations", F.lit(iterations))))
+    settings = spark.createDataFrame(
+        [(i, name, s, place, k) for i, name in d.labels for place, s in enumerate(VIEW_SETS) for k in sorted(set(checkpoints))],
+        "label_idx bigint, label string, view_set string, place int, iterations int")
+    found = settings.join(union_all(counts), ["label_idx", "view_set", "iterations"], "left").fillna(0)
+    best = found.groupBy("label").agg(F.min(F.struct(
+        "validation_errors", "iterations", "place", "view_set", "fp", "fn")).alias("best")).select("label", "best.*")
+    sizes = {r["side"]: r["count"] for r in sides.groupBy("side").count().collect()}  # three rows at most
+    size = lambda name: F.lit(sizes.get(name, 0)).cast("bigint").alias(f"n_{name}")
+    return best.select("*", size("validation"), size("test")).select(
+        "label", "view_set", "iterations", "n_validation", "validation_errors", "n_test", "fp", "fn",
+        safe_rate(F.col("fp") + F.col("fn"), F.col("n_test")).alias("wrong_rate"))
+
+
 def compare_scoring_modes(spark: SparkSession, directory: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """The default run's metrics under lenient and majority scoring."""
     run = trained_run(spark, directory, iterations=iterations)

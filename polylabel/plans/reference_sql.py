@@ -204,6 +204,17 @@ SAMPLE_VIEW_LINES = _ALL + """SELECT file, line_no, line FROM (
     UNION ALL SELECT file, line_no, entity_id || chr(9) || tag FROM keyword_pairs
 ) WHERE """ + draw_sql(5, "file || ':' || CAST(line_no AS VARCHAR)") + " < 0.5"
 
+PERSON_GENRE_FOCUS = _ALL.rstrip("\n") + """,
+credits AS (SELECT DISTINCT tag, entity_id FROM cast_pairs WHERE entity_id IN (SELECT entity_id FROM labelled)),
+sizes AS (SELECT tag, count(*) AS n_titles FROM credits GROUP BY tag),
+per_label AS (SELECT tag, label_idx, label, count(*) AS n FROM credits JOIN encoded USING (entity_id) GROUP BY ALL),
+shown AS (SELECT DISTINCT entity_id FROM credits),
+base AS (SELECT label, count(*) / (SELECT count(*) FROM shown) AS base_share
+    FROM encoded WHERE entity_id IN (SELECT entity_id FROM shown) GROUP BY label)
+SELECT tag, n_titles, label AS main_label, n AS n_main, n / n_titles AS share, base_share
+FROM per_label JOIN sizes USING (tag) JOIN base USING (label)
+QUALIFY row_number() OVER (PARTITION BY tag ORDER BY n DESC, label_idx) = 1"""
+
 RESTRICT_LABELS = _ALL + """SELECT entity_id, label_idx, label FROM encoded WHERE entity_id IN (
     SELECT f[1] FROM (
         SELECT regexp_split_to_array(line, '\\t+') AS f, file, line_no FROM data_lines WHERE dump = 'keywords'
@@ -470,7 +481,7 @@ def by_query() -> dict[str, str]:
         "strip_list_header", "number_plot_records", "assemble_plot_records", "prepare_plot_records",
         "parse_plot_text_lines", "flatten_cast_list", "prepare_cast_pairs", "parse_keyword_pairs",
         "prepare_keyword_pairs", "parse_genre_pairs", "quarantine_bad_lines", "sample_view_lines",
-        "restrict_labels", "tokenize_plots", "hash_plot_terms", "fit_plot_idf", "plot_tfidf", "plot_tfidf_min_df",
+        "restrict_labels", "person_genre_focus", "tokenize_plots", "hash_plot_terms", "fit_plot_idf", "plot_tfidf", "plot_tfidf_min_df",
         "hash_keyword_features", "hash_cast_features", "binary_tag_features", "collect_keyword_bags",
         "collect_cast_bags", "encode_labels", "multi_hot_labels", "label_distribution",
         "distinct_entities_per_view", "view_coverage", "common_subset", "join_views", "train_test_split",

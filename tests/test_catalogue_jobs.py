@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from polylabel.functions.expressions import undo_double_encoding
-from polylabel.operators import archive, evaluate, svm
+from polylabel.operators import archive, evaluate, svm, titles
 from polylabel.plans import jobs, model_jobs
 from polylabel.plans.classify import GenreData, ListingData, predict_unlabelled, run_classification
 from polylabel.sources import dumps, parsers, sinks
@@ -80,6 +80,51 @@ def test_listings_give_the_rows_of_the_dumps(spark, small, tmp_out):
     assert rows_of(found) == rows_of(run_classification(cut, iterations=STEPS).summary())
 
 
+# -- other ways to split and score ------------------------------------------------
+
+def test_titles_are_scored_by_the_views_they_have(spark, small):
+    found = model_jobs.classify_any_view(spark, small, STEPS).collect()
+    sets = {r.view_set for r in found}
+    assert "any" in sets and len(sets) > 2 and len(found) == 25 * len(sets)
+    for label in {r.label for r in found}:
+        rows = {r.view_set: r for r in found if r.label == label}
+        for column in ("n_test", "fp", "fn", "n_wrong", "n_right") + (("n_exact",) if label == "Total" else ()):
+            assert rows["any"][column] == sum(r[column] for s, r in rows.items() if s != "any")
+
+
+def test_every_example_is_tested_once(spark, small):
+    found = {r.label: r for r in model_jobs.cross_validate_genres(spark, small, 3, 2).collect()}
+    n = jobs.join_views(spark, small).count()
+    assert {r.n for r in found.values()} == {n} and len(found) == 25
+    assert found["Total"].fn == sum(r.fn for label, r in found.items() if label != "Total")
+    assert found["Total"].wrong_rate == pytest.approx((found["Total"].fp + found["Total"].fn) / (24 * n))
+    with pytest.raises(ValueError):
+        model_jobs.cross_validate_genres(spark, small, 1)
+
+
+def test_tuned_settings_are_the_best_on_validation_titles(spark, small):
+    found = model_jobs.tune_label_models(spark, small, (1, 3)).collect()
+    split = {r.entity_id: r.split for r in jobs.train_test_split(spark, small).collect()}
+    assert len(found) == 24 and {r.n_test for r in found} == {list(split.values()).count("test")}
+    assert 0 < found[0].n_validation < list(split.values()).count("train") / 2
+    alone = model_jobs.tune_label_models(spark, small, (3,)).collect()
+    assert {r.label: r.validation_errors for r in found}.items() <= {
+        r.label: min(r.validation_errors, other.validation_errors) for r in found for other in alone if r.label == other.label}.items()
+
+
+def test_catalogue_joins_all_sources(spark, small):
+    entries = spark.createDataFrame(
+        [("Café", "genres", "Drama"), ("CafÃ©", "keywords", "tea"), ("CafÃ©", "keywords", "tea"), ("Café", "keywords", " Tea"),
+         ("Ã¼", "people", "Ann"), ("only", "summaries", "b "), ("only", "summaries", "a ")], "entity_id string, kind string, value string")
+    repairs = titles.misspelled(entries.select(entries.kind.alias("dump"), "entity_id"))
+    found = {r.entity_id: tuple(r)[1:] for r in titles.catalogue(entries, repairs).collect()}
+    # No dump has the right spelling of the third title, so it stays as it is.
+    assert found == {"Café": ([], [" Tea", "tea"], [], ["Drama"]), "Ã¼": ([], [], ["Ann"], []), "only": (["a ", "b "], [], [], [])}
+    whole = jobs.build_title_catalogue(spark, small)
+    assert whole.count() == whole.select("entity_id").distinct().count() >= jobs.distinct_entities_per_view(
+        spark, small).select("entity_id").distinct().count()
+
+
 # -- samples ---------------------------------------------------------------------
 
 def test_sampled_lines_come_from_the_listings(spark, small):
@@ -115,10 +160,10 @@ def test_double_encoding_is_undone_once(spark):
 
 def test_repaired_titles_are_counted_per_dump(spark):
     small = data_dir("sf0.01")
-    titles = {"plot": jobs.assemble_plot_records(spark, small), "cast": jobs.flatten_cast_list(spark, small),
+    found_in = {"plot": jobs.assemble_plot_records(spark, small), "cast": jobs.flatten_cast_list(spark, small),
               "keywords": jobs.parse_keyword_pairs(spark, small), "genres": jobs.parse_genre_pairs(spark, small)}
-    titles = {dump: [r.entity_id for r in df.select("entity_id").collect()] for dump, df in titles.items()}
-    every = set().union(*titles.values())
+    found_in = {dump: [r.entity_id for r in df.select("entity_id").collect()] for dump, df in found_in.items()}
+    every = set().union(*found_in.values())
 
     def repaired(title):
         try:
@@ -127,7 +172,7 @@ def test_repaired_titles_are_counted_per_dump(spark):
             return None
 
     expected = sorted((dump, t, repaired(t), found.count(t), repaired(t) in every)
-                      for dump, found in titles.items() for t in set(found) if repaired(t) is not None)
+                      for dump, found in found_in.items() for t in set(found) if repaired(t) is not None)
     assert rows_of(jobs.repair_title_encoding(spark, small)) == expected and expected
 
 

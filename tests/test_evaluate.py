@@ -93,3 +93,25 @@ def test_report_writes_in_order(spark, tmp_out):
     assert len(lines) == 5 + 4
     assert lines[0].startswith("e1: correctly classified: [A]")
     assert lines[-1].startswith("## Total: false-positives: 3")
+
+
+def test_votes_of_three_views_are_averaged(spark):
+    # Made-up votes: t1 is in three views, t2 in two.
+    votes = [("t1", v, 0, x) for v, x in zip(("plot", "keywords", "actors"), (1, 0, 1))]
+    votes += [("t1", v, 1, 0) for v in ("plot", "keywords", "actors")] + [("t2", "plot", 0, 1), ("t2", "actors", 0, 0)]
+    labels = spark.createDataFrame([("t1", [1]), ("t2", [0]), ("t3", [0])], "entity_id string, labels array<bigint>")
+    votes = spark.createDataFrame(votes, "entity_id string, view string, label_idx bigint, vote int")
+    found = {(r.entity_id, r.label_idx): (r.expected, r.score) for r in evaluate.average_votes(votes, labels).collect()}
+    assert found == {("t1", 0): (0, 2 / 3), ("t1", 1): (1, 0.0), ("t2", 0): (1, 0.5)}
+    sets = evaluate.combine_views(votes, labels, ["plot", "plot+actors"]).filter("label_idx = 0 AND entity_id = 't1'")
+    assert {r.view_set: r.score for r in sets.collect()} == {"plot": 1.0, "plot+actors": 1.0}
+
+
+def test_folds_are_pooled(spark):
+    folds = [("A", 4, 4, 1, 1, None, 0.5, None), ("A", 2, 2, 1, 1, None, 1.0, None), ("A", 0, 0, 0, 0, None, None, None),
+             ("Total", 4, 8, 2, 0, 3, 0.25, 0.75), ("Total", 0, 0, 0, 0, 0, None, None)]
+    summary = spark.createDataFrame(folds, "label string, n_test bigint, denominator bigint, fp bigint, fn bigint, "
+                                           "n_exact bigint, wrong_rate double, exact_rate double")
+    found = {r.label: tuple(r)[1:] for r in evaluate.pooled_folds(summary).collect()}
+    assert found["A"] == (6, 2, 2, 4 / 6, pytest.approx(0.125 ** 0.5), None, None, None)
+    assert found["Total"] == (4, 2, 0, 0.25, None, 3, 0.75, None)

@@ -195,3 +195,46 @@ def test_misclassified_titles_are_the_counted_errors(spark, small):
     for r in model_jobs.label_errors(spark, small, iterations=STEPS).collect():
         assert got.get((r["label"], "false_positive"), 0) == r["fp"]
         assert got.get((r["label"], "false_negative"), 0) == r["fn"]
+
+
+def test_scores_flags_and_reports_follow_from_the_votes(spark, small):
+    """Every job on the trained run, worked out again from its votes in plain Python."""
+    names = dict(jobs.genre_data(spark, small).labels)
+    has = {(r["entity_id"], r["label_idx"]) for r in jobs.encode_labels(spark, small).collect()}
+    votes = {}
+    for r in model_jobs.predict_votes(spark, small, STEPS).collect():
+        votes.setdefault((r["entity_id"], r["label_idx"]), []).append(r["vote"])
+    score = {key: sum(found) / 3 for key, found in votes.items()}
+    assert {len(found) for found in votes.values()} == {3}
+    got = {(r["entity_id"], r["label_idx"]): (r["expected"], r["score"]) for r in model_jobs.average_votes(spark, small, STEPS).collect()}
+    assert got == {key: (int(key in has), pytest.approx(s)) for key, s in score.items()}
+
+    def flags(job):
+        return {(r["entity_id"], r["label_idx"]): (r["fp"], r["fn"]) for r in job(spark, small, STEPS).collect()}
+
+    majority = {key: (int(key not in has and sum(v) >= 2), int(key in has and sum(v) < 2)) for key, v in votes.items()}
+    assert flags(model_jobs.error_flags_majority) == majority
+    assert flags(model_jobs.error_flags_lenient) == {
+        key: (int(key not in has and sum(v) == 3), int(key in has and sum(v) == 0)) for key, v in votes.items()}
+
+    titles = {title for title, _ in votes}
+    clean = titles - {title for (title, _), errors in majority.items() if any(errors)}
+    exact = model_jobs.exact_match(spark, small, iterations=STEPS).first()
+    assert tuple(exact) == (len(clean), len(titles), pytest.approx(len(clean) / len(titles)))
+    fp, fn = (sum(errors[k] for errors in majority.values()) for k in (0, 1))
+    total = model_jobs.total_errors(spark, small, iterations=STEPS).first()
+    assert (total["label"], total["fp"], total["fn"], total["n_right"]) == ("Total", fp, fn, len(votes) - fp - fn)
+    suggested = {(r["entity_id"], r["label"]): r["score"] for r in model_jobs.suggest_labels(spark, small, STEPS).collect()}
+    assert suggested == {(t, names[i]): pytest.approx(score[t, i]) for (t, i), errors in majority.items() if errors[0]}
+
+
+def test_top_terms_have_the_largest_weights(spark, small):
+    weights = {}
+    for r in model_jobs.train_one_vs_rest(spark, small, STEPS, ["plot", "keywords", "actors"]).filter("view = 'plot'").collect():
+        weights.setdefault(r["label_idx"], []).append((-r["weight"], r["bucket"]))
+    names = dict(jobs.genre_data(spark, small).labels)
+    expected = {(names[i], rank): (bucket, -w) for i, found in weights.items()
+                for rank, (w, bucket) in enumerate(sorted(x for x in found if x[0] < 0)[:4], 1)}
+    terms = model_jobs.top_terms_per_label(spark, small, 4, STEPS).collect()
+    assert {(r["label"], r["rank"]): (r["bucket"], r["weight"]) for r in terms} == expected
+    assert all(r["terms"] == sorted(set(r["terms"])) and r["terms"] for r in terms)
