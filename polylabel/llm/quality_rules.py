@@ -2,9 +2,9 @@
 
 Every document is measured once: words, symbols, repeated lines and repeated
 five-word windows.  Quantile sketches of the measures are built per language
-and source and merged into sketches per language, and a document is rejected
-when a measure lies far outside what is usual among its peers.  Everything is
-built-in Spark functions.
+and source and merged into sketches per language.  Where a sketch shows a gap
+above the usual values, the limit lies in that gap, and documents beyond it are
+rejected.  Everything is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -12,23 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polylabel.llm.tables import keep_large, keep_side, keep_small, read_table, words
+from polylabel.llm.tables import keep_large, keep_side, keep_small, read_table, with_free_names, words
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# measure -> (its value, the least distance from the usual range at which it rejects a document)
+# measure -> (its value, the narrowest gap that tells documents apart and not just roundings of short texts)
 RULES: dict[str, tuple[str, float]] = {
-    "symbol_share": ("n_symbols / word_chars", 0.03),  # one symbol in a short text is no fault
-    "capital_share": ("n_capitals / word_chars", 0.3),
-    "word_length": ("word_chars / n_words", 4.0),
-    "repeat_share": ("n_repeat_words / n_words", 0.15),
+    "symbol_share": ("n_symbols / word_chars", 0.02),
+    "capital_share": ("n_capitals / word_chars", 0.03),
+    "word_length": ("word_chars / n_words", 0.5),
+    "repeat_share": ("n_repeat_words / n_words", 0.05),
 }
-# A sketch of fewer documents says little; such groups use their language's sketch.
-MIN_GROUP = 100
-# Distance beyond the quartiles, in interquartile ranges, that still counts as usual.
-SPREAD = 4.0
+# Quantiles between which a gap is looked for: from the median up to the last fiftieth.
+RANKS = [k / 100 for k in range(50, 99)]
+# A rule may not reject more than the rest of a source's documents.
+KEPT_RANK = 0.8
+# A source with this many documents has half a say in its limit, its whole language the other half.
+PEERS = 100
 
 
 def with_repeats(docs: DataFrame) -> DataFrame:
@@ -100,11 +102,28 @@ def base_failed() -> Column:
     return (q["n_words"] < 10) | (100 * q["n_repeat_words"] > 20 * q["n_words"])
 
 
+def gap_limit(sketch: Column, least: float) -> Column:
+    """The middle of the lowest gap in a sketched distribution, null if it has none.
+
+    A gap is a step between neighbouring quantiles that is wider than the whole
+    range from the median up to it, and than ``least``: the documents beyond are
+    of another kind, however few or many symbols their peers use.
+    """
+    quantiles = F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, RANKS)))
+    steps = F.transform(quantiles, lambda upper, i: F.struct(
+        upper.alias("upper"), F.get(quantiles, i - 1).alias("lower"), F.get(quantiles, F.lit(0)).alias("median")))
+    gaps = F.filter(steps, lambda s: s["upper"] - s["lower"] > s["lower"] - s["median"] + F.lit(least))
+    first = F.get(gaps, F.lit(0))
+    return (first["upper"] + first["lower"]) / 2
+
+
 def learn_limits(measured: DataFrame) -> DataFrame:
-    """The highest usual value of each measure, per language and source.
+    """The highest usual value of each measure, per language and source (null: any value is).
 
     Documents that fail the fixed rules are left out.  One sketch per group is
-    built in the tasks and merged; a language's sketch merges its sources'.
+    built in the tasks and merged; a language's sketch merges its sources'.  A
+    source's limit lies between its own and its language's, the nearer to its
+    own the more documents it has.
     """
     values = rule_values()
     by_source = (measured.filter(~base_failed()).groupBy("lang", "source")
@@ -112,13 +131,15 @@ def learn_limits(measured: DataFrame) -> DataFrame:
                       *[F.kll_sketch_agg_double(value).alias(name) for name, value in values.items()]))
     by_lang = by_source.groupBy("lang").agg(*[F.kll_merge_agg_double(name).alias(f"{name}_all") for name in values])
     joined = by_source.join(by_lang, by_source["lang"].eqNullSafe(by_lang["lang"])).drop(by_lang["lang"])
+    limits = joined.select("*", *[gap_limit(F.col(name + of), RULES[name][1]).alias(f"{name}_limit{of}")
+                                  for name in values for of in ("", "_all")])
 
     def limit(name: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"{name}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + F.greatest(SPREAD * (high - low), F.lit(RULES[name][1]))
+        own, common = F.col(f"{name}_limit"), F.col(f"{name}_limit_all")
+        mixed = F.coalesce((own * F.col("n") + common * PEERS) / (F.col("n") + PEERS), own, common)
+        return F.when(mixed.isNotNull(), F.greatest(mixed, F.kll_sketch_get_quantile_double(name, F.lit(KEPT_RANK))))
 
-    return joined.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
+    return limits.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
                          *[limit(name).alias(f"_max_{name}") for name in values])
 
 
@@ -133,12 +154,17 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass every rule, with their own columns.
+    """The documents that pass every rule, with their own columns, whatever their names.
 
-    Null and empty texts have no words and go; repeated rows are judged alike.
+    Null and empty texts have no words and go; repeated rows are judged alike,
+    long texts as a whole.  A null language or source is a group like any other.
+    An empty table stays empty.
     """
-    measured = keep_large(measure(docs), "measured")  # measured once: every rule reads the counts many times
-    return judge(measured, learn_limits(measured)).filter("_kept").select(*docs.columns)
+    def keep(docs: DataFrame) -> DataFrame:
+        measured = keep_large(measure(docs), "measured")  # measured once: every rule reads the counts many times
+        return judge(measured, learn_limits(measured)).filter("_kept").select(*docs.columns)
+
+    return with_free_names(docs, keep)
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
