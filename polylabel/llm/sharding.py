@@ -15,23 +15,31 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from polylabel.llm.tables import read_table
+from polylabel.llm.tables import read_table, with_free_names
 
 ROOT = "root"
 LEVELS = 3
+BASE_SHARDS = 32
 
 # A tree: parent node -> [(child node, weight)]; the leaves are named by shard number.
 Tree = dict[str, list[tuple[str, float]]]
 
 
 def plan_tree(shards: int, regions: int = 2, racks: int = 4) -> Tree:
-    """Spread equal shards over ``regions`` x ``racks``; inner weights are the sums below them."""
+    """Spread the first ``BASE_SHARDS`` equal shards over ``regions`` x ``racks`` and
+    add the others one by one, so a larger plan is the smaller one grown.
+
+    Inner weights are the sums below them.
+    """
     tree: Tree = {}
-    for shard in range(shards):
+    for shard in range(min(shards, BASE_SHARDS)):
         region = f"region{shard % regions}"
         rack = f"{region}/rack{shard // regions % racks}"
         tree.setdefault(rack, []).append((str(shard), 1.0))
-    return _with_inner_nodes(tree)
+    tree = _with_inner_nodes(tree)
+    for shard in range(BASE_SHARDS, shards):
+        tree = add_shard(tree, shard)
+    return tree
 
 
 def add_shard(tree: Tree, shard: int, weight: float = 1.0) -> Tree:
@@ -75,14 +83,18 @@ def shard_of(key: Column, tree: Tree) -> Column:
 
 
 def place(docs: DataFrame, tree: Tree, rows_per_bucket: int = 20_000) -> DataFrame:
-    """Add ``shard`` and ``slot`` to documents (columns of those names are replaced).
+    """Add ``shard`` and ``slot`` to documents (columns of those names are replaced, all others kept).
 
     Slots number a shard's documents 0, 1, ... without gaps, in hashed order.
     No task holds a whole shard: documents are numbered within buckets of about
     ``rows_per_bucket``, and each bucket starts where the earlier ones end.
-    Repeated rows get slots of their own; an empty table stays empty.
+    Repeated rows get slots of their own; an empty table stays empty.  Nulls and
+    texts of any length make no difference, as only ``doc_id`` is looked at.
     """
-    docs = docs.drop("shard", "slot")
+    return with_free_names(docs.drop("shard", "slot"), lambda docs: _place(docs, tree, rows_per_bucket))
+
+
+def _place(docs: DataFrame, tree: Tree, rows_per_bucket: int) -> DataFrame:
     shards = sum(len(kids) for parent, kids in tree.items() if parent.count("/") == 1)
     buckets = max(1, math.ceil(docs.count() / shards / rows_per_bucket))
 
