@@ -7,7 +7,8 @@ fixed, the number of documents and the number of words: of three open
 documents, the walk moves along the direction that changes neither total until
 one of them is settled.  Blocks of documents are walked in parallel; the two
 documents a block may leave open meet those of other blocks, until each source
-has at most two.  Landing these costs less than one document's words.
+has at most two.  Once these have landed, single documents are taken or left if that
+brings a source nearer to its target, which matters for small ones.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from polylabel.llm.tables import keep_large, keep_side, keep_small, read_table, words
+from polylabel.llm.tables import keep_large, keep_side, keep_small, read_table, with_free_names, words
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
@@ -81,13 +82,27 @@ def walk(chance: np.ndarray, size: np.ndarray, rng: random.Random, land: bool) -
         settle([b / max(a, b), -a / max(a, b)])
     for i in active if land else []:
         p[i] = float(rng.random() < p[i])
-    return np.array(p)
+    return _near_total(np.array(p), chance, size) if land else np.array(p)
+
+
+def _near_total(settled: np.ndarray, chance: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Take or leave single documents as long as that brings the words taken nearer to what the chances promise."""
+    is_open = (chance > 0) & (chance < 1)
+    missing = ((chance - settled) * size).sum()
+    while is_open.any():
+        left = np.where(is_open, np.abs(missing - np.where(settled == 0, size, -size)), np.inf)
+        best = int(left.argmin())
+        if left[best] >= abs(missing) - _EXACT:
+            break
+        missing -= size[best] if settled[best] == 0 else -size[best]
+        settled[best] = 1 - settled[best]
+    return settled
 
 
 def _walk_block(level: int, land: bool):
     def run(block: pa.Table) -> pa.Table:
         key, size, chance = (block[name].to_numpy() for name in ("_order", "_size", "_chance"))
-        order = np.lexsort((size, key))
+        order = np.lexsort((size, key, -size) if land else (size, key))  # at the end, the smallest come last
         seed = zlib.crc32(repr((level, block["_source"][0].as_py(), int(key.min()))).encode())
         settled = np.empty(len(order))
         settled[order] = walk(chance[order], size[order], random.Random(seed), land)
@@ -138,10 +153,20 @@ def mix(docs: DataFrame, size: Column, keep=keep_large, block_rows: int = BLOCK_
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
-    """The mix itself: documents repeated as often as it takes them, with their own columns."""
-    mixed = mix(docs, F.size(words(F.col("text"))))
-    copies = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return mixed.filter("_copies > 0").select(*docs.columns, copies.alias("_copy")).drop("_copy")
+    """The mix itself: documents repeated as often as it takes them, with their own columns, whatever their names.
+
+    Only ids and sizes are settled; texts of any length are joined back to their
+    number of copies.  An empty table stays empty.
+    """
+    def mixed(docs: DataFrame) -> DataFrame:
+        rows = keep_large(docs.select("*", F.monotonically_increasing_id().alias("_row"),
+                                      F.size(words(F.col("text"))).alias("_words")), "mixing")
+        taken = mix(keep_small(rows.select("doc_id", "source", "_row", "_words")), F.col("_words"),
+                    keep=lambda df, _: keep_small(df)).filter("_copies > 0").select("_row", "_copies")
+        copies = F.explode(F.sequence(F.lit(1), F.col("_copies")))
+        return rows.join(taken, "_row").select(*docs.columns, copies.alias("_copy")).drop("_copy")
+
+    return with_free_names(docs, mixed)
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
