@@ -8,10 +8,11 @@ the first chooses one of the commonest words, a class of words or "rare", the
 second a word of the class.  A rare word is then spelled letter by letter, so
 every word has a probability of its own.
 
-Training covers the whole corpus: in each round every partition trains on its
-share of all its documents' positions from the same weights, and the results
-are averaged by how often each word was trained.  The rounds together cover
-every position once.
+Training covers the whole corpus, cut into shares of documents by their hashes:
+in each round every share trains on some of its positions from the same
+weights, and the results are averaged by how often each word was trained.  The
+rounds together cover every position once.  Shares depend on the documents
+alone, so scores do not change with the partitions or the size of the cluster.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,10 @@ SIDES = (-2, -1, 1, 2)
 WIDTH = 32               # the last place of the hidden layer is always one, for the outputs' biases
 ROUNDS = 3               # each trains on every third position, from another start
 BATCH = 8192
+STEPS = 32               # at least so many batches a pass, smaller ones where there are few words
 RATE = 0.3
-PARTS_PER_CORE = 4       # smaller shares of the corpus are trained together
+SHARE_WORDS = 1 << 22    # words that are trained together, in one task
+AVERAGED = 64            # parts that one task averages at most
 # Rows of the weights: tokens as neighbours, a scale for each side, outputs of the first step, words of the classes.
 SCALES = EDGE + 1
 FIRST = SCALES + len(SIDES)
@@ -155,8 +159,9 @@ def train(weights: np.ndarray, joined: np.ndarray, at: np.ndarray, moments: np.n
         weights[rows] -= gradient * (RATE / np.sqrt(moments[rows]))[:, None]
         seen[rows] += n
 
-    for i in range(0, len(at), BATCH):
-        places = at[i:i + BATCH]
+    size = min(BATCH, len(at) // STEPS + 1)
+    for i in range(0, len(at), size):
+        places = at[i:i + size]
         h = hidden_layer(weights, joined, places)
         back = np.zeros_like(h)
         for rows, who, right in choices(joined[places]):
@@ -192,43 +197,60 @@ def start_weights(counts: np.ndarray) -> np.ndarray:
 
 
 def _average(parts: pa.Table) -> pa.Table:
-    """One block's mean change of each row, by how often each part trained it."""
-    total, seen = np.zeros((BLOCK, WIDTH)), np.zeros(BLOCK)
+    """One block's mean change of each row over several parts, by how often each part trained it."""
+    parts = parts.sort_by("part")
+    total, seen = np.zeros((BLOCK, WIDTH)), np.zeros(BLOCK, np.int64)
     for rows, n, change in zip(*(parts[c].to_pylist() for c in ("rows", "seen", "change"))):
         rows, n = np.frombuffer(rows, np.int64), np.frombuffer(n, np.int64)
         total[rows] += np.frombuffer(change, np.float32).reshape(-1, WIDTH) * n[:, None]
         seen[rows] += n
-    mean = (total / np.maximum(seen, 1)[:, None]).astype(np.float32)
-    return pa.table({"block": parts["block"][:1], "change": pa.array([mean.tobytes()], pa.binary())})
+    rows = np.flatnonzero(seen)
+    mean = (total[rows] / seen[rows, None]).astype(np.float32)
+    return pa.table([parts["block"][:1], pa.array([parts["part"][0].as_py() // AVERAGED]),
+                     *[pa.array([a.tobytes()], pa.binary()) for a in (rows, seen[rows], mean)]], names=CHANGES)
 
 
-def fit(tokenized: DataFrame, counts: np.ndarray) -> np.ndarray:
-    """Train on all positions of all documents by averaging what the partitions learn, ``ROUNDS`` times."""
-    context = tokenized.sparkSession.sparkContext
-    parts = tokenized.select("tokens").coalesce(PARTS_PER_CORE * context.defaultParallelism)
+CHANGES = ["block", "part", "rows", "seen", "change"]
+CHANGES_SCHEMA = "block bigint, part bigint, rows binary, seen binary, change binary"
+
+
+def cut_into_shares(tokenized: DataFrame) -> DataFrame:
+    """Tokenized documents in partitions of about ``SHARE_WORDS`` words each, chosen and ordered by their content."""
+    n_words = (tokenized.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0) // 2
+    shares = n_words // SHARE_WORDS + 1
+    content = F.xxhash64("doc_id", "tokens")
+    return keep_small(tokenized.repartitionById(shares, F.pmod(content, F.lit(shares)).cast("int"))
+                      .sortWithinPartitions(content, "doc_id", "tokens"))
+
+
+def fit(shares: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """Train on all positions of all documents by averaging what the partitions of ``shares`` learn, ``ROUNDS`` times."""
+    context = shares.sparkSession.sparkContext
     weights = start_weights(counts)
     for turn in range(ROUNDS):
         shared = context.broadcast(weights)
 
         def learn(batches, turn=turn, shared=shared):
+            joined, at = _windows([text for batch in batches for text in batch["tokens"].to_pylist()])
             own, moments, seen = shared.value.copy(), np.ones(ROWS, np.float32), np.zeros(ROWS, np.int64)
-            for batch in batches:
-                joined, at = _windows(batch["tokens"].to_pylist())
-                train(own, joined, at[turn::ROUNDS], moments, seen)
+            train(own, joined, at[turn::ROUNDS], moments, seen)
             for block in range(0, ROWS, BLOCK):
                 rows = np.flatnonzero(seen[block:block + BLOCK])
                 if len(rows):
                     change = own[block + rows] - shared.value[block + rows]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([block]), *[pa.array([a.tobytes()], pa.binary()) for a in (rows, seen[block + rows], change)]],
-                        ["block", "rows", "seen", "change"])
-
-        learned = (parts.mapInArrow(learn, "block bigint, rows binary, seen binary, change binary")
-                   .groupBy("block").applyInArrow(_average, "block bigint, change binary").collect())
+                        [pa.array([block]), pa.array([TaskContext.get().partitionId()]),
+                         *[pa.array([a.tobytes()], pa.binary()) for a in (rows, seen[block + rows], change)]], CHANGES)
+
+        learned, parts = shares.select("tokens").mapInArrow(learn, CHANGES_SCHEMA), shares.rdd.getNumPartitions()
+        while True:
+            learned = learned.groupBy("block", F.floor(F.col("part") / AVERAGED)).applyInArrow(_average, CHANGES_SCHEMA)
+            parts = -(-parts // AVERAGED)
+            if parts == 1:
+                break
         weights = weights.copy()
-        for block, change in learned:
-            rows = weights[block:block + BLOCK]
-            rows += np.frombuffer(change, np.float32).reshape(-1, WIDTH)[:len(rows)]
+        for block, rows, change in learned.select("block", "rows", "change").collect():  # as large as the weights
+            weights[block + np.frombuffer(rows, np.int64)] += np.frombuffer(change, np.float32).reshape(-1, WIDTH)
     return weights
 
 
@@ -236,10 +258,11 @@ def score_likelihood(docs: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, log_likelihood, mean_log_likelihood`` of every document.
 
     Null and empty texts have no tokens, likelihood 0 and a null mean; repeated
-    rows are scored alike.
+    rows are scored alike, long texts as a whole.  An empty table gives no rows.
+    Other columns are left out.
     """
     vocabulary = learn_vocabulary(docs)
-    tokenized = keep_small(tokenize(docs, vocabulary))
+    tokenized = cut_into_shares(keep_small(tokenize(docs, vocabulary)))
     model = docs.sparkSession.sparkContext.broadcast(fit(tokenized, vocabulary.counts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
