@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polylabel.llm.tables import read_table
+from polylabel.llm.tables import read_table, with_free_names
 
 K1, B = 1.2, 0.75
 THRESHOLD = 0.6          # share of an item's own BM25 score
@@ -147,6 +147,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, unchanged."""
+    return with_free_names(docs, lambda docs: _drop_leaking_documents(docs, benchmark))
+
+
+def _drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for _, index in _indexes(benchmark):
         def clean(batches, index=index):
             for batch in batches:

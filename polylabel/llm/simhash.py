@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from polylabel.llm.tables import keep_small, read_table
+from polylabel.llm.tables import keep_small, read_table, with_free_names
 
 SHINGLE = 3
 MAX_BITS = 2
@@ -139,12 +139,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, with its own columns: the one with the smallest ``doc_id``.
+    """One document of each group of near-duplicates, with its own columns (of any name): the one with the smallest ``doc_id``.
 
     Different texts under one ``doc_id`` both stay, of near-duplicates under one
     ``doc_id`` one stays.  Rows without a ``doc_id`` cannot be named as a copy
-    and stay.
+    and stay.  Texts without words are near-duplicates of each other, and long
+    ones are compared as a whole.  An empty table stays empty.
     """
+    return with_free_names(docs, _drop_near_duplicates)
+
+
+def _drop_near_duplicates(docs: DataFrame) -> DataFrame:
     first = keep_small(near_duplicates(docs.filter("doc_id IS NOT NULL"))
                        .filter("doc_id = component_id AND fingerprint = component_print")
                        .select("doc_id", F.col("fingerprint").alias("_fingerprint")).distinct())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from polylabel.operators.common import DEFAULT_BROADCAST_ROWS, reliable_checkpoi
 # White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 
+# The columns of documents that operators read.
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source")
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table, ``<tables_dir>/<name>.parquet``."""
@@ -22,6 +27,17 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(one_space, " "), "")
 
 
+def with_free_names(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(docs)``, in which the caller's further columns go by names that no operator uses.
+
+    So documents may have columns of any name; ``step`` keeps them all.
+    """
+    away = {name: f"extra{i}" for i, name in enumerate(docs.columns) if name not in DOCUMENT_COLUMNS}
+    back = {free: name for name, free in away.items()}
+    done = step(docs.toDF(*[away.get(name, name) for name in docs.columns]))
+    return done.toDF(*[back.get(name, name) for name in done.columns])
+
+
 def keep_small(df: DataFrame) -> DataFrame:
     """Compute a narrow table once; it is read back from the session's checkpoint folder."""
     return reliable_checkpoint(df)

@@ -66,6 +66,58 @@ def test_menus_go_and_clean_texts_stay(spark):
     assert {r.doc_id for r in quality_rules.keep_good_documents(docs).collect()} == set(range(300))
 
 
+def test_limits_follow_each_languages_habits(spark):
+    """Made-up languages: one uses no symbols, the other many; each has menus with far more than usual."""
+    rng = random.Random(12)
+
+    def text(share):
+        letters = sentence(rng, 60)
+        return letters + " " + "$" * round(share * len(letters.replace(" ", "")))
+
+    rows = [("plain", 0.0)] * 280 + [("plain", 0.1)] * 20 + [("marked", 0.1)] * 280 + [("marked", 0.35)] * 20
+    rows = [(i, text(share * rng.uniform(0.9, 1.1)), lang, "web", share) for i, (lang, share) in enumerate(rows)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, share double")
+    kept = quality_rules.keep_good_documents(docs).collect()
+    assert {(r.lang, r.share) for r in kept} == {("plain", 0.0), ("marked", 0.1)} and len(kept) == 560
+    measured = quality_rules.measure(docs)
+    limits = {r._lang: r._max_symbol_share for r in quality_rules.learn_limits(measured).collect()}
+    for lang, usual, menus in (("plain", 0.0, 0.1), ("marked", 0.1, 0.35)):
+        shares = {kind: [r[1].count("$") / len(r[1].replace(" ", "")) for r in rows if r[2] == lang and r[4] == kind]
+                  for kind in (usual, menus)}
+        assert max(shares[usual]) < limits[lang] < min(shares[menus])
+
+
+@pytest.mark.parametrize("shards", [32, 39, 40, 45])
+def test_a_grown_layout_is_the_layout_with_one_more_shard(spark, shards):
+    ids = spark.range(3000).withColumnRenamed("id", "doc_id")
+    tree = sharding.plan_tree(shards)
+    moves = ids.select(sharding.shard_of(ids.doc_id, tree).alias("old"),
+                       sharding.shard_of(ids.doc_id, sharding.add_shard(tree, shards)).alias("grown"),
+                       sharding.shard_of(ids.doc_id, sharding.plan_tree(shards + 1)).alias("new"))
+    assert moves.filter("grown <> new OR (old <> new AND new <> " + str(shards) + ")").count() == 0
+
+
+def test_small_sources_come_near_their_targets(spark):
+    rng = random.Random(13)
+    rows = [(i, source, round(10 ** rng.uniform(0, 3.5))) for i, source in enumerate("a" * 700 + "b" * 50 + "c" * 50 + "d" * 25)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, n int")
+    found = mixing.mix(docs, docs.n, keep=lambda df, _: df, block_rows=100).collect()
+    size = {s: sum(n for _, source, n in rows if source == s) for s in "abcd"}
+    targets, level = {}, dict(zip("abcd", (5.0, 2.0, 1.0, 5.0)))
+    while True:  # share what is left by weight until no source has more than three times its size
+        left = sum(size.values()) - sum(targets.values())
+        weight = sum(w for s, w in level.items() if s not in targets)
+        full = [s for s in level if s not in targets and left * level[s] / weight > 3 * size[s]]
+        if not full:
+            break
+        targets |= {s: 3.0 * size[s] for s in full}
+    targets |= {s: left * w / weight for s, w in level.items() if s not in targets}
+    for source, target in targets.items():
+        own = [r for r in found if r.source == source]
+        assert own[0]._target == pytest.approx(target)
+        assert sum(r._copies * r._size for r in own) == pytest.approx(target, rel=0.02)
+
+
 def test_shards_have_gapless_slots_and_grow_only_into_the_new_one(spark, docs):
     tree = sharding.plan_tree(8)
     placed = sharding.place(docs, tree, rows_per_bucket=5).collect()
@@ -246,7 +298,7 @@ def test_language_model_beats_word_frequencies_on_held_out_text(spark):
     texts = made_up_languages(1100)
     docs = spark.createDataFrame(list(enumerate(texts[:1000])), "doc_id bigint, text string")
     vocabulary = masked_lm.learn_vocabulary(docs)
-    weights = masked_lm.fit(masked_lm.tokenize(docs, vocabulary), vocabulary.counts)
+    weights = masked_lm.fit(masked_lm.cut_into_shares(masked_lm.tokenize(docs, vocabulary)), vocabulary.counts)
     tokens, _, _ = vocabulary.tokenize(texts[1000:])
     joined, at = masked_lm._windows([tokens.tobytes()])
     frequencies = np.log(np.maximum(vocabulary.counts, 1) / vocabulary.counts.sum())[tokens].mean()
@@ -262,11 +314,43 @@ def test_every_position_is_trained_once(spark, monkeypatch, tmp_path):
     docs = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(40 + i))) for i in range(20)],
                                  "doc_id bigint, text string")
     vocabulary = masked_lm.learn_vocabulary(docs)
-    masked_lm.fit(masked_lm.tokenize(docs, vocabulary), vocabulary.counts)
+    masked_lm.fit(masked_lm.cut_into_shares(masked_lm.tokenize(docs, vocabulary)), vocabulary.counts)
     trained = Counter(t for file in tmp_path.iterdir() for t in file.read_text().split())
     assert len(trained) == sum(40 + i for i in range(20)) and set(trained.values()) == {1}
 
 
+def test_scores_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(masked_lm, "SHARE_WORDS", 2000)
+    monkeypatch.setattr(masked_lm, "AVERAGED", 3)  # several stages of averaging
+    docs = spark.createDataFrame([*enumerate(made_up_languages(60)), (None, "x y"), (None, "x y")], "doc_id bigint, text string")
+    found = [sorted((str(r.doc_id), r.log_likelihood) for r in masked_lm.score_likelihood(docs.repartition(n)).collect())
+             for n in (1, 7)]
+    assert [x[0] for x in found[0]] == [x[0] for x in found[1]]
+    assert np.allclose([x[1] for x in found[0]], [x[1] for x in found[1]], rtol=1e-5)
+
+
+def test_log_probabilities_match_a_plain_computation():
+    rng = np.random.default_rng(3)
+    weights = rng.normal(size=(masked_lm.ROWS, masked_lm.WIDTH)) * 0.3
+    text = np.array([5, masked_lm.RARE, masked_lm.IN_CLASSES + 200, 7, masked_lm.IN_CLASSES], np.uint16)
+    joined, at = masked_lm._windows([text.tobytes()])
+    softmax = lambda x: np.exp(x) / np.exp(x).sum()
+    expected = []
+    for place in at:
+        hidden = np.tanh(sum(weights[joined[place + side]] * weights[masked_lm.SCALES + i] for i, side in enumerate(masked_lm.SIDES)))
+        hidden[-1] = 1
+        target = int(joined[place]) - masked_lm.IN_CLASSES
+        first = softmax(weights[masked_lm.FIRST:masked_lm.SECOND] @ hidden)
+        if target < 0:
+            expected.append(np.log(first[joined[place]]))
+            continue
+        kind, word = divmod(target, masked_lm.CLASS_WORDS)
+        begin = masked_lm.SECOND + kind * masked_lm.CLASS_WORDS
+        second = softmax(weights[begin:begin + masked_lm.CLASS_WORDS] @ hidden)
+        expected.append(np.log(first[masked_lm.IN_CLASSES + kind]) + np.log(second[word]))
+    assert np.allclose(masked_lm.log_probabilities(weights, joined, at), expected)
+
+
 def test_rare_words_have_scores_of_their_own(spark):
     texts = made_up_languages(200)
     swapped = texts[0].split()
@@ -282,15 +366,25 @@ def test_rare_words_have_scores_of_their_own(spark):
     assert set(tokens) == {masked_lm.RARE} and np.allclose(spelled, -np.log(256) * np.array([3, 4, 3]))
 
 
+CLASHING = ["_order", "_target", "_source", "_size", "_words", "_lang", "_quality", "_kept", "_fingerprint", "_start",
+            "_bucket", "_nth", "_row", "_copies", "extra0", "a.b", "n_chars", "fingerprint"]
+
+
 def test_stages_accept_odd_rows_and_empty_tables(spark, docs, tmp_path):
+    """Columns of any name keep their values through every stage."""
+    from pyspark.sql import functions as F
+
     benchmark = spark.createDataFrame([(0, "karin mitersun velloka dorpa eshmi terlo. sunsun rinmi vel.")],
                                       "item_id bigint, text string")
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = docs.select("doc_id", "text", "lang", "source", *[
+        F.concat(F.lit(f"{name} "), F.col("doc_id").cast("string")).alias(name) for name in CLASHING])
     for name, frame in (("full", docs), ("empty", docs.limit(0))):
         for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
             before = frame.columns
             stage(spark, frame, str(tmp_path)).write.parquet(str(tmp_path / f"{name}{i}"))
             frame = spark.read.parquet(str(tmp_path / f"{name}{i}"))
-            if i < len(corpus_pipeline.STAGES) - 1:
-                assert frame.columns == before
+            assert frame.columns[:len(before)] == before
+            for row in frame.collect():
+                assert all(row[c] == (f"{c} {row.doc_id}" if row.doc_id is not None else None) for c in CLASHING)
         assert (frame.count() > 0) == (name == "full")
