@@ -25,7 +25,6 @@ from polylabel.llm.automata import SEPARATOR, Automaton, chunks, code_points, de
 from polylabel.llm.tables import keep_small, read_table
 
 MAX_LEARNED = 12_000     # labelled documents that the lexicon is learned from
-MAX_TERMS = 600
 MIN_CONTEXTS = 8         # different words before a term in toxic documents
 MIN_LIFT = 25.0          # how much likelier a toxic document's word is the term than a clean one's
 FUZZY_LETTERS = 5        # terms this long may be misspelled
@@ -124,8 +123,11 @@ def _count_finds(finder: TermFinder):
         for batch in batches:
             texts = batch["text"].to_pylist()
             counts = np.zeros((len(texts), len(KINDS)), np.int32)
+            lowered: dict[int, str] = {}
             for row, start, end, exact in finder.finds(texts):
-                counts[row, 2 if is_quoted(texts[row].lower(), start, end) else 0 if exact else 1] += 1
+                if row not in lowered:
+                    lowered = {row: texts[row].lower()}
+                counts[row, 2 if is_quoted(lowered[row], start, end) else 0 if exact else 1] += 1
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, counts.T)], ["doc_id", *KINDS])
     return run
 
@@ -152,7 +154,7 @@ def learn_terms(docs: DataFrame, labels: DataFrame) -> TermFinder:
         return TermFinder([])
     lift = (F.col("toxic") + 0.5) / n_toxic / ((F.col("clean") + 0.5) / n_clean)
     terms = [r[0] for r in used.filter((F.col("toxic") >= MIN_CONTEXTS) & (lift >= MIN_LIFT))
-             .orderBy(F.desc("toxic"), "word").limit(MAX_TERMS).select("word").collect()]
+             .orderBy("word").select("word").collect()]  # the documents learned from bound their number
     finder = TermFinder(terms)
 
     def near_terms(batches):
@@ -181,7 +183,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` and the counted finds of every document.
 
     Scores depend on the text alone.  Null and empty texts have no finds and
-    get the score of clean documents; repeated rows are scored alike.
+    get the score of clean documents; repeated rows are scored alike, long texts
+    as a whole.  Without any labelled document every score is 0.  Other columns
+    are left out.
     """
     finder = learn_terms(docs, labels)
     found = keep_small(docs.select("doc_id", "text").mapInArrow(
@@ -191,7 +195,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             .filter("toxic IS NOT NULL").groupBy(*[c.alias(k) for c, k in zip(capped, KINDS)], "toxic").count()
             .collect())  # at most (MOST + 1) ** 3 kinds of documents, twice
     table = np.array([tuple(r) for r in seen], float).reshape(-1, len(KINDS) + 2)
-    *weights, bias = fit(table[:, :-2], table[:, -2], table[:, -1]).tolist()
+    *weights, bias = (fit(table[:, :-2], table[:, -2], table[:, -1]).tolist() if len(table)
+                      else [*[0.0] * len(KINDS), float("-inf")])
     logit = F.lit(bias)
     for c, w in zip(capped, weights):
         logit = logit + c * F.lit(w)

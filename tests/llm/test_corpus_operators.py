@@ -256,6 +256,20 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(r.predicted == int(r.doc_id % 4 == 0 and r.doc_id < 1000) for r in scored if r.held_out or r.doc_id > 999)
 
 
+def test_every_qualifying_term_counts_and_no_labels_mean_no_toxicity(spark):
+    rng = random.Random(14)
+    insults = sorted({f"{sentence(rng, 1)}{chr(97 + i % 26)}{chr(97 + i // 26)}zz" for i in range(676)})
+    # Made-up documents: the toxic ones hold every invented insult after many different words.
+    rows = [(i, " ".join(f"{sentence(rng, 1)}{i} {word}" for word in insults) if i % 2 else sentence(rng, 3000)) for i in range(24)]
+    docs = spark.createDataFrame([*rows, (99, None)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id bigint, toxic int")
+    finder = toxicity.learn_terms(docs, labels)
+    assert {row for row, _, _, exact in finder.finds(insults) if exact} == set(range(len(insults))) and len(insults) > 600
+    scored = toxicity.score_toxicity(docs, labels.limit(0)).collect()
+    assert len(scored) == 25 and all(r.score == 0 and r.predicted == 0 for r in scored)
+    assert toxicity.score_toxicity(docs.limit(0), labels).count() == 0
+
+
 def test_word_hashes_depend_on_the_word_alone():
     hashes, begins = word_hashes(["One two", None, " two\nthree  one ", ""])
     assert begins.tolist() == [0, 2, 2, 5, 5]
