@@ -446,6 +446,14 @@ def predict_unlabelled(data: GenreData, views=dataset.ALL_VIEWS, iterations: int
     return evaluate.predicted_labels(work.scores(work.votes(weights)), data.labels)
 
 
+def train_on_labelled(data: GenreData, views=dataset.ALL_VIEWS, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """``view, bucket, w_0 ..``: models trained on every labelled entity with the selected views, none held out."""
+    spec = default_spec(data, views)
+    split = spec.examples.select(F.lit(spec.name).alias("run"), "entity_id", "labels", F.lit("train").alias("split"))
+    ((_, weights),) = Experiment.of_split(data, [spec], split).train([iterations])
+    return weights.drop("_size").withColumn("view", F.substring_index("view", "|", -1))
+
+
 def default_spec(data: GenreData, views=dataset.ALL_VIEWS, encodings: dict[str, str] | None = None,
                  subset: DataFrame | None = None) -> Spec:
     """Labelled entities having every selected view."""
