@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from re import _constants as op
 from re import _parser as regex_parser
 
@@ -52,6 +52,22 @@ class Automaton:
         in_order = np.argsort(positions)
         return positions[in_order], masks[in_order]
 
+    @cached_property
+    def dead(self) -> np.ndarray:
+        """States that no symbol leaves and that accept nothing."""
+        return (self.table == np.arange(len(self.table))[:, None]).all(axis=1) & (self.accepts == 0)
+
+    def farthest_start(self, symbols: np.ndarray, end: int, least: int) -> int | None:
+        """Read ``symbols`` backwards from ``end`` down to ``least``: the last position that leads to an accepting state."""
+        state, found = 0, end if self.accepts[0] else None
+        for at in range(end - 1, least - 1, -1):
+            state = self.table[state, symbols[at]]
+            if self.dead[state]:
+                break
+            if self.accepts[state]:
+                found = at
+        return found
+
 
 def determinise(start: frozenset, step: Callable[[Hashable, int], Iterable[Hashable]],
                 accept: Callable[[Hashable], int], n_symbols: int) -> Automaton:
@@ -90,10 +106,11 @@ def minimise(table: np.ndarray, accepts: np.ndarray) -> Automaton:
 ASCII_SYMBOLS = 129  # the last one stands for all other characters
 
 
-def compile_rules(patterns: Sequence[str], ignore_case: Sequence[bool]) -> Automaton:
+def compile_rules(patterns: Sequence[str], ignore_case: Sequence[bool], backwards: bool = False) -> Automaton:
     """One automaton that finds every end of a match of every pattern; pattern ``i`` sets bit ``i``.
 
     Patterns may use literals, character sets, groups, alternatives and repeats.
+    With ``backwards`` the automaton reads a match from its end, where it must begin.
     """
     moves: list[list[tuple[frozenset[int], int]]] = [[]]
     jumps: list[list[int]] = [[]]
@@ -113,7 +130,7 @@ def compile_rules(patterns: Sequence[str], ignore_case: Sequence[bool]) -> Autom
         return frozenset(ord(x) for c in codes for x in ({chr(c).lower(), chr(c).upper()} if fold else {chr(c)}))
 
     def add(items, at: int, fold: bool) -> int:
-        for kind, value in items:
+        for kind, value in reversed(list(items)) if backwards else items:
             if kind is op.SUBPATTERN:
                 at = add(value[3], at, fold)
             elif kind is op.BRANCH:
@@ -160,7 +177,7 @@ def compile_rules(patterns: Sequence[str], ignore_case: Sequence[bool]) -> Autom
     columns = list(alike.values())
 
     def step(s: int, column: int) -> Iterable[int]:
-        if s == 0:  # a match may begin anywhere
+        if s == 0 and not backwards:  # a match may begin anywhere
             yield from reach[0]
         for codes, after in moves[s]:
             if columns[column] in codes:
@@ -186,8 +203,3 @@ def chunks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[str], np.nda
         total += len(text or "") + 1
     if group:
         yield first, group, np.cumsum([0, *[len(t) + 1 for t in group]])
-
-
-def find_rules(pattern: str, text: str, ignore_case: bool) -> Iterator[re.Match]:
-    """Leftmost matches of one rule that do not overlap; letters have two cases in ASCII only."""
-    return re.compile(pattern, re.ASCII | (re.IGNORECASE if ignore_case else 0)).finditer(text)

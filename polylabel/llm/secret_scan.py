@@ -1,8 +1,9 @@
 """Finding secrets in texts with all rules combined in one automaton.
 
-The rules' expressions become one minimal deterministic automaton, so a single
-pass over a text tells which rules match in it at all.  Exact spans are then
-read off in the few texts with a match, and only for the rules that matched.
+Every rule is a prefix followed by a run of allowed characters.  The rules'
+expressions become one minimal deterministic automaton, and a single pass over
+the texts finds every place where a prefix ends and its run begins.  From there
+the prefix's own automaton reads backwards to the start of the match.
 """
 
 from __future__ import annotations
@@ -16,36 +17,38 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from polylabel.llm.automata import ASCII_SYMBOLS, SEPARATOR, Automaton, chunks, code_points, compile_rules, find_rules
+from polylabel.llm.automata import ASCII_SYMBOLS, SEPARATOR, Automaton, chunks, code_points, compile_rules
 from polylabel.llm.tables import read_table
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` ends in a group repeated ``{%s}`` times; matches whose group is shorter than ``least`` are dropped.
+    """Matches of ``prefix`` and a run of ``allowed`` characters; runs shorter than ``least`` are dropped.
 
-    The automaton stops after ``scanned`` repeats: every counted repeat multiplies
-    its states, so only a rule without a telling prefix counts them all.
+    No character after a match's start may leave open where its run begins.
+    The automaton stops after ``scanned`` characters of the run: every counted one
+    multiplies its states, so only a rule without a prefix counts them all.
     """
 
     kind: str
-    pattern: str
+    prefix: str
+    allowed: str
     least: int
     ignore_case: bool = False
     scanned: int = 1
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]{%s})""",
-         8, ignore_case=True),
-    Rule("access", r"AKIA([A-Z0-9]{%s})", 12),
-    Rule("hex", r"([0-9a-f]{%s})", 32, scanned=32),
+    Rule("assign", r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]", 8,
+         ignore_case=True),
+    Rule("access", "AKIA", "[A-Z0-9]", 12),
+    Rule("hex", "", "[0-9a-f]", 32, scanned=32),
 )
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY([-]{%s})", 5),
-    Rule("github", r"gh[oprsu]_([A-Za-z0-9]{%s})", 36),
-    Rule("slack", r"xox[abprs]-([A-Za-z0-9-]{%s})", 10),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.([A-Za-z0-9_-]{%s})", 10),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY", "[-]", 5),
+    Rule("github", "gh[oprsu]_", "[A-Za-z0-9]", 36),
+    Rule("slack", "xox[abprs]-", "[A-Za-z0-9-]", 10),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.", "[A-Za-z0-9_-]", 10),
 )
 RULES = BASE_RULES + MORE_RULES
 
@@ -55,17 +58,46 @@ Span = tuple[int, int, int]  # start, number of the rule, end
 @cache
 def automaton() -> Automaton:
     """The automaton of all rules, built once in each Python process."""
-    return compile_rules([r.pattern % r.scanned for r in RULES], [r.ignore_case for r in RULES])
+    return compile_rules([f"{r.prefix}{r.allowed}{{{r.scanned}}}" for r in RULES], [r.ignore_case for r in RULES])
 
 
-def spans(text: str, matched: int) -> list[Span]:
-    """Exact spans of the rules in the bit mask ``matched``; a match that is too short still uses up its text."""
-    found = []
-    for i, rule in enumerate(RULES):
-        if matched >> i & 1:
-            found += [(m.start(), i, m.end()) for m in find_rules(rule.pattern % "1,", text, rule.ignore_case)
-                      if len(m[1]) >= rule.least]
-    return sorted(found)
+@cache
+def rule_parts(rule: Rule) -> tuple[Automaton, np.ndarray]:
+    """A rule's prefix as an automaton that reads backwards, and which symbols its run allows."""
+    run = compile_rules([rule.allowed], [rule.ignore_case], backwards=True)
+    return compile_rules([rule.prefix], [rule.ignore_case], backwards=True), run.accepts[run.table[0]] > 0
+
+
+def run_end(symbols: np.ndarray, first: int, allowed: np.ndarray) -> int:
+    """Where the run of allowed symbols that begins at ``first`` ends."""
+    width = 64
+    while True:
+        others = np.flatnonzero(~allowed[symbols[first:first + width]])
+        if len(others):
+            return first + int(others[0])
+        if first + width >= len(symbols):
+            return len(symbols)
+        width *= 4
+
+
+def rule_spans(number: int, symbols: np.ndarray, hits: np.ndarray) -> Iterator[Span]:
+    """Leftmost spans of one rule that do not overlap; one that is too short still uses up its text.
+
+    ``hits`` has the positions at which the automaton of all rules reports this one.
+    """
+    rule = RULES[number]
+    prefix, allowed = rule_parts(rule)
+    firsts, at, done = hits + 1 - rule.scanned, 0, 0
+    while at < len(firsts):
+        first = int(firsts[at])
+        start = prefix.farthest_start(symbols, first, done)
+        if start is None:  # it begins within the last match
+            at += 1
+            continue
+        done = run_end(symbols, first, allowed)
+        if done - first >= rule.least:
+            yield start, number, done
+        at = int(np.searchsorted(firsts, done))
 
 
 def find_secrets(texts: list[str | None]) -> list[list[Span]]:
@@ -74,9 +106,12 @@ def find_secrets(texts: list[str | None]) -> list[list[Span]]:
     for _, group, begins in chunks(texts):
         symbols = np.minimum(code_points(SEPARATOR.join(group)), ASCII_SYMBOLS - 1).astype(np.uint8)
         positions, masks = automaton().scan(symbols)
-        matched = np.zeros(len(group), np.int64)
-        np.bitwise_or.at(matched, np.searchsorted(begins, positions, "right") - 1, masks)
-        found += [spans(text, int(mask)) if mask else [] for text, mask in zip(group, matched)]
+        spans = sorted(span for i in range(len(RULES)) for span in rule_spans(i, symbols, positions[masks >> i & 1 > 0]))
+        rows = np.searchsorted(begins, [start for start, _, _ in spans], "right") - 1
+        found += [[] for _ in group]
+        for (start, i, end), row in zip(spans, rows.tolist()):
+            begin = int(begins[row])
+            found[row - len(group)].append((start - begin, i, end - begin))
     return found
 
 
@@ -98,7 +133,10 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Per document the number of secrets by base rule, a digest of the base spans, and all spans.
 
-    Repeated rows are scanned alike; an empty table gives an empty result.
+    Null and empty texts have none.  Texts of any length are scanned whole, a few
+    million characters at a time unless a single one is longer.  Repeated rows are
+    scanned alike, further columns of any name are ignored, and an empty table gives
+    an empty result.
     """
     counts = ", ".join(f"n_{r.kind} bigint" for r in BASE_RULES)
     return docs.select("doc_id", "text").mapInArrow(_scan, f"doc_id bigint, {counts}, base_sha256 string, spans string")

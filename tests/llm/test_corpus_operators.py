@@ -212,20 +212,48 @@ def test_token_counts_equal_a_tokenizer_library(texts):
     assert counter.count("\n") == 2  # the space before it, and one byte
 
 
+# kind, expression whose last group must have so many characters
+SECRETS = [
+    ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
+    ("access", r"AKIA([A-Z0-9]+)", 12),
+    ("hex", r"([0-9a-f]+)", 32),
+    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY(-+)", 5),
+    ("github", r"gh[oprsu]_([A-Za-z0-9]+)", 36),
+    ("slack", r"xox[abprs]-([A-Za-z0-9-]+)", 10),
+    ("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.([A-Za-z0-9_-]+)", 10),
+]
+
+
 def test_secret_spans_equal_single_expressions():
-    # made-up credentials
+    # made-up credentials and random sequences of their parts
     key = "AKIA" + "ABCD1234EFGH5678"
     texts = [f"x token: 'abcdefgh12' {key} é {'0af' * 12}", "token=secret:abcdefghijkl", "PassWord = short", None, "",
              f"a{key}\npasswd==longenough1"]
+    parts = ["token", "SECRET", "api_key", "apikey", "passwd", '"', "'", " ", " ", "=", ":", "=", "abcdefgh", "x", "é", "\0", "\n",
+             "AKIA", "AKIA", "ABC123DEF456", "0123456789abcdef", "0123456789abcdef", "deadbeef", "-----BEGIN ", "RSA ", "PRIVATE KEY",
+             "PRIVATE KEY-----", "-----", "ghp_", "gho_", "A1b2C3d4E5f6" * 3, "xoxb-", "xoxa-", "12345-67890", "eyJ", "eyJab", ".eyJcd.", "."]
+    rng = random.Random(8)
+    texts += ["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(3000)]
+    texts += ["token=" + "a" * 300_000 + " " + "eyJa." * 2000]
     found = secret_scan.find_secrets(texts)
-    for text, spans in zip(texts, found):
-        expected = []
-        for i, rule in enumerate(secret_scan.BASE_RULES):
-            flags = re.ASCII | (re.IGNORECASE if rule.ignore_case else 0)
-            expected += [(m.start(), i, m.end()) for m in re.finditer(rule.pattern % "1,", text or "", flags)
-                         if len(m[1]) >= rule.least]
-        assert [s for s in spans if s[1] < 3] == sorted(expected)
-    assert [len(x) for x in found] == [3, 0, 0, 0, 0, 2]
+    seen = Counter()
+    for text, spans in zip(texts, found, strict=True):
+        expected = sorted((m.start(), i, m.end()) for i, (_, expression, least) in enumerate(SECRETS)
+                          for m in re.finditer(expression, text or "", re.ASCII) if len(m[1]) >= least)
+        assert spans == expected, text
+        seen.update(i for _, i, _ in spans)
+    assert [r.kind for r in secret_scan.RULES] == [kind for kind, _, _ in SECRETS] and min(seen[i] for i in range(7)) > 20
+    assert [len(x) for x in found[:6]] == [3, 0, 0, 0, 0, 2]
+
+
+def test_secrets_of_odd_tables(spark):
+    # made-up credentials; a repeated row, a null and an empty text, and columns named like the result's
+    rows = [(1, "token=abcdefgh", "s", 7), (1, "token=abcdefgh", "s", 7), (None, None, None, None), (2, "", "s", 7)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, spans string, n_hex int")
+    found = secret_scan.scan_secrets(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_assign, r.n_hex, r.spans) for r in found) == [
+        (0, 0, 0, ""), (1, 1, 0, "assign:0:14"), (1, 1, 0, "assign:0:14"), (2, 0, 0, "")]
+    assert secret_scan.scan_secrets(docs.limit(0)).count() == 0
 
 
 def test_automaton_finds_every_end():
