@@ -199,6 +199,21 @@ def test_leaks_are_found_whole_and_fragments_are_not(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_several_indexes_find_the_same_leaks(spark, monkeypatch):
+    rng = random.Random(6)
+    items = [f"{sentence(rng, rng.randint(10, 60))}. {sentence(rng, 8)}." for _ in range(40)]
+    texts = [f"{sentence(rng, 150)} {item} {sentence(rng, 90)}" for item in items[::2]] + [sentence(rng, 300) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (0, items[0])], "item_id bigint, text string")
+    found = sorted(map(tuple, decontamination.find_leaks(docs, benchmark).collect()))
+    assert {(doc, item) for doc, item, *_ in found} == {(i, 2 * i) for i in range(20)}
+    monkeypatch.setattr(decontamination, "INDEX_CHARS", 4000)
+    apart = sorted(map(tuple, decontamination.find_leaks(docs, benchmark).collect()))
+    assert [row[:2] for row in apart] == [row[:2] for row in found]
+    assert np.allclose([row[2:] for row in apart], [row[2:] for row in found])
+    assert sorted(r.doc_id for r in decontamination.drop_leaking_documents(docs, benchmark).collect()) == list(range(20, 40))
+
+
 def test_token_counts_equal_a_tokenizer_library(texts):
     from tokenizers import Tokenizer, models
 
