@@ -63,8 +63,9 @@ def log_ratios(docs: DataFrame, targets: DataFrame) -> np.ndarray:
 def resample(docs: DataFrame, targets: DataFrame, share: float) -> DataFrame:
     """``doc_id, log_weight, draw, kept``; ``kept`` marks the share of documents with the largest draws.
 
-    Texts without words weigh 1.  Repeated rows have equal draws and may share
-    the last place; an empty table gives an empty result.
+    Null texts and texts without words weigh 1; long texts count whole.  Repeated
+    rows have equal draws; if the last place falls among them, only some are kept.
+    Further columns of any name are ignored, and an empty table gives an empty result.
     """
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, targets))
 
@@ -72,7 +73,7 @@ def resample(docs: DataFrame, targets: DataFrame, share: float) -> DataFrame:
         for batch in batches:
             buckets, owner = features(batch["text"].to_pylist())
             weights = np.bincount(owner, ratios.value[buckets], minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(weights)], ["doc_id", "log_weight"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(weights, pa.float64())], ["doc_id", "log_weight"])
 
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("gumbel")), 11) + 0.5) / F.lit(float(1 << 53))
     drawn = keep_small(docs.select("doc_id", "text").mapInArrow(weigh, "doc_id bigint, log_weight double")

@@ -97,7 +97,12 @@ class TokenCounter:
 
 
 def count_tokens(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
-    """``doc_id, n_tokens`` of every document; repeated rows are counted alike."""
+    """``doc_id, n_tokens`` of every document.
+
+    Null and empty texts have 0 tokens, and long texts are counted whole.  Of
+    several best cuts the tokenizer's own counts.  Repeated rows are counted alike,
+    further columns of any name are ignored, and an empty table gives an empty result.
+    """
     vocabulary = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -184,8 +184,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Scores depend on the text alone.  Null and empty texts have no finds and
     get the score of clean documents; repeated rows are scored alike, long texts
-    as a whole.  Without any labelled document every score is 0.  Other columns
-    are left out.
+    as a whole.  Without any labelled document every score is 0, and an empty table
+    gives an empty result.  Further columns of any name are ignored.
     """
     finder = learn_terms(docs, labels)
     found = keep_small(docs.select("doc_id", "text").mapInArrow(

@@ -34,6 +34,15 @@ def texts():
     return [*prose, prose[5], prose[5].upper(), None, "", " \n\t ", repeated, "Ünï cödé ﬁne 日本語", sentence(rng, 30_000)]
 
 
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    """Made-up rows: one repeated, a null row, an empty text, a very long one, and columns named like results."""
+    rows = [(1, "a small text", 5, "x"), (1, "a small text", 5, "x"), (None, None, None, None), (2, "", 5, "x"),
+            (3, "a small text " * 100_000, 5, "x")]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, n_tokens int, draw string").selectExpr(
+        "*", "draw AS score", "draw AS kept", "draw AS _order", "draw AS _rank", "draw AS toxic")
+
+
 @pytest.fixture(scope="module")
 def docs(spark, texts):
     rows = [(i, t, ["en", None][i % 7 == 0], ["a", "b", None][min(i % 5, 2)], len(t or ""), "x", "y")
@@ -278,6 +287,29 @@ def test_automaton_finds_every_end():
     assert list(zip(positions.tolist(), masks.tolist())) == [(3, 2), (4, 3), (5, 2), (6, 2)]
 
 
+def test_token_counts_of_odd_tables(odd_docs):
+    pieces = token_counts.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    found = sorted((r.doc_id or 0, r.n_tokens) for r in token_counts.count_tokens(odd_docs, pieces).collect())
+    assert found[0] == (0, 0) and found[1] == found[2] and found[3] == (2, 0) and found[4][1] >= 100_000 * found[1][1]
+    assert token_counts.count_tokens(odd_docs.limit(0), pieces).count() == 0
+
+
+def test_resampling_of_odd_tables(odd_docs):
+    found = resampling.resample(odd_docs, odd_docs.filter("doc_id = 3"), 1.0).collect()
+    assert sorted(r.doc_id or 0 for r in found) == [0, 1, 1, 2, 3] and all(r.kept for r in found)
+    weights = {(r.doc_id, r.log_weight) for r in found}  # the repeated rows weigh the same
+    assert len(weights) == 4 and {(None, 0.0), (2, 0.0)} < weights
+    assert resampling.resample(odd_docs.limit(0), odd_docs, 1.0).count() == 0
+
+
+def test_toxicity_of_odd_tables(spark, odd_docs):
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (None, 1), (4, None)], "doc_id bigint, toxic int")
+    found = toxicity.score_toxicity(odd_docs, labels).collect()
+    assert sorted(r.doc_id or 0 for r in found) == [0, 1, 1, 2, 3] and all(0 <= r.score <= 1 for r in found)
+    assert len({r.score for r in found if r.doc_id == 1}) == len({r.score for r in found if r.doc_id in (2, None)}) == 1
+    assert toxicity.score_toxicity(odd_docs.limit(0), labels).count() == 0
+
+
 def test_misspelled_terms_and_quotations():
     finder = toxicity.TermFinder(["blockhead", "oaf"])
     found = {(row, exact) for row, _, _, exact in finder.finds(
