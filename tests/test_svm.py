@@ -71,6 +71,49 @@ def test_models_are_independent(spark):
     assert all(w8 <= 0 for _, w8 in rows.values())
 
 
+def _made_up_titles(spark):
+    """Made-up examples of two views; e0 has no feature and e1 is in one view only."""
+    import random
+
+    rnd = random.Random(3)
+    feats = [(v, f"e{e}", b, rnd.random() * 3) for v in ("u", "v") for e in range(1, 60) if (v, e) != ("u", 1)
+             for b in rnd.sample(range(30), rnd.randint(1, 9))]
+    train = [(f"e{e}", [label for label in (2, 5, 9) if rnd.random() < 0.3]) for e in range(60)]
+    return (spark.createDataFrame(feats, "view string, entity_id string, bucket int, value double"),
+            spark.createDataFrame(train, "entity_id string, labels array<bigint>"))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [svm.DEFAULT_BROADCAST_BYTES, 1])
+def test_long_runs_equal_plain_aggregates(spark, monkeypatch, broadcast_bytes):
+    feats, train = _made_up_titles(spark)
+    found = {t: w.collect() for t, w in svm.training_steps(feats, train, [2, 5, 9], [1, 6], broadcast_bytes=broadcast_bytes)}
+    monkeypatch.setattr(svm, "FEW_STEPS", 6)
+    for t, plain in svm.training_steps(feats, train, [2, 5, 9], [1, 6]):
+        expected = {(r["view"], r["bucket"]): list(r)[2:] for r in plain.collect()}
+        assert {(r["view"], r["bucket"]) for r in found[t]} == expected.keys()
+        assert all(list(r)[2:] == pytest.approx(expected[r["view"], r["bucket"]], abs=1e-12) for r in found[t])
+
+
+def test_a_step_passes_on_only_what_changed():
+    import numpy as np
+    import pyarrow as pa
+    from types import SimpleNamespace
+
+    from polylabel.operators import descent
+
+    # Two examples far inside the margin at first: they count in the first step, and no later step repeats them.
+    batch = pa.RecordBatch.from_pydict({
+        "labels": pa.array([[7], []], pa.list_(pa.int64())), "places": pa.array([[0], [1]], pa.list_(pa.int32())),
+        "values": pa.array([[0.1], [0.2]], pa.list_(pa.float64()))})
+    models, changes, sent = descent.Models("r", [7, 8], 0.01, [(2, 2)]), [], []
+    for _ in range(4):
+        (out,) = descent.hinge_changes(models, changes)(iter([batch]))
+        sent.append(out.num_rows)
+        place, label = np.divmod(out["cell"].to_numpy(), 3)
+        changes.append(SimpleNamespace(value=(place, label, out["value"].to_numpy())))
+    assert sent[0] > 0 and sent[1:] == [0, 0, 0]
+
+
 def test_matches_mllib_sgd(spark):
     import random
 
