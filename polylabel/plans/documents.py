@@ -43,7 +43,7 @@ def classify_language(
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_docs = base.count()
-        tf = features.hash_term_counts(features.record_tokens(base), "token", value="tf")
+        tf = features.hash_plot_terms(base)
         idf = features.fit_idf(tf, n_docs)
         feats = features.tfidf(tf, idf).select(F.lit("text").alias("view"), "entity_id", "bucket", "value").persist(
             StorageLevel.MEMORY_AND_DISK)

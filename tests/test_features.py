@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from polylabel.functions import term_hashes
 from polylabel.functions.expressions import format_rate, term_bucket, tokenize
 from polylabel.operators import features
 
@@ -29,6 +31,21 @@ def test_bucket_of_character_above_bmp_uses_surrogates(spark):
     assert df.select(term_bucket("t")).first()[0] == h
 
 
+def test_counted_buckets_equal_those_of_single_terms(spark, monkeypatch):
+    # Made-up texts: empty tokens, characters of one to four bytes, trailing spaces, no token at all.
+    texts = ["a  b a ", " x", "", "   ", None, "Am\u00e9lie \u4e2d\u6587 a\U0001F600b \U0001F600", "love murder love", "\u00e9"] * 3
+    monkeypatch.setattr(term_hashes, "CHUNK_BYTES", 16)
+    records = spark.createDataFrame([(f"e{i % 5}", t) for i, t in enumerate(texts)], "entity_id string, text string")
+    counted = lambda rows: sorted(map(tuple, rows.collect()), key=repr)
+    plain = lambda terms, term: counted(terms.groupBy("entity_id", term_bucket(term).alias("b")).agg(F.count("*").cast("double")))
+    assert counted(features.hash_plot_terms(records)) == plain(features.record_tokens(records), "token")
+    assert counted(features.hash_tags(records.dropna(), "text")) == plain(records.dropna(), "text")
+    batch = pa.RecordBatch.from_pydict({"entity_id": [f"e{i}" for i in range(len(texts))], "text": texts})
+    (first, *others) = term_hashes.count_buckets(1 << 20, False)(iter([batch]))
+    assert others  # several chunks
+    assert sum(b["bucket"].null_count for b in [first, *others]) == 3
+
+
 def test_tokens(spark):
     df = spark.createDataFrame([("a  b ",), (" ",), ("Love, love",), (" a",)], "t string")
     got = [r[0] for r in df.select(tokenize(F.col("t"))).collect()]
