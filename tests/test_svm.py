@@ -94,6 +94,22 @@ def test_long_runs_equal_plain_aggregates(spark, monkeypatch, broadcast_bytes):
         assert all(list(r)[2:] == pytest.approx(expected[r["view"], r["bucket"]], abs=1e-12) for r in found[t])
 
 
+def test_long_examples_are_sent_once(spark, monkeypatch):
+    feats, train = _made_up_titles(spark)
+    steps = lambda: [{(r["view"], r["bucket"]): list(r)[2:] for r in w.collect()}
+                     for _, w in svm.training_steps(feats, train, [2, 5, 9], [4, 12])]
+    expected, named = steps(), []
+    monkeypatch.setattr(svm, "LONG_ROWS", 6)
+    broadcast = type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: named.append(value) or broadcast(self, value))
+    for plain, found in zip(expected, steps(), strict=True):
+        assert plain.keys() == found.keys()
+        assert all(found[key] == pytest.approx(plain[key], abs=1e-12) for key in plain)
+    longest, *changes = named
+    assert 0 < len(longest[0]) <= svm.MOST_LONG and all(len(places) > 6 for places in longest[1])
+    assert any((place < 0).any() for place, _, _ in changes)
+
+
 def test_a_step_passes_on_only_what_changed():
     import numpy as np
     import pyarrow as pa
