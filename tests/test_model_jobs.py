@@ -3,11 +3,14 @@ few training steps: splits, sweeps, scoring modes, and derived reports."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from polylabel.operators import evaluate, svm
 from polylabel.plans import jobs, model_jobs
+from polylabel.plans.classify import Experiment, default_spec
 from tests.conftest import data_dir
 
 STEPS = 3
@@ -110,6 +113,16 @@ def test_training_does_not_depend_on_partitioning(spark, run):
     assert all(abs(wa[k] - wb[k]) < 1e-9 for k in wa)
 
 
+def test_experiments_share_the_features_of_their_views(spark, small):
+    d = jobs.genre_data(spark, small)
+    base = default_spec(d)
+    one, three = (Experiment.prepare(d, specs) for specs in ([base], [replace(base, name=name) for name in "abc"]))
+    rows = lambda work: sorted(map(tuple, work.features.collect()))
+    assert rows(three) == rows(one)
+    # One row for each title and view, whatever the number of experiments.
+    assert three.features.count() == len(base.views) * base.examples.count()
+
+
 def test_votes_cover_the_full_grid(spark, run):
     votes = run.votes
     n_test = run.split.filter("split = 'test'").count()
