@@ -8,8 +8,7 @@ majority vote (one view, so every vote stands alone) - applied to
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polylabel.operators import dataset, evaluate, features, svm
@@ -40,31 +39,28 @@ def classify_language(
         F.col("doc_id").cast("string").alias("entity_id"),
         F.regexp_replace("text", "\n", " ").alias("text"),
         F.element_at(lang_idx, F.col("lang")).alias("_l"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_docs = base.count()
-        tf = features.hash_plot_terms(base)
-        idf = features.fit_idf(tf, n_docs)
-        feats = features.tfidf(tf, idf).select(F.lit("text").alias("view"), "entity_id", "bucket", "value").persist(
-            StorageLevel.MEMORY_AND_DISK)
-        examples = base.select(
-            "entity_id",
-            F.when(F.col("_l").isNull(), F.array().cast("array<bigint>")).otherwise(F.array("_l")).alias("labels"),
-        )
-        split = dataset.split_examples(examples, fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
-        train = split.filter(F.col("split") == "train").select("entity_id", "labels")
-        test = split.filter(F.col("split") == "test").select("entity_id", "labels")
-        wide = svm.train_linear_svms(feats, train, label_ids, iterations)
-        test_feats = feats.join(test.select("entity_id"), "entity_id", "left_semi")
-        m = svm.margins(test_feats, wide, label_ids)
-        votes = evaluate.vote_grid(test, ["text"], m, label_ids)
-        scores = reliable_checkpoint(evaluate.average_votes(votes, test))
-        summary = evaluate.summarize(evaluate.error_flags(scores, scoring), labels)
-        return summary.filter(F.col("label") != "Total").select(
-            "label", "fp", "fp_rate", "fn", "fn_rate", "n_wrong", "wrong_rate", "n_right", "right_rate"
-        )
-    finally:
-        base.unpersist()
+    )
+    # Texts are hashed once; all that follows reads one row of numbers per document.
+    terms = reliable_checkpoint(features.pack_plot_terms(base))
+    examples = base.select(
+        "entity_id",
+        F.when(F.col("_l").isNull(), F.array().cast("array<bigint>")).otherwise(F.array("_l")).alias("labels"),
+    )
+    split = reliable_checkpoint(dataset.split_examples(examples, fraction, seed))
+    feats = features.pack_tfidf(terms, split.count()).select(F.lit("text").alias("view"), "*")
+    train = split.filter(F.col("split") == "train").select(
+        "entity_id", "labels", F.count(F.lit(1)).over(Window.partitionBy("entity_id")).alias("copies"))
+    test = split.filter(F.col("split") == "test").select("entity_id", "labels")
+    # A document's side depends on its id alone, so features need no join to find it.
+    side = lambda name: dataset.split_examples(feats, fraction, seed).filter(F.col("split") == name).drop("split")
+    wide = svm.train_linear_svms(side("train"), train, label_ids, iterations)
+    m = svm.margins(svm.unpacked(side("test")), wide, label_ids)
+    votes = evaluate.vote_grid(test, ["text"], m, label_ids)
+    scores = reliable_checkpoint(evaluate.average_votes(votes, test))
+    summary = evaluate.summarize(evaluate.error_flags(scores, scoring), labels)
+    return summary.filter(F.col("label") != "Total").select(
+        "label", "fp", "fp_rate", "fn", "fn_rate", "n_wrong", "wrong_rate", "n_right", "right_rate"
+    )
 
 
 def classify_documents_language(spark: SparkSession, directory: str) -> DataFrame:

@@ -46,6 +46,25 @@ def test_counted_buckets_equal_those_of_single_terms(spark, monkeypatch):
     assert sum(b["bucket"].null_count for b in [first, *others]) == 3
 
 
+def test_packed_terms_equal_single_ones(spark):
+    # Made-up texts of 7 titles and of a missing one; each title has several, in other batches too.
+    texts = [(None if i % 8 == 7 else f"e{i % 8}", f"a b{i % 5} \u00e9 a" if i % 9 else " ") for i in range(200)]
+    records = spark.createDataFrame(texts, "entity_id string, text string").repartition(3)
+    cells = lambda rows: sorted(map(tuple, rows.collect()), key=repr)
+    long = lambda rows: rows.select("entity_id", F.explode(F.arrays_zip("buckets", "values")).alias("f")).select("entity_id", "f.*")
+    tf = features.hash_plot_terms(records)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        packed = features.pack_plot_terms(records)
+        assert packed.count() == 8
+        assert cells(long(packed)) == cells(tf)
+        found, expected = cells(long(features.pack_tfidf(packed, 9))), cells(features.tfidf(tf, features.fit_idf(tf, 9)))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [r[:2] for r in found] == [r[:2] for r in expected]
+    assert [r[2] for r in found] == pytest.approx([r[2] for r in expected])
+
+
 def test_tokens(spark):
     df = spark.createDataFrame([("a  b ",), (" ",), ("Love, love",), (" a",)], "t string")
     got = [r[0] for r in df.select(tokenize(F.col("t"))).collect()]

@@ -94,6 +94,19 @@ def test_long_runs_equal_plain_aggregates(spark, monkeypatch, broadcast_bytes):
         assert all(list(r)[2:] == pytest.approx(expected[r["view"], r["bucket"]], abs=1e-12) for r in found[t])
 
 
+def test_packed_examples_that_share_an_entity(spark):
+    from pyspark.sql import Window, functions as F
+
+    feats, train = _made_up_titles(spark)
+    twice = train.union(train.filter("entity_id < 'e3'"))
+    copies = twice.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("entity_id")))
+    weights = lambda rows: {(r["view"], r["bucket"]): list(r)[2:] for r in rows.collect()}
+    expected = weights(svm.train_linear_svms(feats, twice, [2, 5, 9], 3))
+    found = weights(svm.train_linear_svms(svm.packed(feats), copies, [2, 5, 9], 3))
+    assert found.keys() == expected.keys()
+    assert all(found[key] == pytest.approx(expected[key], abs=1e-12) for key in expected)
+
+
 def test_long_examples_are_sent_once(spark, monkeypatch):
     feats, train = _made_up_titles(spark)
     steps = lambda: [{(r["view"], r["bucket"]): list(r)[2:] for r in w.collect()}
