@@ -88,6 +88,14 @@ def test_idf_and_min_df(spark):
     assert vals[("d1", b["a"])] == pytest.approx(math.log(4 / 3))
 
 
+def test_packed_terms_below_min_df_weigh_nothing(spark):
+    # Three made-up documents: only "a" is found in two of them.
+    records = spark.createDataFrame([("d1", "a b"), ("d2", "a"), ("d3", "c c")], "entity_id string, text string")
+    packed = features.pack_tfidf(features.pack_plot_terms(records), 3, min_df=2).collect()
+    assert {r["entity_id"]: sorted(r["values"]) for r in packed} == {
+        "d1": [0.0, pytest.approx(math.log(4 / 3))], "d2": [pytest.approx(math.log(4 / 3))], "d3": [0.0]}
+
+
 def test_tag_counts_and_flags(spark):
     pairs = spark.createDataFrame([("e", "x"), ("e", "x"), ("e", "Aa"), ("e", "BB")], "entity_id string, tag string")
     counts = {r["bucket"]: r["value"] for r in features.hash_tags(pairs).collect()}
